@@ -103,7 +103,7 @@ def passes_close_gate(keys: list[str]) -> Column:
 
 def gate_missing_close(df: DataFrame, keys: list[str]) -> DataFrame:
     """Keep only series whose every close is present."""
-    return df.where(passes_close_gate(keys))
+    return df.withColumn("_gate", passes_close_gate(keys)).where("_gate").drop("_gate")
 
 
 FEATURE_COLUMNS = (
