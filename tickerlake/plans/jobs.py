@@ -15,8 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.config import INDICATOR_COLUMNS
+from tickerlake.operators import analytics as A
 from tickerlake.operators import bars as B
+from tickerlake.operators import correlation as C
+from tickerlake.operators import models as M
 from tickerlake.operators import quality as Q
+from tickerlake.operators import signals as S
 from tickerlake.operators.features import FEATURE_COLUMNS, add_features, gate_missing_close
 from tickerlake.operators.indicators import add_indicators
 from tickerlake.plans import runs as R
@@ -236,3 +240,137 @@ def published_technical_indicators(spark: SparkSession, data_dir: str) -> DataFr
 
 def _data_name(data_dir: str) -> str:
     return os.path.basename(os.path.normpath(data_dir))
+
+
+# ---------------------------------------------------------------- analytics
+
+def _returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gated current bars with their daily return."""
+    return current_feature_rows(spark, data_dir).select("symbol", "date", "close", "volume", "daily_return")
+
+
+def weekly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.weekly_bars(current(spark, data_dir))
+
+
+def monthly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.monthly_returns(gated_current(spark, data_dir))
+
+
+def yearly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.yearly_summary(gated_current(spark, data_dir))
+
+
+def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.max_drawdown(gated_current(spark, data_dir))
+
+
+def trading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.trading_gaps(current(spark, data_dir))
+
+
+def price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    bars = B.run_bars(tables.bars_raw(spark, data_dir), keep_received_at=False)
+    return A.price_revisions(bars, tables.fetch_runs(spark, data_dir))
+
+
+def corporate_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.corporate_actions(current(spark, data_dir))
+
+
+def split_adjusted_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.split_adjusted_close(current(spark, data_dir))
+
+
+def symbol_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.symbol_coverage(tables.fetch_runs(spark, data_dir), tables.bars_raw(spark, data_dir),
+                             current(spark, data_dir), tables.tickers(spark, data_dir))
+
+
+def exchange_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.exchange_daily_summary(_returns(spark, data_dir), tables.tickers(spark, data_dir))
+
+
+def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.approx_return_quantiles(_returns(spark, data_dir))
+
+
+def approx_active_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.approx_active_symbols(current(spark, data_dir), tables.tickers(spark, data_dir))
+
+
+def rolling_beta_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.rolling_beta_to_index(_returns(spark, data_dir))
+
+
+def return_correlation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.return_correlation_pairs(_returns(spark, data_dir), tables.tickers(spark, data_dir))
+
+
+def correlation_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    pairs = C.return_correlation_pairs(_returns(spark, data_dir), tables.tickers(spark, data_dir))
+    return C.correlation_components(pairs)
+
+
+def kmeans_symbol_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.kmeans_symbol_clusters(_returns(spark, data_dir))
+
+
+# ---------------------------------------------------------------- signals over the indicator table
+
+def cross_section_return_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.cross_section_return_rank(current_indicator_rows(spark, data_dir))
+
+
+def exchange_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.exchange_breadth(current_indicator_rows(spark, data_dir), tables.tickers(spark, data_dir))
+
+
+def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.top_movers(current_indicator_rows(spark, data_dir))
+
+
+def rsi_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.rsi_zones(current_indicator_rows(spark, data_dir))
+
+
+def macd_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.crossovers(current_indicator_rows(spark, data_dir), "macd", "macds", "bullish", "bearish")
+
+
+def sma_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.crossovers(current_indicator_rows(spark, data_dir), "close_30_sma", "close_60_sma", "golden", "death")
+
+
+def stochastic_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.crossovers(current_indicator_rows(spark, data_dir), "stoch_k", "stoch_d", "bullish", "bearish")
+
+
+def bollinger_breakouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.bollinger_breakouts(current_indicator_rows(spark, data_dir))
+
+
+def trend_strength_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.trend_strength_by_year(current_indicator_rows(spark, data_dir))
+
+
+def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.volume_spikes(current_indicator_rows(spark, data_dir))
+
+
+def sma_crossover_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.sma_crossover_backtest(current_indicator_rows(spark, data_dir))
+
+
+# ---------------------------------------------------------------- models
+
+def next_day_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.next_day_direction(current_indicator_rows(spark, data_dir))
+
+
+def next_day_return_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.next_day_return_forecast(current_indicator_rows(spark, data_dir))
+
+
+def volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.volatility_forecast(current_indicator_rows(spark, data_dir))
