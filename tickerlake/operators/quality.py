@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.config import DEFAULT_INDICATORS, INDICATOR_INPUT_COLUMNS, REQUIRED_RAW_COLUMNS
@@ -121,25 +121,34 @@ def bar_quality_report(bars_raw: DataFrame) -> DataFrame:
                       "n_null_close", "n_nan_close", "n_zero_close", "n_null_volume", "n_high_below_low")
 
 
-def run_bar_stats(bars_raw: DataFrame) -> DataFrame:
-    """Per run: distinct valid days, whether a day is invalid, whether a close is missing.
+def day_states(bars_raw: DataFrame) -> DataFrame:
+    """Per (run_id, date): whether the kept copy of the day misses its close.
 
-    Copies of a day count once, keeping the copy with the larger volume.
+    Copies of a day count once, keeping the copy with the larger volume; rows
+    without a valid day share the key ``(run_id, NULL)``.
     """
     day = local_trading_day("bar_date")
     per_day = bars_raw.withColumn("date", day).groupBy("run_id", "date").agg(
         F.max(F.struct(F.col("volume"), is_missing("close").alias("miss"))).alias("_w"))
-    return per_day.groupBy("run_id").agg(
+    return per_day.select("run_id", "date", F.col("_w.miss").alias("miss"))
+
+
+def stats_from_days(days: DataFrame) -> DataFrame:
+    """Per run: distinct valid days, whether a day is invalid, whether a close is missing."""
+    return days.groupBy("run_id").agg(
         F.count("date").alias("n_bars"),
         F.max(F.col("date").isNull()).alias("has_bad_date"),
-        F.max(F.col("date").isNotNull() & F.col("_w.miss")).alias("has_missing_close"),
+        F.max(F.col("date").isNotNull() & F.col("miss")).alias("has_missing_close"),
     )
 
 
-def run_status(fetch_runs: DataFrame, bars_raw: DataFrame) -> DataFrame:
+def run_bar_stats(bars_raw: DataFrame) -> DataFrame:
+    return stats_from_days(day_states(bars_raw))
+
+
+def status_from_stats(fetch_runs: DataFrame, stats: DataFrame) -> DataFrame:
     """Status of every request, checked in order: no data, missing columns,
     bad date, missing close, ok; plus its count of distinct valid days."""
-    stats = run_bar_stats(bars_raw)
     runs = fetch_runs.join(stats, "run_id", "left")
     status = (
         F.when(F.col("n_bars").isNull(), F.lit(STATUS_NO_DATA))
@@ -155,6 +164,33 @@ def run_status(fetch_runs: DataFrame, bars_raw: DataFrame) -> DataFrame:
     )
 
 
+def run_status(fetch_runs: DataFrame, bars_raw: DataFrame) -> DataFrame:
+    return status_from_stats(fetch_runs, run_bar_stats(bars_raw))
+
+
+def late_bar_report(rows: DataFrame) -> DataFrame:
+    """Per run: valid rows, rows that arrived after a newer day of their symbol, and by how much.
+
+    A row is late when a row of the same symbol with a later date arrived
+    strictly earlier.  Arrivals are first reduced to one row per (symbol,
+    arrival time) with the latest date delivered then; a running maximum over
+    those earlier arrivals gives, for each row, the latest date already seen.
+    ``rows`` needs run_id, symbol, date and received_at, one row per
+    distinct delivered row.
+    """
+    arrivals = rows.groupBy("symbol", "received_at").agg(F.max("date").alias("_md"))
+    earlier = Window.partitionBy("symbol").orderBy("received_at").rowsBetween(Window.unboundedPreceding, -1)
+    arrivals = arrivals.withColumn("_seen", F.max("_md").over(earlier)).drop("_md")
+    marked = rows.join(arrivals, ["symbol", "received_at"], "left")
+    late = F.col("_seen") > F.col("date")
+    return marked.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(late).alias("n_late"),
+        F.coalesce(F.max(F.when(late, F.datediff("_seen", "date"))), F.lit(0)).cast("long")
+        .alias("max_lateness_days"),
+    )
+
+
 def log_rows(df: DataFrame, level: int, template: str, columns: list[str], limit: int = 1000) -> None:
     """Log one line per row of a small report (at most ``limit`` lines)."""
     for row in df.select(*columns).limit(limit).toLocalIterator():

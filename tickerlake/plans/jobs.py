@@ -181,9 +181,15 @@ def ema_20(spark, data_dir):
     return _indicator_columns(spark, data_dir, "ema_20")
 
 
+def indicator_table_of(bars_raw: DataFrame, fetch_runs: DataFrame) -> DataFrame:
+    """The current indicator table of the given raw bars and requests."""
+    bars = gate_missing_close(B.current_bars(bars_raw, fetch_runs, with_run_id=False), SYMBOL)
+    rows = add_indicators(add_features(bars.select(*CURRENT_COLUMNS), SYMBOL), SYMBOL)
+    return rows.select(*CURRENT_COLUMNS, *FEATURE_COLUMNS, "low_14", "high_14", *INDICATOR_COLUMNS)
+
+
 def current_indicator_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_indicator_rows(spark, data_dir).select(
-        *CURRENT_COLUMNS, *FEATURE_COLUMNS, "low_14", "high_14", *INDICATOR_COLUMNS)
+    return indicator_table_of(tables.bars_raw(spark, data_dir), tables.fetch_runs(spark, data_dir))
 
 
 # ---------------------------------------------------------------- validation

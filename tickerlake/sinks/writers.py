@@ -146,3 +146,24 @@ def file_row_counts(spark: SparkSession, path: str, schema: T.StructType | None
     """Rows per written file and symbol, read back from the files themselves."""
     df = read_partitioned(spark, path, schema=schema, fmt=fmt)
     return df.groupBy("symbol", F.input_file_name().alias("file")).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def partition_path(spark: SparkSession, table_path: str, column: str, value: str) -> str:
+    """Folder of one partition value, escaped the way Spark's writers name it."""
+    utils = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    return f"{table_path}/{utils.escapePathName(column)}={utils.escapePathName(value)}"
+
+
+def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """(path, length, modification time) of every data file under ``path``."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = []
+    it = fs.listFiles(hpath, True)
+    while it.hasNext():
+        st = it.next()
+        name = st.getPath().getName()
+        if not name.startswith(("_", ".")):
+            out.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return sorted(out)
