@@ -16,7 +16,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerlake.config import INDEX_SYMBOL
 from tickerlake.session import shared_dir, ship_by_value
 
 # The per-block function runs in Python workers; ship it with the task so
@@ -24,23 +23,40 @@ from tickerlake.session import shared_dir, ship_by_value
 ship_by_value(__name__)
 
 
-def rolling_beta_to_index(returns: DataFrame, index_symbol: str = INDEX_SYMBOL, window: int = 60) -> DataFrame:
+def rolling_beta_to_index(returns: DataFrame, index_returns: DataFrame, window: int = 60) -> DataFrame:
     """Beta and correlation of each symbol's daily returns to the index over ``window`` paired days.
 
-    The index series holds at most one row per calendar day, a size bounded by
-    the time span rather than by the data, so it is broadcast to the symbols.
+    ``index_returns`` is the index's own (symbol, date, daily_return) series.
+    It holds at most one row per calendar day, a size bounded by the time span
+    rather than by the data, so it is broadcast to the symbols.  Window
+    moments come from running sums differenced ``window`` pairs apart, so each
+    row costs O(1) instead of re-aggregating its whole frame.
     """
-    r = returns.where(F.col("daily_return").isNotNull())
-    idx = r.where(F.col("symbol") == index_symbol).select("date", F.col("daily_return").alias("_ri"))
-    pairs = r.where(F.col("symbol") != index_symbol).select("symbol", "date", "daily_return").join(
-        F.broadcast(idx), "date")
-    w = Window.partitionBy("symbol").orderBy("date").rowsBetween(-(window - 1), 0)
-    x, y = F.col("daily_return"), F.col("_ri")
-    n = F.count(F.lit(1)).over(w)
-    var_i, var_s = F.var_samp(y).over(w), F.var_samp(x).over(w)
-    full = (n == window) & (var_i != 0)
-    beta = F.when(full, F.covar_samp(x, y).over(w) / var_i)
-    corr = F.when(full & (var_s != 0), F.corr(x, y).over(w))
+    idx = index_returns.where(F.col("daily_return").isNotNull()).select(
+        "date", F.col("daily_return").alias("_ri"))
+    index_symbols = index_returns.select("symbol").distinct()
+    r = returns.where(F.col("daily_return").isNotNull()).join(index_symbols, "symbol", "left_anti")
+    pairs = r.select("symbol", "date", F.col("daily_return").alias("_rs")).join(F.broadcast(idx), "date")
+    ordered = Window.partitionBy("symbol").orderBy("date")
+    running = ordered.rowsBetween(Window.unboundedPreceding, 0)
+    x, y = F.col("_rs"), F.col("_ri")
+    sums = {"_n": F.row_number().over(ordered), "_sx": F.sum(x).over(running), "_sy": F.sum(y).over(running),
+            "_sxx": F.sum(x * x).over(running), "_syy": F.sum(y * y).over(running),
+            "_sxy": F.sum(x * y).over(running)}
+    pairs = pairs.withColumns(sums)
+    moments = {k: F.col(k) - F.coalesce(F.lag(k, window).over(ordered), F.lit(0.0))
+               for k in ["_sx", "_sy", "_sxx", "_syy", "_sxy"]}
+    pairs = pairs.withColumns({f"{k}w": v for k, v in moments.items()})
+    n = float(window)
+    cov = (F.col("_sxyw") - F.col("_sxw") * F.col("_syw") / n) / (n - 1)
+    var_s = (F.col("_sxxw") - F.col("_sxw") * F.col("_sxw") / n) / (n - 1)
+    var_i = (F.col("_syyw") - F.col("_syw") * F.col("_syw") / n) / (n - 1)
+    # A constant window can leave a rounding residue instead of an exact zero.
+    flat_i = var_i <= 1e-12 * F.col("_syyw") / n
+    flat_s = var_s <= 1e-12 * F.col("_sxxw") / n
+    full = (F.col("_n") >= window) & ~flat_i
+    beta = F.when(full, cov / var_i)
+    corr = F.when(full & ~flat_s, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / F.sqrt(var_s * var_i))))
     return pairs.select("symbol", "date", beta.alias("beta"), corr.alias("corr"))
 
 

@@ -8,7 +8,7 @@ which Spark evaluates with a per-partition group limit before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions.columns import safe_ratio
@@ -19,12 +19,25 @@ def _w() -> Window:
 
 
 
-def crossovers(df: DataFrame, fast: str, slow: str, up: str, down: str) -> DataFrame:
-    """Bars where ``fast - slow`` changes sign (a touch of zero is no signal)."""
-    x = F.col(fast) - F.col(slow)
-    marked = df.select("symbol", "date", "close", x.alias("_x"), F.lag(x).over(_w()).alias("_px"))
-    px, cx = F.col("_px"), F.col("_x")
-    signal = F.when((px <= 0) & (cx > 0), F.lit(up)).when((px >= 0) & (cx < 0), F.lit(down))
+# Differences smaller than this share of the price are rounding noise, not a
+# side: on a suspended stretch two averages of one repeated price may differ in
+# their last bits, and that must not count as a cross.
+NOISE = 1e-9
+
+
+def side_of(diff: Column, scale: Column) -> Column:
+    """-1, 0 or 1: the sign of ``diff``, with rounding noise below ``NOISE * |scale|`` as 0."""
+    eps = F.abs(scale) * NOISE
+    return F.when(diff > eps, 1).when(diff < -eps, -1).when(diff.isNotNull(), 0)
+
+
+def crossovers(df: DataFrame, fast: str, slow: str, up: str, down: str, scale: Column | None = None) -> DataFrame:
+    """Bars where ``fast - slow`` changes side (a touch of zero is no signal)."""
+    scale = F.col("close") if scale is None else scale
+    side = side_of(F.col(fast) - F.col(slow), scale)
+    marked = df.select("symbol", "date", "close", side.alias("_s"), F.lag(side).over(_w()).alias("_ps"))
+    ps, cs = F.col("_ps"), F.col("_s")
+    signal = F.when((ps <= 0) & (cs > 0), F.lit(up)).when((ps >= 0) & (cs < 0), F.lit(down))
     out = marked.withColumn("signal", signal).where(F.col("signal").isNotNull())
     return out.select("symbol", "date", "signal", "close")
 
@@ -32,7 +45,7 @@ def crossovers(df: DataFrame, fast: str, slow: str, up: str, down: str) -> DataF
 def bollinger_breakouts(ind: DataFrame) -> DataFrame:
     """Bars whose close lies strictly outside the Bollinger bands."""
     ub, lb, close = F.col("boll_ub"), F.col("boll_lb"), F.col("close")
-    side = F.when(close > ub, "above").when(close < lb, "below")
+    side = F.when(side_of(close - ub, close) > 0, "above").when(side_of(close - lb, close) < 0, "below")
     out = ind.where(ub.isNotNull() & lb.isNotNull()).withColumn("side", side).where(F.col("side").isNotNull())
     return out.select("symbol", "date", "side", "close", "boll_ub", "boll_lb",
                       safe_ratio(ub - lb, F.col("boll")).alias("width"))
@@ -74,7 +87,7 @@ def trend_strength_by_year(ind: DataFrame, threshold: float = 25.0) -> DataFrame
 
 def sma_crossover_backtest(ind: DataFrame) -> DataFrame:
     """Hold while the 30-bar average is above the 60-bar average on the previous bar."""
-    above = (F.col("close_30_sma") > F.col("close_60_sma")).cast("int")
+    above = (side_of(F.col("close_30_sma") - F.col("close_60_sma"), F.col("close")) > 0).cast("int")
     position = F.coalesce(F.lag(above).over(_w()), F.lit(0)).cast("int")
     out = ind.select("symbol", "date", "daily_return", position.alias("position"))
     out = out.withColumn("strategy_return",

@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.config import INDICATOR_COLUMNS
+from tickerlake.config import INDEX_SYMBOL, INDICATOR_COLUMNS
 from tickerlake.operators import analytics as A
 from tickerlake.operators import bars as B
 from tickerlake.operators import correlation as C
@@ -305,8 +305,20 @@ def approx_active_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.approx_active_symbols(current(spark, data_dir), tables.tickers(spark, data_dir))
 
 
+def _gated_returns(bars_raw: DataFrame, fetch_runs: DataFrame) -> DataFrame:
+    bars = gate_missing_close(B.current_bars(bars_raw, fetch_runs), SYMBOL).select(*CURRENT_COLUMNS)
+    return add_features(bars, SYMBOL).select("symbol", "date", "close", "volume", "daily_return")
+
+
 def rolling_beta_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.rolling_beta_to_index(_returns(spark, data_dir))
+    """60-pair rolling beta and correlation of every symbol to the index.
+
+    The index series is read with the symbol filter at the scan, so only its
+    own row groups are decoded for it.
+    """
+    bars_raw, fetch_runs = tables.bars_raw(spark, data_dir), tables.fetch_runs(spark, data_dir)
+    index_raw = bars_raw.where(F.col("symbol") == INDEX_SYMBOL)
+    return C.rolling_beta_to_index(_gated_returns(bars_raw, fetch_runs), _gated_returns(index_raw, fetch_runs))
 
 
 def return_correlation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -349,7 +361,8 @@ def sma_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stochastic_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.crossovers(current_indicator_rows(spark, data_dir), "stoch_k", "stoch_d", "bullish", "bearish")
+    return S.crossovers(current_indicator_rows(spark, data_dir), "stoch_k", "stoch_d", "bullish", "bearish",
+                        scale=F.lit(100.0))
 
 
 def bollinger_breakouts(spark: SparkSession, data_dir: str) -> DataFrame:

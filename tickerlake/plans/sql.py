@@ -358,3 +358,229 @@ SELECT run_id, symbol, date, close, {_INDICATOR_NAMES} FROM masked
 WHERE run_id IN (SELECT run_id FROM plan2 WHERE survives)"""
 
 RESUME_RUN_DOWNLOADS_SQL = RUN_DOWNLOADS_SQL
+
+# ---------------------------------------------------------------- analytics
+
+WEEKLY_BARS_SQL = WITH_BASE + """
+SELECT symbol, CAST(date_trunc('week', date) AS DATE) AS week_start,
+  (list(open ORDER BY date))[1] AS open, max(high) AS high, min(low) AS low,
+  (list(close ORDER BY date DESC))[1] AS close, CAST(sum(volume) AS BIGINT) AS volume, count(*) AS n_bars
+FROM cur GROUP BY ALL"""
+
+MONTHLY_RETURNS_SQL = WITH_BASE + """,
+m AS (SELECT symbol, CAST(year(date) AS BIGINT) AS year, CAST(month(date) AS BIGINT) AS month,
+        (list(close ORDER BY date DESC))[1] AS month_close FROM gated GROUP BY ALL)
+SELECT symbol, year, month, month_close,
+  CASE WHEN lag(month_close) OVER w <> 0 THEN month_close / lag(month_close) OVER w - 1 END AS monthly_return
+FROM m WINDOW w AS (PARTITION BY symbol ORDER BY year, month)"""
+
+YEARLY_SUMMARY_SQL = WITH_BASE + """,
+y AS (SELECT symbol, CAST(year(date) AS BIGINT) AS year, (list(close ORDER BY date))[1] AS first_close,
+        (list(close ORDER BY date DESC))[1] AS last_close, max(high) AS high, min(low) AS low,
+        CAST(sum(volume) AS BIGINT) AS total_volume, count(*) AS n_bars FROM gated GROUP BY ALL)
+SELECT *, CASE WHEN first_close <> 0 THEN last_close / first_close - 1 END AS year_return FROM y"""
+
+MAX_DRAWDOWN_SQL = WITH_BASE + """,
+d AS (SELECT symbol, date, close, max(close) OVER (PARTITION BY symbol ORDER BY date ROWS UNBOUNDED PRECEDING) AS peak
+      FROM gated),
+d2 AS (SELECT *, CASE WHEN peak = 0 THEN 0.0 ELSE 1 - close / peak END AS dd FROM d),
+t AS (SELECT symbol, max(dd) AS max_drawdown FROM d2 GROUP BY symbol),
+tr AS (SELECT t.symbol, t.max_drawdown, min(d2.date) AS trough_date FROM t JOIN d2
+         ON d2.symbol = t.symbol AND d2.dd = t.max_drawdown GROUP BY ALL),
+tp AS (SELECT tr.*, d2.peak AS tpeak FROM tr JOIN d2 ON d2.symbol = tr.symbol AND d2.date = tr.trough_date)
+SELECT tp.symbol, tp.max_drawdown, min(d2.date) AS peak_date, tp.trough_date
+FROM tp JOIN d2 ON d2.symbol = tp.symbol AND d2.date <= tp.trough_date AND d2.close = tp.tpeak
+GROUP BY tp.symbol, tp.max_drawdown, tp.trough_date"""
+
+TRADING_GAPS_SQL = WITH_BASE + """
+SELECT symbol, prev_date, date, CAST(date - prev_date AS BIGINT) AS gap_days FROM (
+  SELECT symbol, date, lag(date) OVER (PARTITION BY symbol ORDER BY date) AS prev_date FROM cur)
+WHERE date - prev_date > 4"""
+
+PRICE_REVISIONS_SQL = WITH_BASE + """,
+k AS (SELECT rb.*, f.requested_at FROM rb LEFT JOIN fetch_runs f ON rb.run_id = f.run_id),
+p AS (SELECT symbol, date, count(*) AS n_runs,
+        (list(close ORDER BY requested_at NULLS FIRST, run_id))[1] AS first_close,
+        (list(close ORDER BY requested_at DESC NULLS LAST, run_id DESC))[1] AS last_close
+      FROM k GROUP BY ALL HAVING count(*) >= 2)
+SELECT *, CASE WHEN first_close <> 0 THEN last_close / first_close - 1 END AS rel_change,
+  first_close IS DISTINCT FROM last_close AS changed FROM p"""
+
+CORPORATE_ACTIONS_SQL = WITH_BASE + """
+SELECT symbol, date,
+  CASE WHEN dividends > 0 AND stock_splits > 0 THEN 'both' WHEN dividends > 0 THEN 'dividend' ELSE 'split' END AS kind,
+  coalesce(dividends, 0.0) AS dividend, CASE WHEN stock_splits <> 0 THEN stock_splits END AS split_ratio, close
+FROM cur WHERE dividends > 0 OR stock_splits > 0"""
+
+SPLIT_ADJUSTED_CLOSE_SQL = WITH_BASE + """,
+f AS (SELECT symbol, date, close, coalesce(product(CASE WHEN stock_splits > 0 THEN stock_splits END) OVER (
+        PARTITION BY symbol ORDER BY date ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 1.0) AS factor FROM cur)
+SELECT symbol, date, close, factor, close / factor AS adj_close FROM f"""
+
+SYMBOL_COVERAGE_SQL = WITH_BASE + """,
+names AS (SELECT symbol FROM fetch_runs UNION SELECT symbol FROM tickers),
+runs AS (SELECT symbol, count(*) AS n_runs,
+           count(*) FILTER (WHERE run_id NOT IN (SELECT DISTINCT run_id FROM bars_raw)) AS n_empty_runs
+         FROM fetch_runs GROUP BY symbol),
+bars AS (SELECT c.symbol, count(*) AS n_current_bars, min(c.date) AS first_date, max(c.date) AS last_date,
+           count(*) FILTER (WHERE t.symbol IS NOT NULL AND (c.date < t.first_trade OR c.date >= t.delisted))
+             AS outside_listing
+         FROM cur c LEFT JOIN tickers t ON c.symbol = t.symbol GROUP BY c.symbol)
+SELECT n.symbol, CAST(coalesce(r.n_runs, 0) AS BIGINT) AS n_runs,
+  CAST(coalesce(r.n_empty_runs, 0) AS BIGINT) AS n_empty_runs,
+  CAST(coalesce(b.n_current_bars, 0) AS BIGINT) AS n_current_bars, b.first_date, b.last_date,
+  t.symbol IS NOT NULL AS listed, CAST(coalesce(b.outside_listing, 0) AS BIGINT) AS outside_listing
+FROM names n LEFT JOIN runs r ON n.symbol = r.symbol LEFT JOIN bars b ON n.symbol = b.symbol
+  LEFT JOIN tickers t ON n.symbol = t.symbol"""
+
+EXCHANGE_DAILY_SUMMARY_SQL = _GATED_FEATURES + """
+SELECT t.exchange, f.date, count(*) AS n_symbols, CAST(sum(f.volume) AS BIGINT) AS total_volume,
+  avg(f.daily_return) AS mean_return, stddev_samp(f.daily_return) AS stddev_return,
+  median(f.daily_return) AS median_return
+FROM feat f LEFT JOIN tickers t ON f.symbol = t.symbol GROUP BY t.exchange, f.date"""
+
+CROSS_SECTION_RETURN_RANK_SQL = _GATED_FEATURES + """,
+r AS (SELECT date, symbol, daily_return,
+        CAST(rank() OVER (PARTITION BY date ORDER BY daily_return DESC) AS BIGINT) AS rank,
+        count(*) OVER (PARTITION BY date) AS n_symbols
+      FROM feat WHERE daily_return IS NOT NULL)
+SELECT *, CASE WHEN n_symbols = 1 THEN 0.0 ELSE (rank - 1) / (n_symbols - 1) END AS pct FROM r"""
+
+EXCHANGE_BREADTH_SQL = _GATED_FEATURES + """,
+d AS (SELECT t.exchange, f.date, count(*) FILTER (WHERE f.daily_return > 0) AS n_up,
+        count(*) FILTER (WHERE f.daily_return < 0) AS n_down, count(*) FILTER (WHERE f.daily_return = 0) AS n_flat
+      FROM feat f LEFT JOIN tickers t ON f.symbol = t.symbol WHERE f.daily_return IS NOT NULL
+      GROUP BY t.exchange, f.date)
+SELECT exchange, date, n_up, n_down, n_flat, n_up + n_down + n_flat AS n_total,
+  CAST(sum(n_up - n_down) OVER (PARTITION BY exchange ORDER BY date ROWS UNBOUNDED PRECEDING) AS BIGINT) AS ad_line
+FROM d"""
+
+TOP_MOVERS_SQL = _GATED_FEATURES + """
+SELECT date, position, symbol, daily_return FROM (
+  SELECT date, symbol, daily_return,
+    CAST(row_number() OVER (PARTITION BY date ORDER BY abs(daily_return) DESC, symbol ASC) AS BIGINT) AS position
+  FROM feat WHERE daily_return IS NOT NULL)
+WHERE position <= 5"""
+
+ROLLING_BETA_TO_INDEX_SQL = _GATED_FEATURES + """,
+idx AS (SELECT date, daily_return AS y FROM feat WHERE symbol = '^QIX' AND daily_return IS NOT NULL),
+p AS (SELECT f.symbol, f.date, f.daily_return AS x, idx.y FROM feat f JOIN idx ON f.date = idx.date
+      WHERE f.symbol <> '^QIX' AND f.daily_return IS NOT NULL)
+SELECT symbol, date,
+  CASE WHEN count(*) OVER w = 60 AND var_samp(y) OVER w > 1e-14 THEN covar_samp(x, y) OVER w / var_samp(y) OVER w END
+    AS beta,
+  CASE WHEN count(*) OVER w = 60 AND var_samp(y) OVER w > 1e-14 AND var_samp(x) OVER w > 1e-14
+    THEN covar_samp(x, y) OVER w / sqrt(var_samp(x) OVER w * var_samp(y) OVER w) END AS corr
+FROM p WINDOW w AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 59 PRECEDING AND CURRENT ROW)"""
+
+RETURN_CORRELATION_PAIRS_SQL = _GATED_FEATURES + """,
+r AS (SELECT f.symbol, f.date, f.daily_return AS x, t.exchange FROM feat f JOIN tickers t ON f.symbol = t.symbol
+      WHERE f.daily_return IS NOT NULL)
+SELECT a.exchange, a.symbol AS symbol_a, b.symbol AS symbol_b, count(*) AS n_dates,
+  CASE WHEN var_samp(a.x) > 1e-14 AND var_samp(b.x) > 1e-14 THEN corr(a.x, b.x) END AS corr
+FROM r a JOIN r b ON a.exchange = b.exchange AND a.date = b.date AND a.symbol < b.symbol
+GROUP BY a.exchange, a.symbol, b.symbol HAVING count(*) >= 250"""
+
+# ---------------------------------------------------------------- signals over the indicator table
+
+_SIDE = "CASE WHEN ({d}) > abs({s}) * 1e-9 THEN 1 WHEN ({d}) < -abs({s}) * 1e-9 THEN -1 WHEN ({d}) IS NOT NULL THEN 0 END"
+
+
+def _crossing(fast: str, slow: str, scale: str, up: str, down: str) -> str:
+    side = _SIDE.format(d=f"{fast} - {slow}", s=scale)
+    return _GATED_INDICATORS + f""",
+x AS (SELECT symbol, date, close, {side} AS s FROM ind),
+x2 AS (SELECT *, lag(s) OVER (PARTITION BY symbol ORDER BY date) AS ps FROM x)
+SELECT symbol, date, CASE WHEN ps <= 0 AND s > 0 THEN '{up}' ELSE '{down}' END AS signal, close FROM x2
+WHERE (ps <= 0 AND s > 0) OR (ps >= 0 AND s < 0)"""
+
+
+MACD_CROSSOVERS_SQL = _crossing("macd", "macds", "close", "bullish", "bearish")
+SMA_CROSSOVERS_SQL = _crossing("close_30_sma", "close_60_sma", "close", "golden", "death")
+STOCHASTIC_CROSSOVERS_SQL = _crossing("stoch_k", "stoch_d", "100.0", "bullish", "bearish")
+
+BOLLINGER_BREAKOUTS_SQL = _GATED_INDICATORS + f"""
+SELECT symbol, date, CASE WHEN {_SIDE.format(d='close - boll_ub', s='close')} > 0 THEN 'above' ELSE 'below' END
+    AS side, close, boll_ub, boll_lb, CASE WHEN boll <> 0 THEN (boll_ub - boll_lb) / boll END AS width
+FROM ind WHERE boll_ub IS NOT NULL AND boll_lb IS NOT NULL
+  AND ({_SIDE.format(d='close - boll_ub', s='close')} > 0 OR {_SIDE.format(d='close - boll_lb', s='close')} < 0)"""
+
+TREND_STRENGTH_BY_YEAR_SQL = _GATED_INDICATORS + """
+SELECT symbol, CAST(year(date) AS BIGINT) AS year, count(*) AS n_bars, avg(adx) AS mean_adx,
+  count(*) FILTER (WHERE adx >= 25) AS trend_days, max(adx) AS max_adx
+FROM ind GROUP BY ALL"""
+
+VOLUME_SPIKES_SQL = _GATED_INDICATORS + """,
+v AS (SELECT symbol, date, volume, CASE WHEN count(volume) OVER w = 10 THEN avg(volume) OVER w END AS prior_mean
+      FROM ind WINDOW w AS (PARTITION BY symbol ORDER BY date ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING))
+SELECT symbol, date, volume, prior_mean, volume / prior_mean AS ratio FROM v
+WHERE volume IS NOT NULL AND prior_mean > 0 AND volume >= 3 * prior_mean"""
+
+RSI_ZONES_SQL = _GATED_INDICATORS + """,
+z AS (SELECT symbol, date, rsi_14, CASE WHEN rsi_14 > 70 THEN 'overbought' WHEN rsi_14 < 30 THEN 'oversold'
+        WHEN rsi_14 IS NOT NULL THEN 'neutral' END AS zone FROM ind),
+z2 AS (SELECT *, CASE WHEN zone IS NOT DISTINCT FROM lag(zone) OVER (PARTITION BY symbol ORDER BY date)
+        THEN 0 ELSE 1 END AS chg FROM z),
+z3 AS (SELECT *, sum(chg) OVER (PARTITION BY symbol ORDER BY date ROWS UNBOUNDED PRECEDING) AS run FROM z2),
+z4 AS (SELECT *, row_number() OVER (PARTITION BY symbol, run ORDER BY date) AS len,
+        max(date) OVER (PARTITION BY symbol) AS last FROM z3)
+SELECT symbol, date, rsi_14, zone, CASE WHEN zone IS NOT NULL THEN CAST(len AS BIGINT) END AS days_in_zone
+FROM z4 WHERE date = last"""
+
+SMA_CROSSOVER_BACKTEST_SQL = _GATED_INDICATORS + f""",
+b AS (SELECT symbol, date, daily_return,
+        CAST(coalesce(lag(CASE WHEN {_SIDE.format(d='close_30_sma - close_60_sma', s='close')} > 0 THEN 1 ELSE 0 END)
+          OVER (PARTITION BY symbol ORDER BY date), 0) AS INTEGER) AS position FROM ind),
+b2 AS (SELECT *, position * coalesce(daily_return, 0.0) AS strategy_return FROM b)
+SELECT symbol, date, position, strategy_return,
+  exp(sum(ln(1 + strategy_return)) OVER (PARTITION BY symbol ORDER BY date ROWS UNBOUNDED PRECEDING)) AS equity
+FROM b2"""
+
+LATE_BAR_REPORT_SQL = """
+WITH rows AS (
+  SELECT DISTINCT *, CASE WHEN regexp_full_match(substr(bar_date, 1, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         THEN try_strptime(substr(bar_date, 1, 10), '%Y-%m-%d')::DATE END AS date
+  FROM bars_raw),
+v AS (SELECT * FROM rows WHERE date IS NOT NULL),
+marked AS (
+  SELECT v.run_id, v.date, (SELECT max(o.date) FROM v o WHERE o.symbol = v.symbol AND o.received_at < v.received_at)
+    AS seen FROM v)
+SELECT run_id, count(*) AS n_rows, count(*) FILTER (WHERE seen > date) AS n_late,
+  CAST(coalesce(max(CASE WHEN seen > date THEN seen - date END), 0) AS BIGINT) AS max_lateness_days
+FROM marked GROUP BY run_id"""
+
+# ---------------------------------------------------------------- streams and sinks
+
+STREAM_CURRENT_BARS_SQL = WITH_BASE + """
+SELECT symbol, date, run_id, open, high, low, close, volume FROM cur"""
+
+STREAM_FEATURE_TABLE_SQL = _GATED_FEATURES + """
+SELECT symbol, date, close, close_lag_1, close_rolling_mean, close_rolling_std, volume_rolling_mean, daily_return
+FROM feat"""
+
+WAREHOUSE_SCHEMA_SQL = """
+SELECT run_id, symbol, start_date, end_date, requested_at, CAST(to_json(header) AS VARCHAR) AS header,
+  CAST(to_json(indicators) AS VARCHAR) AS indicators, write_disposition, CAST(chunk_size AS BIGINT) AS chunk_size
+FROM fetch_runs"""
+
+SNAPSHOT_RUNS_CSV_SQL = _RUN_STATUS + """,
+latest AS (SELECT symbol, (list(run_id ORDER BY requested_at DESC, run_id DESC))[1] AS run_id FROM status
+           WHERE status IN ('ok', 'bad_date', 'missing_close') GROUP BY symbol),
+rows AS (SELECT DISTINCT b.* FROM bars_raw b JOIN latest l ON b.run_id = l.run_id)
+SELECT symbol, run_id, bar_date AS date,
+  CASE WHEN NOT isfinite(open) AND NOT isinf(open) THEN NULL ELSE open END AS open,
+  CASE WHEN NOT isfinite(high) AND NOT isinf(high) THEN NULL ELSE high END AS high,
+  CASE WHEN NOT isfinite(low) AND NOT isinf(low) THEN NULL ELSE low END AS low,
+  CASE WHEN NOT isfinite(close) AND NOT isinf(close) THEN NULL ELSE close END AS close,
+  volume, dividends, stock_splits
+FROM rows"""
+
+WRITE_CHUNKED_SQL = WITH_BASE + """
+SELECT symbol, count(*) AS n_rows, CAST(ceil(count(*) / 5000.0) AS BIGINT) AS n_files,
+  CAST(least(count(*), 5000) AS BIGINT) AS max_file_rows
+FROM cur GROUP BY symbol"""
+
+# Shared opening clauses, for reference SQL of jobs built on these tables.
+CURRENT_BARS_CTE = WITH_BASE
+GATED_FEATURES_CTE = _GATED_FEATURES
+GATED_INDICATORS_CTE = _GATED_INDICATORS

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerlake.operators.quality import late_bar_report as late_report
 from tickerlake.operators.quality import stats_from_days, status_from_stats
 from tickerlake.session import new_work_path, shared_dir
-from tickerlake.sinks.writers import path_exists, read_partitioned
+from tickerlake.sinks.writers import has_data, path_exists, read_partitioned
 from tickerlake.sources import tables
 from tickerlake.streaming import bars as SB
 
@@ -56,9 +56,14 @@ def stream_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     out_dir = new_work_path(spark, "stream_feature_table")
     maintain_current_bars(spark, tables.table_path(data_dir, "bars_raw"), tables.fetch_runs(spark, data_dir),
                           out_dir, with_features=True)
-    return read_partitioned(spark, os.path.join(out_dir, "feature_data")).select(
-        "symbol", "date", "close", "close_lag_1", "close_rolling_mean", "close_rolling_std",
-        "volume_rolling_mean", "daily_return")
+    path = os.path.join(out_dir, "feature_data")
+    columns = ["symbol", "date", "close", "close_lag_1", "close_rolling_mean", "close_rolling_std",
+               "volume_rolling_mean", "daily_return"]
+    if not has_data(spark, path):
+        return spark.createDataFrame([], "symbol string, date date, close double, close_lag_1 double, "
+                                         "close_rolling_mean double, close_rolling_std double, "
+                                         "volume_rolling_mean double, daily_return double")
+    return read_partitioned(spark, path).select(*columns)
 
 
 def maintain_run_days(spark: SparkSession, bars_path: str, out_dir: str, files_per_batch: int | None = None) -> None:

@@ -167,3 +167,8 @@ def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
         if not name.startswith(("_", ".")):
             out.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
     return sorted(out)
+
+
+def has_data(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists and holds at least one data file."""
+    return path_exists(spark, path) and bool(list_files(spark, path))
