@@ -8,11 +8,12 @@ order, with NaN for missing prices and a text timestamp.  Two reductions matter:
   request that delivered that day (ties: larger ``run_id``).
 
 Both are a single ``groupBy`` with ``max(struct(...))``, where the struct is
-ordered so that its maximum is the wanted row.  That keeps the work a hash
-aggregate with map-side partial aggregation: a symbol fetched again and again
-(an index can hold a large share of all rows) is collapsed per ``(symbol, date)``
-inside each map task before anything is shuffled, so no task ever holds all of
-one hot symbol's raw rows.
+ordered so that its maximum is the wanted row.  That keeps the work an
+aggregate with map-side partial aggregation (Spark plans a sort-based aggregate
+for a struct maximum): a symbol fetched again and again (an index can hold a
+large share of all rows) is collapsed per ``(symbol, date)`` inside each map
+task before anything is shuffled, and the shuffle key includes the day, so no
+task ever holds all of one hot symbol's raw rows.
 """
 
 from __future__ import annotations
@@ -100,21 +101,6 @@ def current_bars(bars_raw: DataFrame, fetch_runs: DataFrame, with_run_id: bool =
     )
 
 
-def merge_current(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Merge two current-bar tables that both carry ``requested_at``.
-
-    Used by incremental and streaming upserts: the row of the later request
-    wins per ``(symbol, date)``; merging is associative, commutative and
-    idempotent, so replaying a batch changes nothing.
-    """
-    cols = [c for c in stored.columns if c not in ("symbol", "date", "requested_at", "run_id", "volume")]
-    ranked = F.struct(F.col("requested_at"), F.col("run_id"), F.col("volume"), *[F.col(c) for c in cols])
-    both = stored.unionByName(incoming)
-    picked = both.groupBy("symbol", "date").agg(F.max(ranked).alias("_w"))
-    return picked.select("symbol", "date", *[F.col(f"_w.{c}").alias(c) for c in
-                                             ["requested_at", "run_id", "volume"] + cols])
-
-
 def ingest(bars_raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split raw bars into clean run bars and quarantined rows.
 
@@ -125,6 +111,19 @@ def ingest(bars_raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, quarantine(bars_raw)
 
 
+def ingest_counts(bars_raw: DataFrame) -> DataFrame:
+    """Per run: raw rows read, clean rows kept, rows quarantined and copies collapsed."""
+    per_day = with_trading_day(bars_raw).groupBy("run_id", "date").agg(F.count(F.lit(1)).alias("_n"))
+    valid = F.col("date").isNotNull()
+    n = F.col("_n")
+    return per_day.groupBy("run_id").agg(
+        F.sum(n).alias("n_read"),
+        F.count_if(valid).alias("n_kept"),
+        F.sum(F.when(~valid, n).otherwise(0)).alias("n_quarantined"),
+        F.sum(F.when(valid, n - 1).otherwise(0)).alias("n_collapsed"),
+    )
+
+
 def normalize_columns(bars_raw: DataFrame) -> DataFrame:
     """Rename the raw day column ``bar_date`` to ``date``; nothing else changes."""
     return bars_raw.withColumnRenamed("bar_date", "date")

@@ -24,6 +24,8 @@ from tickerlake.operators import signals as S
 from tickerlake.operators.features import FEATURE_COLUMNS, add_features, gate_missing_close
 from tickerlake.operators.indicators import add_indicators
 from tickerlake.plans import runs as R
+from tickerlake.session import new_work_path
+from tickerlake.sinks.writers import read_partitioned, write_truncate
 from tickerlake.sources import tables
 
 log = logging.getLogger(__name__)
@@ -55,10 +57,38 @@ def current_indicator_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- bars
 
+def ingest_into(spark: SparkSession, bars_raw: DataFrame, out_dir: str) -> DataFrame:
+    """Write clean run bars (by symbol) and quarantined rows under ``out_dir``; return the counts."""
+    clean, bad = B.ingest(bars_raw)
+    write_truncate(clean, os.path.join(out_dir, "bars"))
+    bad.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+    counts = B.ingest_counts(bars_raw).checkpoint(eager=True)
+    total = counts.agg(*[F.sum(c).alias(c) for c in ["n_read", "n_kept", "n_quarantined", "n_collapsed"]]).first()
+    log.info("ingest: read %s, kept %s, quarantined %s, collapsed %s", *total)
+    return counts
+
+
 def ingest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean run bars: one per (run_id, date), NaN as NULL; bad days quarantined."""
-    clean, _ = B.ingest(tables.bars_raw(spark, data_dir))
-    return clean
+    """Clean run bars: one per (run_id, date), NaN as NULL; bad days quarantined.
+
+    The clean bars are written partitioned by symbol, the quarantined raw rows
+    aside with their reason; the clean table is returned as read back.
+    """
+    out_dir = new_work_path(spark, "ingest_bars")
+    ingest_into(spark, tables.bars_raw(spark, data_dir), out_dir)
+    return read_partitioned(spark, os.path.join(out_dir, "bars")).select(
+        "run_id", "symbol", "date", "open", "high", "low", "close", "volume", "dividends", "stock_splits",
+        "received_at")
+
+
+def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows without a valid trading day, with the reason."""
+    return B.quarantine(tables.bars_raw(spark, data_dir))
+
+
+def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run: rows read, kept, quarantined and collapsed by ingestion."""
+    return B.ingest_counts(tables.bars_raw(spark, data_dir))
 
 
 def upsert_current_bars(spark: SparkSession, data_dir: str) -> DataFrame:

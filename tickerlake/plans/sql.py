@@ -584,3 +584,15 @@ FROM cur GROUP BY symbol"""
 CURRENT_BARS_CTE = WITH_BASE
 GATED_FEATURES_CTE = _GATED_FEATURES
 GATED_INDICATORS_CTE = _GATED_INDICATORS
+
+INGEST_QUARANTINE_SQL = """
+SELECT *, CASE WHEN bar_date IS NULL THEN 'null_bar_date' ELSE 'invalid_bar_date' END AS reason FROM bars_raw
+WHERE NOT coalesce(regexp_full_match(substr(bar_date, 1, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                   AND try_strptime(substr(bar_date, 1, 10), '%Y-%m-%d') IS NOT NULL, false)"""
+
+INGEST_COUNTS_SQL = WITH_BASE + """,
+d AS (SELECT run_id, date, count(*) AS n FROM raw GROUP BY ALL)
+SELECT run_id, sum(n) AS n_read, count(*) FILTER (WHERE date IS NOT NULL) AS n_kept,
+  coalesce(sum(n) FILTER (WHERE date IS NULL), 0) AS n_quarantined,
+  coalesce(sum(n - 1) FILTER (WHERE date IS NOT NULL), 0) AS n_collapsed
+FROM d GROUP BY run_id"""
