@@ -61,6 +61,18 @@ def run_indicator_table(bars: DataFrame, fetch_runs: DataFrame) -> DataFrame:
     return full.withColumns(masks).select(*INDICATOR_TABLE_COLUMNS)
 
 
+def run_tables(bars: DataFrame, fetch_runs: DataFrame) -> DataFrame:
+    """Features and requested indicators of every run's bars, in one set of window passes.
+
+    Both published tables are projections of this frame, so a caller that
+    writes both computes the series work once.
+    """
+    with_request = bars.join(fetch_runs.select("run_id", "indicators"), "run_id", "left")
+    full = add_indicators(add_features(with_request, ["run_id"]), ["run_id"])
+    masks = {col: F.when(_requested(name), F.col(col)) for name, cols in INDICATOR_OUTPUTS.items() for col in cols}
+    return full.withColumns(masks)
+
+
 def publish_plan(status: DataFrame) -> DataFrame:
     """Per passing run: whether its write takes place and whether its rows survive.
 
