@@ -16,8 +16,8 @@ We restart the exponent in blocks of B rows instead:
 B is chosen so that ``beta^B`` is below 1e-16: blocks older than the previous
 one then weigh less than double precision can show, and ``beta^-j`` stays far
 from overflow.  All means of one call that share a block size share the two
-window passes, and the ``(series, blk)`` window reuses the series' exchange,
-so the whole computation adds sorts but no shuffle.
+window passes; both order rows by ``(blk, t)``, so they share one sort, and
+the ``(series, blk)`` window reuses the series' exchange: no shuffle is added.
 
 The input column must have no NULLs (callers fill or guard them first).
 """
@@ -68,6 +68,15 @@ def block_size(beta: float) -> int:
     return max(1, math.ceil(TAIL_NATS / -math.log(beta)))
 
 
+def common_block_size(betas: list[float]) -> int | None:
+    """One block size that suits every decay in ``betas``, or None if none does."""
+    rates = [-math.log(b) for b in betas if 0 < b < 1]
+    if not rates:
+        return None
+    size = max(block_size(math.exp(-r)) for r in rates)
+    return size if size * max(rates) <= MAX_NATS else None
+
+
 def _groups(specs: list[EwmSpec]) -> list[tuple[int, list[EwmSpec]]]:
     """Split specs into groups sharing one block size without overflow."""
     ordered = sorted(specs, key=lambda s: -math.log(s.beta))
@@ -87,22 +96,33 @@ def with_ewm(
     keys: list[str],
     order: list[str],
     index_col: str,
+    block: tuple[str, int] | None = None,
 ) -> DataFrame:
     """Add one column per spec: the adjusted exponential mean within ``keys``.
 
     ``index_col`` must hold the row position within the series, from 0, in
-    ``order``.  Specs with ``beta == 0`` copy their source.
+    ``order``.  Specs with ``beta == 0`` copy their source.  ``block`` names an
+    existing column holding ``index_col div size`` and its size; callers that
+    pass one block for all their means (and order their other windows by
+    ``(block, order)``) keep the whole chain of windows on one sort.
     """
     identity = {s.target: F.col(s.source).cast("double") for s in specs if s.beta == 0}
     decaying = [s for s in specs if 0 < s.beta < 1]
     if len(identity) + len(decaying) != len(specs):
         raise ValueError("EWM decay must lie in [0, 1)")
     out = df.withColumns(identity) if identity else df
-    series = Window.partitionBy(*keys).orderBy(*order)
     t = F.col(index_col)
-    for size, group in _groups(decaying):
-        blk, j = f"_blk{size}", f"_j{size}"
-        out = out.withColumns({blk: F.floor(t / size), j: t % size})
+    if block is not None:
+        name, size = block
+        if any(not (TAIL_NATS <= -math.log(s.beta) * size <= MAX_NATS) for s in decaying):
+            raise ValueError(f"block size {size} does not suit every decay")
+        plan = [(size, decaying, name, False)]
+    else:
+        plan = [(size, group, f"_blk{size}", True) for size, group in _groups(decaying)]
+    for size, group, blk, own_block in plan:
+        j = f"_j{size}"
+        new_cols = {j: t - F.col(blk) * size} if not own_block else {blk: F.floor(t / size), j: t % size}
+        out = out.withColumns(new_cols)
         in_block = (
             Window.partitionBy(*keys, blk).orderBy(*order)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -114,7 +134,9 @@ def with_ewm(
             for s in group
         }
         out = out.withColumns(parts)
-        before = series.rowsBetween(Window.unboundedPreceding, -1)
+        # Ordered by (block, order): the same row order as ``order``, and the same
+        # sort as the in-block window, so the carry pass needs no new sort.
+        before = Window.partitionBy(*keys).orderBy(blk, *order).rowsBetween(Window.unboundedPreceding, -1)
         means: dict[str, Column] = {}
         for s in group:
             part = F.col(f"_part_{s.target}")
@@ -123,5 +145,7 @@ def with_ewm(
             )
             b = F.lit(s.beta)
             means[s.target] = (part + F.pow(b, jc + 1) * carry) * (1 - s.beta) / (1 - F.pow(b, t + 1))
-        out = out.withColumns(means).drop(blk, j, *parts.keys())
+        out = out.withColumns(means).drop(j, *parts.keys())
+        if own_block:
+            out = out.drop(blk)
     return out

@@ -15,6 +15,17 @@ from tickerlake.config import LAG_DAYS, ROLLING_WINDOW
 from tickerlake.functions.columns import is_missing, safe_ratio, weekday_monday0
 
 
+def by_series(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Lay rows out by series key over the session's shuffle partition count.
+
+    Series work (windows) costs CPU per row, not bytes, so the partition count
+    is fixed here instead of being coalesced by byte size at run time; the
+    window operators downstream reuse this partitioning and add no shuffle.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *keys)
+
+
 def series_window(keys: list[str], order: str = "date") -> Window:
     return Window.partitionBy(*keys).orderBy(order)
 
@@ -95,10 +106,11 @@ def passes_close_gate(keys: list[str]) -> Column:
     """True on every row of a series with no missing close.
 
     One missing close withholds returns, indicators and publishing for the
-    whole series.  Computed as a window over the series' own partitioning, so
-    the gate costs no extra shuffle.
+    whole series.  Computed as a window over the series' own partitioning and
+    order, so the gate shares the shuffle and the sort of the series windows.
     """
-    return ~F.max(is_missing("close")).over(Window.partitionBy(*keys))
+    whole = series_window(keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return ~F.max(is_missing("close")).over(whole)
 
 
 def gate_missing_close(df: DataFrame, keys: list[str]) -> DataFrame:

@@ -25,16 +25,17 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.config import DEFAULT_INDICATORS, INDICATOR_COLUMNS, INDICATOR_INPUT_COLUMNS, INDICATOR_OUTPUTS
-from tickerlake.functions.ewm import ema, smma, with_ewm
+from tickerlake.functions.ewm import common_block_size, ema, smma, with_ewm
 from tickerlake.operators.features import series_window, trailing
 
 log = logging.getLogger(__name__)
 
 _T = "_t"
+_BLK = "_blk"
 
 
 def known_indicators(names: list[str] | None) -> tuple[list[str], list[str]]:
@@ -64,6 +65,23 @@ def _range_position(close: Column, low: Column, high: Column) -> Column:
     return F.when(rng != 0, (close - low) / rng)
 
 
+def _specs(want: set[str]) -> tuple[list, list, list]:
+    """Exponential means of the three dependency levels for the requested names."""
+    level1, level2, level3 = [], [], []
+    if "macd" in want:
+        level1 += [ema("close", "_ema12", 12), ema("close", "_ema26", 26)]
+        level2.append(ema("macd", "macds", 9))
+    if "ema_20" in want:
+        level1.append(ema("close", "ema_20", 20))
+    if "rsi_14" in want:
+        level1 += [smma("_gain", "_g", 14), smma("_loss", "_l", 14)]
+    if "adx" in want:
+        level1 += [smma("_pdm", "_p", 14), smma("_mdm", "_n", 14)]
+        level2.append(ema("dx", "adx", 6))
+        level3.append(ema("adx", "adxr", 6))
+    return level1, level2, level3
+
+
 def add_indicators(
     df: DataFrame,
     keys: list[str],
@@ -78,6 +96,10 @@ def add_indicators(
     With ``layout`` the result holds every indicator column of the indicator
     table, NULL for names not requested, so tables of runs with different
     requests share one schema.
+
+    After numbering the rows, every window orders rows by ``(block, date)``
+    (the same order as by date), so all levels of plain windows and
+    exponential means run on one sort of each series.
     """
     missing = sorted(set(INDICATOR_INPUT_COLUMNS) - set(df.columns))
     if missing:
@@ -85,29 +107,40 @@ def add_indicators(
         return df
     wanted, _ = known_indicators(names)
     want = set(wanted)
-    w = series_window(keys, order)
+    levels = _specs(want)
+    size = common_block_size([s.beta for level in levels for s in level])
+    out = df.withColumn(_T, F.row_number().over(series_window(keys, order)) - 1)
+    if size is not None:
+        out = out.withColumn(_BLK, F.floor(F.col(_T) / size))
+        ordering, block = [_BLK, order], (_BLK, size)
+    else:
+        ordering, block = [order], None
+
+    def win() -> Window:
+        return Window.partitionBy(*keys).orderBy(*ordering)
+
+    def trail(rows: int) -> Window:
+        return win().rowsBetween(-(rows - 1), Window.currentRow)
 
     # Level 0: plain windows over the series.
+    w, w20 = win(), trail(20)
     base = {
-        _T: F.row_number().over(w) - 1,
         "_pc": F.lag("close", 1).over(w),
         "_ph": F.lag("high", 1).over(w),
         "_pl": F.lag("low", 1).over(w),
-        "low_14": F.min("low").over(trailing(keys, 14, order)),
-        "high_14": F.max("high").over(trailing(keys, 14, order)),
+        "low_14": F.min("low").over(trail(14)),
+        "high_14": F.max("high").over(trail(14)),
     }
-    w20 = trailing(keys, 20, order)
     if "boll" in want:
         base["boll"] = F.avg("close").over(w20)
         base["_bsd"] = F.stddev_samp("close").over(w20)
     if "close_30_sma" in want:
-        base["close_30_sma"] = F.avg("close").over(trailing(keys, 30, order))
+        base["close_30_sma"] = F.avg("close").over(trail(30))
     if "close_60_sma" in want:
-        base["close_60_sma"] = F.avg("close").over(trailing(keys, 60, order))
+        base["close_60_sma"] = F.avg("close").over(trail(60))
     if "cci_20" in want:
-        tp = (F.col("high") + F.col("low") + F.col("close")) / 3
-        base["_tp"] = tp
-    out = df.withColumns(base)
+        base["_tp"] = (F.col("high") + F.col("low") + F.col("close")) / 3
+    out = out.withColumns(base)
 
     level1: dict[str, Column] = {}
     if "cci_20" in want:
@@ -136,18 +169,9 @@ def add_indicators(
     if level1:
         out = out.withColumns(level1)
 
-    # Level 1 exponential means.
-    specs = []
-    if "macd" in want:
-        specs += [ema("close", "_ema12", 12), ema("close", "_ema26", 26)]
-    if "ema_20" in want:
-        specs.append(ema("close", "ema_20", 20))
-    if "rsi_14" in want:
-        specs += [smma("_gain", "_g", 14), smma("_loss", "_l", 14)]
-    if "adx" in want:
-        specs += [smma("_pdm", "_p", 14), smma("_mdm", "_n", 14)]
-    if specs:
-        out = with_ewm(out, specs, keys, [order], _T)
+    first, second, third = levels
+    if first:
+        out = with_ewm(out, first, keys, [order], _T, block)
 
     level2: dict[str, Column] = {}
     if "macd" in want:
@@ -164,21 +188,15 @@ def add_indicators(
         level2["cci_20"] = F.when(F.col("_tp").isNotNull() & ~flat,
                                   (F.col("_tp") - F.col("_tpm")) / (0.015 * mad))
     if "stoch_d" in want:
-        level2["stoch_d"] = F.avg("stoch_k").over(trailing(keys, 3, order))
+        level2["stoch_d"] = F.avg("stoch_k").over(trail(3))
     if level2:
         out = out.withColumns(level2)
-
-    specs2 = []
-    if "macd" in want:
-        specs2.append(ema("macd", "macds", 9))
-    if "adx" in want:
-        specs2.append(ema("dx", "adx", 6))
-    if specs2:
-        out = with_ewm(out, specs2, keys, [order], _T)
+    if second:
+        out = with_ewm(out, second, keys, [order], _T, block)
     if "macd" in want:
         out = out.withColumn("macdh", F.col("macd") - F.col("macds"))
-    if "adx" in want:
-        out = with_ewm(out, [ema("adx", "adxr", 6)], keys, [order], _T)
+    if third:
+        out = with_ewm(out, third, keys, [order], _T, block)
 
     produced = {c for n in wanted for c in INDICATOR_OUTPUTS[n]}
     temp = [c for c in out.columns if c.startswith("_") and c not in df.columns]

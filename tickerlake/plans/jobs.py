@@ -52,7 +52,9 @@ def current_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_indicator_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return add_indicators(current_feature_rows(spark, data_dir), SYMBOL)
+    # Indicators first: their many window passes then carry only the bar columns.
+    bars = gated_current(spark, data_dir).select(*CURRENT_COLUMNS)
+    return add_features(add_indicators(bars, SYMBOL, layout=False), SYMBOL)
 
 
 # ---------------------------------------------------------------- bars
@@ -214,7 +216,7 @@ def ema_20(spark, data_dir):
 def indicator_table_of(bars_raw: DataFrame, fetch_runs: DataFrame) -> DataFrame:
     """The current indicator table of the given raw bars and requests."""
     bars = gate_missing_close(B.current_bars(bars_raw, fetch_runs, with_run_id=False), SYMBOL)
-    rows = add_indicators(add_features(bars.select(*CURRENT_COLUMNS), SYMBOL), SYMBOL)
+    rows = add_features(add_indicators(bars.select(*CURRENT_COLUMNS), SYMBOL, layout=False), SYMBOL)
     return rows.select(*CURRENT_COLUMNS, *FEATURE_COLUMNS, "low_14", "high_14", *INDICATOR_COLUMNS)
 
 

@@ -68,7 +68,7 @@ def run_tables(bars: DataFrame, fetch_runs: DataFrame) -> DataFrame:
     writes both computes the series work once.
     """
     with_request = bars.join(fetch_runs.select("run_id", "indicators"), "run_id", "left")
-    full = add_indicators(add_features(with_request, ["run_id"]), ["run_id"])
+    full = add_features(add_indicators(with_request, ["run_id"], layout=False), ["run_id"])
     masks = {col: F.when(_requested(name), F.col(col)) for name, cols in INDICATOR_OUTPUTS.items() for col in cols}
     return full.withColumns(masks)
 
