@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tickerlake.functions.columns import utc_instant
 from tickerlake.plans import pipeline, refresh
 from tickerlake.plans.jobs import indicator_table_of
 from tickerlake.plans.sinks import file_stats, write_chunked_table
@@ -91,7 +92,7 @@ def test_resume_after_partial_and_interrupted_runs(spark, small_tables, scratch_
 def test_incremental_refresh_equals_full(spark, small_tables, scratch_dir):
     raw, runs = small_tables
     cutoff = "2026-01-01 00:00:00"
-    early = runs.where(F.col("requested_at") < F.lit(cutoff).cast("timestamp"))
+    early = runs.where(F.col("requested_at") < utc_instant(cutoff))
     path = os.path.join(scratch_dir, "ind")
     writers.write_truncate(indicator_table_of(raw.join(early.select("run_id"), "run_id", "left_semi"), early), path)
     untouched_files = writers.list_files(spark, path)

@@ -39,3 +39,13 @@ def is_missing(c: Column | str) -> Column:
     """True when a double is NULL or NaN."""
     c = F.col(c) if isinstance(c, str) else c
     return c.isNull() | F.isnan(c)
+
+
+def utc_instant(text: str) -> Column:
+    """The instant of a ``yyyy-MM-dd HH:mm:ss`` wall-clock time read as UTC, whatever the session zone."""
+    return F.to_timestamp(F.lit(text + "+00:00"), "yyyy-MM-dd HH:mm:ssXXX")
+
+
+def utc_midnight(d: Column) -> Column:
+    """The instant of a date's midnight in UTC, whatever the session zone."""
+    return F.timestamp_seconds(F.unix_date(d).cast("long") * 86400)

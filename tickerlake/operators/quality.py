@@ -173,14 +173,22 @@ def late_bar_report(rows: DataFrame) -> DataFrame:
 
     A row is late when a row of the same symbol with a later date arrived
     strictly earlier.  Arrivals are first reduced to one row per (symbol,
-    arrival time) with the latest date delivered then; a running maximum over
-    those earlier arrivals gives, for each row, the latest date already seen.
-    ``rows`` needs run_id, symbol, date and received_at, one row per
-    distinct delivered row.
+    arrival time) with the latest date delivered then.  The latest date seen
+    before each arrival is a running maximum, computed in two levels so that a
+    symbol fetched again and again is not scanned in one task: a maximum over
+    the symbol's earlier arrival days, and a running maximum inside each day.
+    ``rows`` needs run_id, symbol, date and received_at, one row per distinct
+    delivered row.
     """
     arrivals = rows.groupBy("symbol", "received_at").agg(F.max("date").alias("_md"))
-    earlier = Window.partitionBy("symbol").orderBy("received_at").rowsBetween(Window.unboundedPreceding, -1)
-    arrivals = arrivals.withColumn("_seen", F.max("_md").over(earlier)).drop("_md")
+    arrivals = arrivals.withColumn("_day", F.to_date("received_at"))
+    days = arrivals.groupBy("symbol", "_day").agg(F.max("_md").alias("_dmd"))
+    earlier_days = Window.partitionBy("symbol").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("symbol", "_day", F.max("_dmd").over(earlier_days).alias("_before"))
+    earlier_same_day = (Window.partitionBy("symbol", "_day").orderBy("received_at")
+                        .rowsBetween(Window.unboundedPreceding, -1))
+    arrivals = arrivals.withColumn("_inside", F.max("_md").over(earlier_same_day)).join(days, ["symbol", "_day"])
+    arrivals = arrivals.select("symbol", "received_at", F.greatest("_before", "_inside").alias("_seen"))
     marked = rows.join(arrivals, ["symbol", "received_at"], "left")
     late = F.col("_seen") > F.col("date")
     return marked.groupBy("run_id").agg(
@@ -191,7 +199,9 @@ def late_bar_report(rows: DataFrame) -> DataFrame:
     )
 
 
-def log_rows(df: DataFrame, level: int, template: str, columns: list[str], limit: int = 1000) -> None:
-    """Log one line per row of a small report (at most ``limit`` lines)."""
-    for row in df.select(*columns).limit(limit).toLocalIterator():
+def log_rows(df: DataFrame, level: int, template: str, columns: list[str]) -> None:
+    """Log one line per row of a report, streaming it to the driver a partition at a time."""
+    if not log.isEnabledFor(level):
+        return
+    for row in df.select(*columns).toLocalIterator():
         log.log(level, template, *[row[c] for c in columns])

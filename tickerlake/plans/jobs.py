@@ -227,19 +227,33 @@ def current_indicator_table(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- validation
 
 def required_columns_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.required_columns_check(tables.fetch_runs(spark, data_dir))
+    """Per run with a header: the required raw columns it lacks (one error logged per failing run)."""
+    out = Q.required_columns_check(tables.fetch_runs(spark, data_dir))
+    Q.log_rows(out.where(~F.col("passes")), logging.ERROR, "run %s (%r) lacks required columns %s",
+               ["run_id", "symbol", "missing"])
+    return out
 
 
 def empty_input_guard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.empty_input_guard(tables.fetch_runs(spark, data_dir), tables.bars_raw(spark, data_dir))
+    """Requests that returned no bars (one warning logged per request)."""
+    out = Q.empty_input_guard(tables.fetch_runs(spark, data_dir), tables.bars_raw(spark, data_dir))
+    Q.log_rows(out, logging.WARNING, "run %s (%r) returned no data; nothing is written", ["run_id", "symbol"])
+    return out
 
 
 def indicator_input_guard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.indicator_input_guard(tables.fetch_runs(spark, data_dir))
+    """Per run with a header: whether indicators can be computed (missing set logged once per failing run)."""
+    out = Q.indicator_input_guard(tables.fetch_runs(spark, data_dir))
+    Q.log_rows(out.where(~F.col("computed")), logging.ERROR, "run %s: indicators skipped, input lacks %s",
+               ["run_id", "missing"])
+    return out
 
 
 def unknown_indicator_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.unknown_indicator_report(tables.fetch_runs(spark, data_dir))
+    """Requested names that are not known indicators (one warning logged per row)."""
+    out = Q.unknown_indicator_report(tables.fetch_runs(spark, data_dir))
+    Q.log_rows(out, logging.WARNING, "run %s asks for unknown indicator %r; skipped", ["run_id", "name"])
+    return out
 
 
 def missing_close_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,7 +272,10 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def indicator_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per validated run: its bars with the requested indicators (unknown names warned once each)."""
     runs = tables.fetch_runs(spark, data_dir)
+    names = Q.unknown_indicator_report(runs).select("name").distinct()
+    Q.log_rows(names, logging.WARNING, "unknown indicator %r skipped", ["name"])
     _, bars = R.ok_run_bars(runs, tables.bars_raw(spark, data_dir))
     return R.run_indicator_table(bars.drop("indicators"), runs)
 

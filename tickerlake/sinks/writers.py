@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickerlake.functions.columns import utc_midnight
 from tickerlake.session import shared_dir
 
 log = logging.getLogger(__name__)
@@ -53,9 +54,11 @@ def to_warehouse_types(df: DataFrame) -> DataFrame:
         c = F.col(f"`{f.name}`")
         target = warehouse_type(f.dataType)
         if isinstance(f.dataType, T.DateType):
-            expr = F.to_utc_timestamp(c.cast("timestamp"), F.current_timezone())
+            expr = utc_midnight(c)
         elif isinstance(f.dataType, T.TimestampNTZType):
-            expr = F.to_utc_timestamp(c.cast("timestamp"), F.current_timezone())
+            # A wall-clock time without zone is published as that time in UTC.
+            wall = F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+            expr = F.to_timestamp(F.concat(wall, F.lit("+00:00")), "yyyy-MM-dd HH:mm:ss.SSSSSSXXX")
         elif isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)):
             expr = F.to_json(c)
         else:
@@ -136,7 +139,7 @@ def write_if_empty(spark: SparkSession, df: DataFrame, path: str, fmt: str = "pa
     rejected = incoming.join(held, "symbol", "left_semi").checkpoint(eager=True)
     accepted = df.join(rejected, "symbol", "left_anti")
     write_append(accepted, path, fmt, max_records=max_records)
-    for row in rejected.limit(1000).collect():
+    for row in rejected.toLocalIterator():
         log.warning("write-if-empty rejected symbol %r: target already holds rows", row["symbol"])
     return rejected
 
