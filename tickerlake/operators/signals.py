@@ -92,8 +92,22 @@ def sma_crossover_backtest(ind: DataFrame) -> DataFrame:
     out = ind.select("symbol", "date", "daily_return", position.alias("position"))
     out = out.withColumn("strategy_return",
                          F.col("position") * F.coalesce(F.col("daily_return"), F.lit(0.0)))
-    growth = F.sum(F.log1p(F.col("strategy_return"))).over(_w().rowsBetween(Window.unboundedPreceding, 0))
-    return out.select("symbol", "date", "position", "strategy_return", F.exp(growth).alias("equity"))
+    return out.select("symbol", "date", "position", "strategy_return",
+                      running_product(F.col("strategy_return") + 1).alias("equity"))
+
+
+def running_product(factor: Column) -> Column:
+    """Product of ``factor`` over a symbol's bars so far, as window sums of logarithms.
+
+    Zero and negative factors are counted apart, so a total loss gives an
+    equity of exactly 0 from that bar on.
+    """
+    so_far = _w().rowsBetween(Window.unboundedPreceding, 0)
+    zeros = F.count_if(factor == 0).over(so_far)
+    negatives = F.count_if(factor < 0).over(so_far)
+    magnitude = F.exp(F.sum(F.when(factor != 0, F.log(F.abs(factor)))).over(so_far))
+    sign = F.when(negatives % 2 == 1, F.lit(-1.0)).otherwise(F.lit(1.0))
+    return F.when(zeros > 0, F.lit(0.0)).otherwise(F.coalesce(magnitude, F.lit(1.0)) * sign)
 
 
 def cross_section_return_rank(ind: DataFrame) -> DataFrame:
