@@ -293,10 +293,6 @@ def published_technical_indicators(spark: SparkSession, data_dir: str) -> DataFr
     return R.published_rows(R.run_indicator_table(bars.drop("indicators"), runs), R.publish_plan(status))
 
 
-def _data_name(data_dir: str) -> str:
-    return os.path.basename(os.path.normpath(data_dir))
-
-
 # ---------------------------------------------------------------- analytics
 
 def _returns(spark: SparkSession, data_dir: str) -> DataFrame:
