@@ -36,9 +36,12 @@ def maintain_current_bars(spark: SparkSession, bars_path: str, fetch_runs: DataF
     feature_path = os.path.join(out_dir, "feature_data")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = SB.upsert_current(batch, current_path).checkpoint(eager=True)
-        if with_features:
-            SB.refresh_features(spark, current_path, feature_path, touched)
+        touched = SB.upsert_current(batch, current_path)
+        try:
+            if with_features:
+                SB.refresh_features(spark, current_path, feature_path, touched)
+        finally:
+            touched.unpersist()
 
     state = SB.current_bar_state(SB.read_bar_stream(spark, bars_path, files_per_batch), fetch_runs)
     _run(state, os.path.join(out_dir, "_checkpoints", "current"), handle)

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from tickerlake.functions.columns import is_missing, local_trading_day
 from tickerlake.operators.bars import nan_as_null, with_trading_day
 from tickerlake.operators.features import FEATURE_COLUMNS, add_features, gate_missing_close
-from tickerlake.sinks.writers import partition_path, path_exists, read_partitioned, write_truncate
+from tickerlake.sinks.writers import has_data, partition_path, path_exists, read_partitioned, write_truncate
 from tickerlake.sources.tables import BARS_RAW_SCHEMA
 
 log = logging.getLogger(__name__)
@@ -60,19 +60,25 @@ def current_bar_state(bar_stream: DataFrame, fetch_runs: DataFrame) -> DataFrame
 
 
 def upsert_current(batch: DataFrame, table_path: str) -> DataFrame:
-    """Replace the batch's (symbol, date) keys in the stored table; return the touched symbols."""
+    """Replace the batch's (symbol, date) keys in the stored table; return the touched symbols.
+
+    The returned frame is persisted; the caller unpersists it when done.
+    """
     spark = batch.sparkSession
-    updates = batch.select(*CURRENT_COLUMNS).checkpoint(eager=True)
-    touched = updates.select("symbol").distinct()
-    if path_exists(spark, table_path):
-        stored = read_partitioned(spark, table_path).join(touched, "symbol", "left_semi")
-        kept = stored.join(updates.select("symbol", "date"), ["symbol", "date"], "left_anti")
-        merged = kept.select(*CURRENT_COLUMNS).unionByName(updates)
-    else:
-        merged = updates
-    # Materialize before overwriting the partitions the merge has just read.
-    merged = merged.checkpoint(eager=True)
-    write_truncate(merged, table_path)
+    updates = batch.select(*CURRENT_COLUMNS).persist()
+    try:
+        touched = updates.select("symbol").distinct().persist()
+        touched.count()
+        if has_data(spark, table_path):
+            stored = read_partitioned(spark, table_path).join(touched, "symbol", "left_semi")
+            kept = stored.join(updates.select("symbol", "date"), ["symbol", "date"], "left_anti")
+            # Materialize before overwriting the partitions the merge has just read.
+            merged = kept.select(*CURRENT_COLUMNS).unionByName(updates).checkpoint(eager=True)
+        else:
+            merged = updates
+        write_truncate(merged, table_path)
+    finally:
+        updates.unpersist()
     return touched
 
 
@@ -82,7 +88,6 @@ def refresh_features(spark: SparkSession, current_path: str, feature_path: str,
     rows = add_features(gate_missing_close(bars, ["symbol"]).select(
         "symbol", "date", "open", "high", "low", "close", "volume"), ["symbol"])
     rows = rows.select("symbol", "date", "open", "high", "low", "close", "volume", *FEATURE_COLUMNS)
-    rows = rows.checkpoint(eager=True)
     write_truncate(rows, feature_path)
     gated_out = touched.join(rows.select("symbol").distinct(), "symbol", "left_anti")
     if path_exists(spark, feature_path):
