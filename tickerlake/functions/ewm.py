@@ -97,6 +97,7 @@ def with_ewm(
     order: list[str],
     index_col: str,
     block: tuple[str, int] | None = None,
+    along: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Add one column per spec: the adjusted exponential mean within ``keys``.
 
@@ -104,7 +105,9 @@ def with_ewm(
     ``order``.  Specs with ``beta == 0`` copy their source.  ``block`` names an
     existing column holding ``index_col div size`` and its size; callers that
     pass one block for all their means (and order their other windows by
-    ``(block, order)``) keep the whole chain of windows on one sort.
+    ``(block, order)``) keep the whole chain of windows on one sort.  ``along``
+    adds further columns in the same projection as the means, so windows over
+    the ``(block, order)`` ordering share their window pass.
     """
     identity = {s.target: F.col(s.source).cast("double") for s in specs if s.beta == 0}
     decaying = [s for s in specs if 0 < s.beta < 1]
@@ -145,7 +148,10 @@ def with_ewm(
             )
             b = F.lit(s.beta)
             means[s.target] = (part + F.pow(b, jc + 1) * carry) * (1 - s.beta) / (1 - F.pow(b, t + 1))
+        if along and block is not None:
+            means.update(along)
+            along = None
         out = out.withColumns(means).drop(j, *parts.keys())
         if own_block:
             out = out.drop(blk)
-    return out
+    return out.withColumns(along) if along else out

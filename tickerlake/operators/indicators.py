@@ -139,15 +139,15 @@ def add_indicators(
     if "close_60_sma" in want:
         base["close_60_sma"] = F.avg("close").over(trail(60))
     if "cci_20" in want:
-        base["_tp"] = (F.col("high") + F.col("low") + F.col("close")) / 3
+        # The typical price is a plain column, so its window statistics join level 0.
+        out = out.withColumn("_tp", (F.col("high") + F.col("low") + F.col("close")) / 3)
+        base["_tpm"] = F.avg("_tp").over(w20)
+        base["_tps"] = F.collect_list("_tp").over(w20)
+        base["_tpmax"] = F.max("_tp").over(w20)
+        base["_tpmin"] = F.min("_tp").over(w20)
     out = out.withColumns(base)
 
     level1: dict[str, Column] = {}
-    if "cci_20" in want:
-        level1["_tpm"] = F.avg("_tp").over(w20)
-        level1["_tps"] = F.collect_list("_tp").over(w20)
-        level1["_tpmax"] = F.max("_tp").over(w20)
-        level1["_tpmin"] = F.min("_tp").over(w20)
     d = F.coalesce(F.col("close") - F.col("_pc"), F.lit(0.0))
     if "rsi_14" in want:
         level1["_gain"] = F.greatest(d, F.lit(0.0))
@@ -170,8 +170,11 @@ def add_indicators(
         out = out.withColumns(level1)
 
     first, second, third = levels
+    stoch_d = {"stoch_d": F.avg("stoch_k").over(trail(3))} if "stoch_d" in want else {}
     if first:
-        out = with_ewm(out, first, keys, [order], _T, block)
+        out = with_ewm(out, first, keys, [order], _T, block, along=stoch_d)
+    elif stoch_d:
+        out = out.withColumns(stoch_d)
 
     level2: dict[str, Column] = {}
     if "macd" in want:
@@ -187,8 +190,6 @@ def add_indicators(
         flat = F.col("_tpmax") == F.col("_tpmin")
         level2["cci_20"] = F.when(F.col("_tp").isNotNull() & ~flat,
                                   (F.col("_tp") - F.col("_tpm")) / (0.015 * mad))
-    if "stoch_d" in want:
-        level2["stoch_d"] = F.avg("stoch_k").over(trail(3))
     if level2:
         out = out.withColumns(level2)
     if second:
