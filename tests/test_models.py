@@ -82,3 +82,19 @@ def test_forecasts_one_row_per_symbol(spark, data_root, name):
     assert out.symbol.is_unique and len(out) > 0
     if name == "volatility_forecast":
         assert (out.forecast_vol > 0).all()
+
+
+def test_correlation_blocks_do_not_change_pairs(spark, data_root):
+    from tickerlake.operators.correlation import return_correlation_pairs
+    from tickerlake.sources import tables
+
+    d = os.path.join(data_root, "sf0.01")
+    returns = jobs.daily_return(spark, d)
+    listing = tables.tickers(spark, d)
+    small = return_correlation_pairs(returns, listing, min_dates=50, block_size=3).toPandas()
+    whole = return_correlation_pairs(returns, listing, min_dates=50, block_size=1000).toPandas()
+    key = ["exchange", "symbol_a", "symbol_b"]
+    small, whole = small.sort_values(key).reset_index(drop=True), whole.sort_values(key).reset_index(drop=True)
+    assert len(small) == len(whole) > 0
+    assert (small[key] == whole[key]).all().all() and (small.symbol_a < small.symbol_b).all()
+    assert np.allclose(small["corr"], whole["corr"], equal_nan=True)

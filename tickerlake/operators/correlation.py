@@ -3,7 +3,8 @@ correlation, and groups of symbols that move together.
 
 Pairwise correlation needs every pair of symbols on an exchange, so its cost
 is inherently (symbols^2 x days).  Rather than joining returns day by day into
-one row per pair and day, symbols are cut into blocks of ``block_size``; each
+one row per pair and day, symbols are hashed into blocks of about
+``block_size``; each
 task receives two blocks' return series and computes all their pairwise sums
 with a handful of matrix products (numpy inside the task).  Spark distributes
 the block pairs, and no task holds more than two blocks of series.
@@ -86,15 +87,19 @@ def _block_pairs(pdf: pd.DataFrame, min_dates: int) -> pd.DataFrame:
     flat = (va <= 1e-14 * saa) | (vb <= 1e-14 * sbb)
     corr = np.where(flat, np.nan, np.clip(corr, -1.0, 1.0))
     ia, ib = np.nonzero(n >= min_dates)
+    names_a, names_b = a.columns.to_numpy()[ia], b.columns.to_numpy()[ib]
     if diagonal:
-        keep = ia < ib
-        ia, ib = ia[keep], ib[keep]
+        keep = names_a < names_b
+    else:
+        keep = names_a != names_b
+    first = np.where(names_a < names_b, names_a, names_b)
+    second = np.where(names_a < names_b, names_b, names_a)
     return pd.DataFrame({
         "exchange": exchange,
-        "symbol_a": a.columns.to_numpy()[ia],
-        "symbol_b": b.columns.to_numpy()[ib],
-        "n_dates": n[ia, ib].astype("int64"),
-        "corr": corr[ia, ib],
+        "symbol_a": first[keep],
+        "symbol_b": second[keep],
+        "n_dates": n[ia, ib].astype("int64")[keep],
+        "corr": corr[ia, ib][keep],
     })
 
 
@@ -108,13 +113,14 @@ def return_correlation_pairs(returns: DataFrame, tickers: DataFrame, min_dates:
     r = returns.where(F.col("daily_return").isNotNull()).select("symbol", "date", "daily_return").join(
         tickers.select("symbol", "exchange"), "symbol")
     symbols = r.select("exchange", "symbol").distinct()
-    blocks = symbols.withColumn(
-        "_blk", F.floor((F.dense_rank().over(Window.partitionBy("exchange").orderBy("symbol")) - 1) / block_size))
-    nblocks = blocks.groupBy("exchange").agg(F.max("_blk").alias("_top"))
-    pairs = nblocks.select("exchange", F.explode(F.sequence(F.lit(0), F.col("_top").cast("int"))).alias("_ba"),
-                           "_top")
-    pairs = pairs.select("exchange", "_ba", F.explode(F.sequence(F.col("_ba"), F.col("_top").cast("int")))
-                         .alias("_bb"))
+    # Blocks by hash of the symbol: no ordering of an exchange's symbols is
+    # needed, so no single task ever sees them all.
+    nblocks = symbols.groupBy("exchange").agg(
+        F.ceil(F.count(F.lit(1)) / block_size).cast("int").alias("_nb"))
+    blocks = symbols.join(nblocks, "exchange").select(
+        "exchange", "symbol", F.pmod(F.xxhash64("symbol"), F.col("_nb")).cast("int").alias("_blk"))
+    pairs = nblocks.select("exchange", F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("_ba"), "_nb")
+    pairs = pairs.select("exchange", "_ba", F.explode(F.sequence(F.col("_ba"), F.col("_nb") - 1)).alias("_bb"))
     tagged = r.join(blocks, ["exchange", "symbol"])
     pairs = pairs.withColumnRenamed("exchange", "_ex")
     cols = ["exchange", "_ba", "_bb", "symbol", "date", "daily_return"]
