@@ -20,6 +20,8 @@ from tickerlake.sources.tables import BARS_RAW_SCHEMA, FETCH_RUNS_SCHEMA
 
 from .test_golden import SCHEMA, golden_rows
 
+# Every bar, request and date text in this file is made up for the tests; the
+# malformed day strings are deliberately corrupted inputs.
 RAW_COLUMNS = [f.name for f in BARS_RAW_SCHEMA.fields]
 HEADER = ["Date", "Open", "High", "Low", "Close", "Volume", "Dividends", "Stock Splits"]
 T0 = dt.datetime(2024, 6, 1, 12, 0, 0)

@@ -14,6 +14,7 @@ from tickerlake.sinks import writers
 from tickerlake.sources import tables
 
 
+# Symbols and prices built here are made up for the tests.
 def bars(spark, rows):
     return spark.createDataFrame(rows, "symbol string, date date, close double")
 
