@@ -105,3 +105,20 @@ def test_incremental_refresh_equals_full(spark, small_tables, scratch_dir):
     marker = {writers.partition_path(spark, "", "symbol", s).lstrip("/") for s in touched_set}
     kept = [f for f in untouched_files if not any("/" + m + "/" in f[0] for m in marker)]
     assert all(f in writers.list_files(spark, path) for f in kept)
+
+
+def test_current_table_merge_in_any_order(spark, small_tables, scratch_dir):
+    from tickerlake.operators.bars import current_bars
+    from tickerlake.plans.jobs import merge_into_current_table
+
+    raw, runs = small_tables
+    ids = sorted(r.run_id for r in runs.select("run_id").collect())
+    early = raw.where(F.col("run_id").isin(ids[::2]))
+    late = raw.where(~F.col("run_id").isin(ids[::2]))
+    path = os.path.join(scratch_dir, "cur")
+    for batch in (late, early, late):
+        merge_into_current_table(spark, batch, runs, path)
+    cols = ["symbol", "date", "run_id", "close", "volume"]
+    got = writers.read_partitioned(spark, path).select(*cols)
+    want = current_bars(raw, runs).select(*cols)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))

@@ -75,7 +75,8 @@ def quarantine(bars_raw: DataFrame) -> DataFrame:
     )
 
 
-def current_bars(bars_raw: DataFrame, fetch_runs: DataFrame, with_run_id: bool = True) -> DataFrame:
+def current_bars(bars_raw: DataFrame, fetch_runs: DataFrame, with_run_id: bool = True,
+                 with_requested_at: bool = False) -> DataFrame:
     """One row per ``(symbol, date)``: the bar of the latest request for that day.
 
     The latest request is the largest ``requested_at`` in ``fetch_runs`` (ties:
@@ -95,12 +96,28 @@ def current_bars(bars_raw: DataFrame, fetch_runs: DataFrame, with_run_id: bool =
     picked = joined.groupBy("symbol", "date").agg(F.max(ranked).alias("_w"))
     return picked.select(
         "symbol", "date",
+        *([F.col("_w.requested_at").alias("requested_at")] if with_requested_at else []),
         *([F.col("_w.run_id").alias("run_id")] if with_run_id else []),
         *[F.col(f"_w.{c}").alias(c) for c in BAR_VALUES],
         *[F.col(f"_w.`{c}`").alias(c) for c in extras],
     )
 
 
+def merge_current(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Merge two current-bar tables that carry ``requested_at`` and ``run_id``.
+
+    The row of the later request wins per ``(symbol, date)`` (ties: larger run
+    id, then larger volume), the same order that built each side, so merging
+    is associative, commutative and idempotent: batches may come in any order
+    and a replayed batch changes nothing.
+    """
+    cols = [c for c in stored.columns if c not in ("symbol", "date", "requested_at", "run_id", "volume")]
+    ranked = F.struct(F.col("requested_at"), F.col("run_id"), F.col("volume"), *[F.col(c) for c in cols])
+    picked = stored.unionByName(incoming).groupBy("symbol", "date").agg(F.max(ranked).alias("_w"))
+    return picked.select("symbol", "date", *[F.col(f"_w.{c}").alias(c) for c in
+                                             ["requested_at", "run_id", "volume"] + cols]).select(*stored.columns)
+
+
 def ingest(bars_raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split raw bars into clean run bars and quarantined rows.
 

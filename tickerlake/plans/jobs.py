@@ -25,7 +25,7 @@ from tickerlake.operators.features import FEATURE_COLUMNS, add_features, gate_mi
 from tickerlake.operators.indicators import add_indicators
 from tickerlake.plans import runs as R
 from tickerlake.session import new_work_path
-from tickerlake.sinks.writers import read_partitioned, write_truncate
+from tickerlake.sinks.writers import has_data, read_partitioned, write_truncate
 from tickerlake.sources import tables
 
 log = logging.getLogger(__name__)
@@ -93,9 +93,40 @@ def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.ingest_counts(tables.bars_raw(spark, data_dir))
 
 
+STORED_CURRENT_COLUMNS = ["symbol", "date", "requested_at", "run_id", "open", "high", "low", "close", "volume",
+                          "dividends", "stock_splits"]
+
+
+def merge_into_current_table(spark: SparkSession, bars_raw: DataFrame, fetch_runs: DataFrame,
+                             table_path: str) -> None:
+    """Upsert a batch of raw bars into the stored current-bar table at ``table_path``.
+
+    Only the symbols the batch touches are read and rewritten (dynamic
+    partition overwrite); the merge keeps the later request per day, so
+    batches may arrive in any order and a rerun changes nothing.
+    """
+    incoming = B.current_bars(bars_raw, fetch_runs, with_requested_at=True).select(*STORED_CURRENT_COLUMNS)
+    if has_data(spark, table_path):
+        touched = incoming.select("symbol").distinct()
+        stored = read_partitioned(spark, table_path).join(touched, "symbol", "left_semi")
+        # Materialize the merge before it overwrites the partitions it reads.
+        merged = B.merge_current(stored.select(*STORED_CURRENT_COLUMNS), incoming).checkpoint(eager=True)
+    else:
+        merged = incoming
+    write_truncate(merged, table_path)
+
+
 def upsert_current_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per (symbol, date) from the latest request that delivered it."""
-    return current(spark, data_dir, with_run_id=True).select(
+    """One row per (symbol, date) from the latest request that delivered it.
+
+    Every run is merged into a stored current-bar table, then merged again to
+    show that a rerun changes nothing; the table is returned as read back.
+    """
+    path = os.path.join(new_work_path(spark, "upsert_current_bars"), "current_bars")
+    bars_raw, fetch_runs = tables.bars_raw(spark, data_dir), tables.fetch_runs(spark, data_dir)
+    merge_into_current_table(spark, bars_raw, fetch_runs, path)
+    merge_into_current_table(spark, bars_raw, fetch_runs, path)
+    return read_partitioned(spark, path).select(
         "symbol", "date", "run_id", "open", "high", "low", "close", "volume", "dividends", "stock_splits")
 
 
