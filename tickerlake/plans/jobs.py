@@ -181,10 +181,23 @@ def daily_return(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_feature_rows(spark, data_dir).select("symbol", "date", "close", "daily_return")
 
 
-def current_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` partitioned by symbol under a fresh shared folder; return it as read back."""
+    path = os.path.join(new_work_path(spark, name), name)
+    write_truncate(df, path)
+    return read_partitioned(spark, path).select(*df.columns)
+
+
+def current_feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table over the current bars of every symbol that passes the close gate."""
     return current_feature_rows(spark, data_dir).select(*CURRENT_COLUMNS, *FEATURE_COLUMNS)
 
 
+def current_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current feature table, written partitioned by symbol and read back."""
+    return stored_table(spark, current_feature_frame(spark, data_dir), "current_feature_table")
+
+
 # ---------------------------------------------------------------- indicators
 
 def _indicator_columns(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -251,10 +264,16 @@ def indicator_table_of(bars_raw: DataFrame, fetch_runs: DataFrame) -> DataFrame:
     return rows.select(*CURRENT_COLUMNS, *FEATURE_COLUMNS, "low_14", "high_14", *INDICATOR_COLUMNS)
 
 
-def current_indicator_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_indicator_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The indicator table over the current bars of every symbol that passes the close gate."""
     return indicator_table_of(tables.bars_raw(spark, data_dir), tables.fetch_runs(spark, data_dir))
 
 
+def current_indicator_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current indicator table, written partitioned by symbol and read back."""
+    return stored_table(spark, current_indicator_frame(spark, data_dir), "current_indicator_table")
+
+
 # ---------------------------------------------------------------- validation
 
 def required_columns_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -311,17 +330,33 @@ def indicator_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.run_indicator_table(bars.drop("indicators"), runs)
 
 
-def published_feature_data(spark: SparkSession, data_dir: str) -> DataFrame:
+def _published(spark: SparkSession, data_dir: str, indicators: bool) -> tuple[DataFrame, int]:
     runs = tables.fetch_runs(spark, data_dir)
     status, bars = R.ok_run_bars(runs, tables.bars_raw(spark, data_dir))
-    rows = R.published_rows(R.run_feature_table(bars), R.publish_plan(status))
-    return rows.drop("open", "high", "low")
+    plan = R.publish_plan(status)
+    chunk = R.chunk_size_of(plan)
+    surviving = R.published_rows(bars.drop("indicators"), plan)
+    if indicators:
+        return R.run_indicator_table(surviving, runs), chunk
+    return R.run_feature_table(surviving).drop("open", "high", "low"), chunk
+
+
+def _publish_and_read(spark: SparkSession, rows: DataFrame, chunk: int, name: str) -> DataFrame:
+    path = os.path.join(new_work_path(spark, name), name)
+    write_truncate(rows, path, max_records=chunk)
+    return read_partitioned(spark, path).select(*rows.columns)
+
+
+def published_feature_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table left after every passing run's disposition, published per symbol and read back."""
+    rows, chunk = _published(spark, data_dir, indicators=False)
+    return _publish_and_read(spark, rows, chunk, "feature_data")
 
 
 def published_technical_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    runs = tables.fetch_runs(spark, data_dir)
-    status, bars = R.ok_run_bars(runs, tables.bars_raw(spark, data_dir))
-    return R.published_rows(R.run_indicator_table(bars.drop("indicators"), runs), R.publish_plan(status))
+    """The indicator table left after every passing run's disposition, published per symbol and read back."""
+    rows, chunk = _published(spark, data_dir, indicators=True)
+    return _publish_and_read(spark, rows, chunk, "technical_indicators")
 
 
 # ---------------------------------------------------------------- analytics

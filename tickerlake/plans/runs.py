@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.config import INDICATOR_OUTPUTS, WRITE_APPEND, WRITE_EMPTY, WRITE_TRUNCATE
+from tickerlake.config import DEFAULT_CHUNK_SIZE, INDICATOR_OUTPUTS, WRITE_APPEND, WRITE_EMPTY, WRITE_TRUNCATE
 from tickerlake.operators.bars import run_bars
 from tickerlake.operators.features import FEATURE_COLUMNS, add_features
 from tickerlake.operators.indicators import add_indicators
@@ -97,6 +97,12 @@ def publish_plan(status: DataFrame) -> DataFrame:
                        published.alias("published"), survives.alias("survives"))
 
 
+def chunk_size_of(plan: DataFrame) -> int:
+    """Most rows per file: the smallest chunk size among the runs whose rows are written."""
+    row = plan.where("survives").agg(F.min(F.coalesce("chunk_size", F.lit(DEFAULT_CHUNK_SIZE)))).first()
+    return int(row[0]) if row and row[0] else DEFAULT_CHUNK_SIZE
+
+
 def published_rows(table: DataFrame, plan: DataFrame) -> DataFrame:
     """Rows of a per-run table that remain published after every run applied."""
     keep = plan.where("survives").select("run_id")
