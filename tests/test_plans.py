@@ -11,7 +11,7 @@ def plan_text(df):
 
 def test_indicator_table_plan(spark, data_root):
     d = os.path.join(data_root, "sf0.001")
-    plan = plan_text(jobs.current_indicator_table(spark, d))
+    plan = plan_text(jobs.current_indicator_frame(spark, d))
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     # One shuffle to merge deliveries per (symbol, date), one to lay out each symbol's series.
     assert len(exchanges) == 2, exchanges
