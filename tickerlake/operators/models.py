@@ -78,6 +78,9 @@ def next_day_direction(ind: DataFrame, split_date: str = "2026-01-01", reg: floa
     rows = _materialize(rows.where(F.col("label").isNotNull()))
     train = rows.where(F.col("date") < F.lit(split_date).cast("date"))
     test = rows.where(F.col("date") >= F.lit(split_date).cast("date"))
+    if train.isEmpty():
+        return rows.limit(0).select("symbol", "date", F.lit(None).cast("double").alias("prob_up"),
+                                    F.col("label").cast("int").alias("label"))
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0,
                             maxIter=50)
     model = Pipeline(stages=_assembler(FEATURES) + [lr]).fit(train.withColumn("label", F.col("label").cast("double")))
@@ -95,6 +98,9 @@ def next_day_return_forecast(ind: DataFrame, reg: float = 0.1) -> DataFrame:
     nxt = F.lead("daily_return").over(_w())
     rows = _materialize(with_features(ind).withColumn("label", nxt))
     train = rows.where(F.col("label").isNotNull())
+    if train.isEmpty():
+        return rows.limit(0).select("symbol", "date", F.lit(None).cast("double").alias("forecast_return"),
+                                    F.lit(None).cast("double").alias("train_mae"))
     lin = LinearRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0)
     model = Pipeline(stages=_assembler(FEATURES) + [lin]).fit(train)
     mae = model.stages[-1].summary.meanAbsoluteError
@@ -129,6 +135,10 @@ def volatility_forecast(ind: DataFrame, horizon: int = 21, reg: float = 0.01) ->
     }
     rows = _materialize(rows.withColumns({k: F.coalesce(v, F.lit(0.0)) for k, v in cols.items()}))
     train = rows.where(F.col("_future_vol") > 0).withColumn("label", F.log("_future_vol"))
+    if train.isEmpty():
+        none = F.lit(None).cast("double")
+        return rows.limit(0).select("symbol", "date", F.col("_vol21").alias("realized_vol_21"),
+                                    none.alias("forecast_vol"), none.alias("forecast_vol_annual"))
     lin = LinearRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0)
     model = Pipeline(stages=_assembler(list(cols)) + [lin]).fit(train)
     latest = rows.withColumn("_last", F.max("date").over(Window.partitionBy("symbol"))).where(

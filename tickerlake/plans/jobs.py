@@ -185,7 +185,14 @@ def stored_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` partitioned by symbol under a fresh shared folder; return it as read back."""
     path = os.path.join(new_work_path(spark, name), name)
     write_truncate(df, path)
-    return read_partitioned(spark, path).select(*df.columns)
+    return read_back(spark, path, df)
+
+
+def read_back(spark: SparkSession, path: str, written: DataFrame) -> DataFrame:
+    """The table written at ``path`` with the columns of ``written``; empty when nothing was written."""
+    if not has_data(spark, path):
+        return spark.createDataFrame([], written.schema)
+    return read_partitioned(spark, path).select(*written.columns)
 
 
 def current_feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -344,7 +351,7 @@ def _published(spark: SparkSession, data_dir: str, indicators: bool) -> tuple[Da
 def _publish_and_read(spark: SparkSession, rows: DataFrame, chunk: int, name: str) -> DataFrame:
     path = os.path.join(new_work_path(spark, name), name)
     write_truncate(rows, path, max_records=chunk)
-    return read_partitioned(spark, path).select(*rows.columns)
+    return read_back(spark, path, rows)
 
 
 def published_feature_data(spark: SparkSession, data_dir: str) -> DataFrame:
