@@ -69,12 +69,17 @@ def block_size(beta: float) -> int:
 
 
 def common_block_size(betas: list[float]) -> int | None:
-    """One block size that suits every decay in ``betas``, or None if none does."""
+    """The largest block size that suits every decay in ``betas``, or None if none does.
+
+    Larger blocks keep more history exactly: only blocks older than the
+    previous one are dropped.
+    """
     rates = [-math.log(b) for b in betas if 0 < b < 1]
     if not rates:
         return None
-    size = max(block_size(math.exp(-r)) for r in rates)
-    return size if size * max(rates) <= MAX_NATS else None
+    need = max(block_size(math.exp(-r)) for r in rates)
+    size = math.floor(MAX_NATS / max(rates))
+    return size if size >= need else None
 
 
 def _groups(specs: list[EwmSpec]) -> list[tuple[int, list[EwmSpec]]]:

@@ -77,10 +77,11 @@ def ingest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     aside with their reason; the clean table is returned as read back.
     """
     out_dir = new_work_path(spark, "ingest_bars")
-    ingest_into(spark, tables.bars_raw(spark, data_dir), out_dir)
-    return read_partitioned(spark, os.path.join(out_dir, "bars")).select(
-        "run_id", "symbol", "date", "open", "high", "low", "close", "volume", "dividends", "stock_splits",
-        "received_at")
+    bars_raw = tables.bars_raw(spark, data_dir)
+    ingest_into(spark, bars_raw, out_dir)
+    columns = ["run_id", "symbol", "date", "open", "high", "low", "close", "volume", "dividends", "stock_splits",
+               "received_at"]
+    return read_back(spark, os.path.join(out_dir, "bars"), B.run_bars(bars_raw).select(*columns))
 
 
 def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
