@@ -114,7 +114,9 @@ def merge_into_current_table(spark: SparkSession, bars_raw: DataFrame, fetch_run
         merged = B.merge_current(stored.select(*STORED_CURRENT_COLUMNS), incoming).checkpoint(eager=True)
     else:
         merged = incoming
-    write_truncate(merged, table_path)
+    # A symbol's current bars are bounded by its trading days: one task per
+    # symbol writes one file instead of every task writing a sliver of each.
+    write_truncate(merged.repartition("symbol"), table_path)
 
 
 def upsert_current_bars(spark: SparkSession, data_dir: str) -> DataFrame:

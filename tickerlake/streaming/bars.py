@@ -76,7 +76,8 @@ def upsert_current(batch: DataFrame, table_path: str) -> DataFrame:
             merged = kept.select(*CURRENT_COLUMNS).unionByName(updates).checkpoint(eager=True)
         else:
             merged = updates
-        write_truncate(merged, table_path)
+        # One task per symbol: each touched symbol is rewritten as one file.
+        write_truncate(merged.repartition("symbol"), table_path)
     finally:
         updates.unpersist()
     return touched
