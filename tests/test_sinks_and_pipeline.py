@@ -122,3 +122,15 @@ def test_current_table_merge_in_any_order(spark, small_tables, scratch_dir):
     got = writers.read_partitioned(spark, path).select(*cols)
     want = current_bars(raw, runs).select(*cols)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_published_files_respect_chunk_size(spark, small_tables, scratch_dir):
+    raw, runs = small_tables
+    out = os.path.join(scratch_dir, "pub")
+    pipeline.run_downloads_into(spark, raw, runs, out)
+    smallest = runs.agg(F.min(F.coalesce("chunk_size", F.lit(5000)))).first()[0]
+    for table in ("feature_data", "technical_indicators"):
+        per_file = writers.file_row_counts(spark, os.path.join(out, table))
+        assert per_file.agg(F.max("rows")).first()[0] <= smallest
+    snapshots = pipeline.read_snapshots(spark, os.path.join(out, "snapshots"))
+    assert snapshots.count() > 0 and snapshots.schema["symbol"].dataType.simpleString() == "string"
