@@ -128,7 +128,13 @@ def test_published_files_respect_chunk_size(spark, small_tables, scratch_dir):
     raw, runs = small_tables
     out = os.path.join(scratch_dir, "pub")
     pipeline.run_downloads_into(spark, raw, runs, out)
-    smallest = runs.agg(F.min(F.coalesce("chunk_size", F.lit(5000)))).first()[0]
+    from tickerlake.operators.quality import run_status
+    from tickerlake.plans import runs as R
+
+    plan = R.publish_plan(run_status(runs, raw))
+    smallest = R.chunk_size_of(plan)
+    survivors = plan.where("survives").agg(F.max(F.coalesce("chunk_size", F.lit(5000)))).first()[0]
+    assert smallest <= survivors
     for table in ("feature_data", "technical_indicators"):
         per_file = writers.file_row_counts(spark, os.path.join(out, table))
         assert per_file.agg(F.max("rows")).first()[0] <= smallest
