@@ -41,19 +41,20 @@ def if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.count() <= rows else df
 
 
-def numbered(df: DataFrame, group: list[str], order: str, name: str, rows_per_cell: int = 50_000) -> DataFrame:
+def numbered(df: DataFrame, group: list[str], order: list[str], name: str, rows_per_cell: int = 50_000) -> DataFrame:
     """Number the rows of each group from 0 without gaps, however large a group is.
 
     Rows fall into cells by a hash of ``order``; a cell's first number is the
     count of the group's rows in earlier cells, and only a cell is sorted in
-    one task.  ``df`` is read twice and should be stored.
+    one task.  ``df`` is read more than once and should be stored; rows alike in
+    all of ``order`` should be interchangeable.
     """
     cells = max(1, -(-df.count() // rows_per_cell))
-    celled = df.withColumn("_cell", F.pmod(F.xxhash64(order), F.lit(cells)).cast("int"))
+    celled = df.withColumn("_cell", F.pmod(F.xxhash64(*order), F.lit(cells)).cast("int"))
     counts = celled.groupBy(*group, "_cell").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group).orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.withColumn("_start", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    within = F.row_number().over(Window.partitionBy(*group, "_cell").orderBy(order)) - 1
+    within = F.row_number().over(Window.partitionBy(*group, "_cell").orderBy(*order)) - 1
     return celled.withColumn("_within", within).join(starts, [*group, "_cell"]).withColumn(
         name, (F.col("_start") + F.col("_within")).cast("long")).drop("_cell", "_start", "_within")
 
