@@ -5,6 +5,7 @@ import numpy as np
 
 from tests.llm.corpus import frame, prose
 from tickerlake.llm import quality
+from tickerlake.llm.frames import kth_largest
 
 
 def test_labelled_documents_are_told_apart(spark, data_root):
@@ -40,4 +41,4 @@ def test_kth_largest(spark):
     values = [float(x) for x in np.random.default_rng(1).normal(size=500)] + [0.25] * 40
     df = spark.createDataFrame([(v,) for v in values], "v double")
     for k in (1, 7, 200, 540):
-        assert quality.kth_largest(df, "v", k, bins=8) == sorted(values)[-k]
+        assert kth_largest(df, "v", k, bins=8) == sorted(values)[-k]

@@ -59,6 +59,27 @@ def numbered(df: DataFrame, group: list[str], order: list[str], name: str, rows_
         name, (F.col("_start") + F.col("_within")).cast("long")).drop("_cell", "_start", "_within")
 
 
+def kth_largest(df: DataFrame, column: str, k: int, bins: int = 4_096) -> float:
+    """The ``k``-th largest value of a finite column, found by counting ever narrower bins."""
+    if k < 1:
+        return float("inf")
+    low, high = df.agg(F.min(column), F.max(column)).first()
+    above = 0
+    while low < high:
+        width = (high - low) / bins
+        if low + width <= low:
+            break
+        inside = df.where(F.col(column).between(low, high)).select(
+            F.col(column), F.least(F.lit(bins - 1), F.floor((F.col(column) - low) / width)).alias("bin"))
+        counts = inside.groupBy("bin").agg(F.count(F.lit(1)).alias("n"), F.min(column).alias("low"), F.max(column).alias("high"))
+        for r in sorted(counts.collect(), key=lambda r: -r.bin):
+            if above + r.n >= k:
+                low, high = r.low, r.high
+                break
+            above += r.n
+    return low
+
+
 def key_runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Cut key-sorted batches into one table for each key."""
     held: list[pa.RecordBatch] = []

@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.llm.frames import if_small, read_table, stored
+from tickerlake.llm.frames import if_small, kth_largest, read_table, stored
 from tickerlake.llm.words import hash_words, mix64, text_slices
 
 BUCKETS = 1 << 16
@@ -126,27 +126,6 @@ def score_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
                                       "doc_id long, quality int, toxic int, weight double, evidence double"), "quality-scores")
 
 
-def kth_largest(df: DataFrame, column: str, k: int, bins: int = 4_096) -> float:
-    """The ``k``-th largest value of a finite column, found by counting ever narrower bins."""
-    if k < 1:
-        return float("inf")
-    low, high = df.agg(F.min(column), F.max(column)).first()
-    above = 0
-    while low < high:
-        width = (high - low) / bins
-        if low + width <= low:
-            break
-        inside = df.where(F.col(column).between(low, high)).select(
-            F.col(column), F.least(F.lit(bins - 1), F.floor((F.col(column) - low) / width)).alias("bin"))
-        counts = inside.groupBy("bin").agg(F.count(F.lit(1)).alias("n"), F.min(column).alias("low"), F.max(column).alias("high"))
-        for r in sorted(counts.collect(), key=lambda r: -r.bin):
-            if above + r.n >= k:
-                low, high = r.low, r.high
-                break
-            above += r.n
-    return low
-
-
 def resample(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """(doc_id, weight, taken) for every document with a ``doc_id``."""
     scores = score_documents(documents, labels).where("doc_id is not null")

@@ -79,6 +79,20 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int
         first = last
 
 
+def word_endings(raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The last two bytes of every word (the last alone for a one-byte word) as one number, in order."""
+    if not len(raw):
+        return np.zeros(0, np.int64)
+    solid = ~_SPACES[raw]
+    last = solid.copy()
+    last[:-1] &= ~solid[1:]
+    edges = offsets[1:][offsets[1:] > 0] - 1
+    last[edges] = solid[edges]
+    at = np.flatnonzero(last)
+    before = np.where(at > 0, raw[at - 1], 0)
+    return np.where(_SPACES[before], 0, before).astype(np.int64) * 256 + raw[at]
+
+
 def hash_words(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of a slice, and the offsets of each text's words among them."""
     if not len(raw):
