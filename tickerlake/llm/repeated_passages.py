@@ -10,10 +10,12 @@ significant digit first:
   Anchors that occur in one document only are done after this pass.
 * The second digit is the run's whole text.  A run that an earlier document has
   too is repeated with all its windows.
-* Only where an anchor stands in different surroundings, as at the ends of
-  copied passages, are the first holders' single windows sorted by all 50 bytes.
+* A window has 13 bytes or more before its anchor or after it.  Runs of one anchor
+  that differ can only share windows if they agree on one of these sides.  Where
+  they do, as at the ends of copied passages, the first holders' single windows
+  are sorted by all 50 bytes.
 
-The first two passes ship eight bytes for each run, sorted by ranges of the
+The first passes ship twelve bytes for each run, sorted by ranges of the
 anchors' hashes.  Answers come back in the runs' order, so that a document can
 match them with the runs it finds again in its text.  Digits are compared by
 hashes of 64 bits and more.
@@ -37,6 +39,7 @@ from tickerlake.llm.words import mix64, powers, text_slices
 
 WINDOW = 50
 ANCHOR = 24
+SIDE = (WINDOW - ANCHOR) // 2
 RANGE_BYTES = 48 << 20
 REPEATED, UNSURE = 1, 2
 
@@ -55,6 +58,7 @@ class Runs:
         self.inverse = powers(_INVERSE, n + 1)
         self.first = self.last = self.text = np.zeros(0, np.int64)
         self.anchor = self.content = np.zeros(0, np.uint64)
+        self.sides = np.zeros(0, np.uint32)
         if n < WINDOW:
             return
         starts = np.arange(n - ANCHOR + 1)
@@ -80,6 +84,11 @@ class Runs:
         self.text = np.searchsorted(offsets, self.first, side="right") - 1
         self.anchor = mix64(anchors[place] + np.uint64(1))
         self.content = mix64(self.hashes(self.first, self.last + WINDOW) + (place - self.first).astype(np.uint64))
+        before, after = self.first <= place - SIDE, self.last + WINDOW >= place + ANCHOR + SIDE
+        before = np.where(before, self.hashes(np.where(before, place - SIDE, place), place) >> np.uint64(48) | np.uint64(1), 0)
+        end = place + ANCHOR
+        after = np.where(after, self.hashes(end, np.where(after, end + SIDE, end)) >> np.uint64(48) | np.uint64(1), 0)
+        self.sides = (before.astype(np.uint32) << np.uint32(16)) | after.astype(np.uint32)
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix64((self.sums[ends] - self.sums[starts]) * self.inverse[starts])
@@ -91,44 +100,58 @@ class Runs:
 def _digit_batches(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.RecordBatch]:
     """For each batch and range, the runs' digits in the order of documents and places."""
     for batch in batches:
-        digits, places, texts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        digits, sides = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint32)]
+        places, texts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for first, raw, offsets in text_slices(batch.column("text")):
             runs = Runs(raw, offsets)
             digits.append((runs.anchor << np.uint64(32)) | (runs.content >> np.uint64(32)))
+            sides.append(runs.sides)
             places.append(runs.ranges(ranges))
             texts.append(runs.text + first)
-        digit, place, text = map(np.concatenate, (digits, places, texts))
+        digit, side, place, text = map(np.concatenate, (digits, sides, places, texts))
         order = np.argsort(place, kind="stable")
-        digit, place, text = digit[order], place[order], text[order]
+        digit, side, place, text = digit[order], side[order], place[order], text[order]
         doc_id, copy = batch.column("doc_id").to_numpy(), batch.column("copy").to_numpy()
         rows = []
         for part in np.split(np.arange(len(place)), np.flatnonzero(place[1:] != place[:-1]) + 1) if len(place) else []:
             heads = np.flatnonzero(np.diff(text[part], prepend=-1))
             held = text[part][heads]
             sizes = np.diff(np.append(heads, len(part))).astype(np.int32)
-            rows.append((place[part[0]], doc_id[held].tobytes(), copy[held].tobytes(), sizes.tobytes(), digit[part].tobytes()))
-        columns = list(zip(*rows)) or [[]] * 5
+            rows.append((place[part[0]], doc_id[held].tobytes(), copy[held].tobytes(), sizes.tobytes(),
+                         digit[part].tobytes(), side[part].tobytes()))
+        columns = list(zip(*rows)) or [[]] * 6
         yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), *[pa.array(c, pa.binary()) for c in columns[1:]]],
-                                         names=["range", "doc_ids", "copies", "sizes", "digits"])
+                                         names=["range", "doc_ids", "copies", "sizes", "digits", "sides"])
+
+
+def _side_sharers(anchors: np.ndarray, holders: np.ndarray, sides: np.ndarray) -> np.ndarray:
+    """Which of the distinct runs agree on their anchor and one side with another document's run."""
+    sharing = np.zeros(len(anchors), dtype=bool)
+    for side in (sides >> np.uint32(16), sides & np.uint32(0xFFFF)):
+        there = np.flatnonzero(side)
+        keys = (anchors[there] << np.uint64(16)) | side[there].astype(np.uint64)
+        order = np.argsort(keys, kind="stable")
+        keys, holder = keys[order], holders[there][order]
+        heads = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
+        if len(heads):
+            several = np.minimum.reduceat(holder, heads) != np.maximum.reduceat(holder, heads)
+            sharing[there[order]] |= np.repeat(several, np.diff(np.append(heads, len(keys))))
+    return sharing
 
 
 def _first_holders(table: pa.Table) -> pa.Table:
     """Tell each document which of its runs in one range are repeated, and which need their windows compared."""
-    joined = {c: b"".join(table.column(c).to_pylist()) for c in ("doc_ids", "copies", "sizes", "digits")}
+    joined = {c: b"".join(table.column(c).to_pylist()) for c in ("doc_ids", "copies", "sizes", "digits", "sides")}
     doc_ids, copies = np.frombuffer(joined["doc_ids"], np.int64), np.frombuffer(joined["copies"], np.int32)
     sizes, digits = np.frombuffer(joined["sizes"], np.int32), np.frombuffer(joined["digits"], np.uint64)
     owners = np.repeat(doc_ids, sizes)
     order = np.lexsort((owners, digits))
     digit, owner = digits[order], owners[order]
     new_run = np.append(True, digit[1:] != digit[:-1])
-    new_anchor = np.append(True, digit[1:] >> np.uint64(32) != digit[:-1] >> np.uint64(32))
-    run, anchor = np.cumsum(new_run) - 1, np.cumsum(new_anchor) - 1
-    holder = owner[new_run][run]
-    kinds = np.bincount(anchor, new_run)[anchor]
-    heads = np.flatnonzero(new_anchor)
-    many = (np.minimum.reduceat(owner, heads) != np.maximum.reduceat(owner, heads))[anchor]
+    run, heads = np.cumsum(new_run) - 1, np.flatnonzero(new_run)
+    unsure = _side_sharers(digit[heads] >> np.uint64(32), owner[heads], np.frombuffer(joined["sides"], np.uint32)[order[heads]])
     codes = np.zeros(len(digits), dtype=np.uint8)
-    codes[order] = np.where(owner > holder, REPEATED, np.where((kinds > 1) & many, UNSURE, 0))
+    codes[order] = np.where(owner > owner[heads][run], REPEATED, np.where(unsure[run], UNSURE, 0))
     ends = np.cumsum(sizes)
     told = np.flatnonzero(np.add.reduceat(codes, ends - sizes, dtype=np.int64))
     return pa.table({"doc_id": doc_ids[told], "copy": copies[told], "range": pa.array(
@@ -217,7 +240,7 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     docs = _with_copies(documents)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges = max(1, -(-size // RANGE_BYTES))
-    answers = docs.mapInArrow(lambda b: _digit_batches(b, ranges), "range int, doc_ids binary, copies binary, sizes binary, digits binary") \
+    answers = docs.mapInArrow(lambda b: _digit_batches(b, ranges), "range int, doc_ids binary, copies binary, sizes binary, digits binary, sides binary") \
         .groupBy("range").applyInArrow(_first_holders, "doc_id long, copy int, range int, codes binary")
     answers = stored(answers, "run-answers").groupBy("doc_id", "copy").agg(
         F.collect_list(F.struct("range", "codes")).alias("answers"))
