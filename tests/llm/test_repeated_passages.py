@@ -32,7 +32,7 @@ def digests(rows):
     return sorted((str(r.doc_id), r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in rows)
 
 
-@pytest.mark.parametrize("sf,range_bytes", [("sf0.01", 48 << 20), ("odd", 200_000)])
+@pytest.mark.parametrize("sf,range_bytes", [("sf0.01", 12 << 20), ("odd", 200_000)])
 def test_whole_table(spark, data_root, sf, range_bytes, monkeypatch):
     monkeypatch.setattr(repeated_passages, "RANGE_BYTES", range_bytes)
     rows = repeated_passages.passage_deduplicated_digests(spark, os.path.join(data_root, sf)).collect()

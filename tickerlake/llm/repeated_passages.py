@@ -15,9 +15,9 @@ significant digit first:
   they do, as at the ends of copied passages, the first holders' single windows
   are sorted by all 50 bytes.
 
-The first passes ship twelve bytes for each run, sorted by ranges of the
-anchors' hashes.  Answers come back in the runs' order, so that a document can
-match them with the runs it finds again in its text.  Digits are compared by
+Each pass ships only digits, twelve bytes for a run or eight for a window, and
+sorts them by ranges of their hashes.  Answers come back in the order of the
+text, so that a document can match them with what it finds again in itself.  Digits are compared by
 hashes of 64 bits and more.
 
 Nulls and odd rows: a null text is empty.  Rows that share a ``doc_id`` are parts
@@ -40,7 +40,7 @@ from tickerlake.llm.words import mix64, powers, text_slices
 WINDOW = 50
 ANCHOR = 24
 SIDE = (WINDOW - ANCHOR) // 2
-RANGE_BYTES = 48 << 20
+RANGE_BYTES = 12 << 20
 REPEATED, UNSURE = 1, 2
 
 _VALUES = np.random.default_rng(50).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -93,35 +93,40 @@ class Runs:
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix64((self.sums[ends] - self.sums[starts]) * self.inverse[starts])
 
-    def ranges(self, count: int) -> np.ndarray:
-        return ((self.anchor >> np.uint64(32)) % np.uint64(count)).astype(np.int64)
 
+def _packed(batch: pa.RecordBatch, place: np.ndarray, text: np.ndarray, digit: np.ndarray, side: np.ndarray) -> pa.RecordBatch:
+    """One row for each range, with its digits in the order of documents and places."""
+    order = np.argsort(place, kind="stable")
+    place, text, digit, side = place[order], text[order], digit[order], side[order]
+    doc_id, copy = batch.column("doc_id").to_numpy(), batch.column("copy").to_numpy()
+    rows = []
+    for part in np.split(np.arange(len(place)), np.flatnonzero(place[1:] != place[:-1]) + 1) if len(place) else []:
+        heads = np.flatnonzero(np.diff(text[part], prepend=-1))
+        held = text[part][heads]
+        sizes = np.diff(np.append(heads, len(part))).astype(np.int32)
+        rows.append((place[part[0]], doc_id[held].tobytes(), copy[held].tobytes(), sizes.tobytes(),
+                     digit[part].tobytes(), side[part].tobytes()))
+    columns = list(zip(*rows)) or [[]] * 6
+    return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), *[pa.array(c, pa.binary()) for c in columns[1:]]],
+                                      names=["range", "doc_ids", "copies", "sizes", "digits", "sides"])
 
-def _digit_batches(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.RecordBatch]:
-    """For each batch and range, the runs' digits in the order of documents and places."""
+
+_PACKED_SCHEMA = "range int, doc_ids binary, copies binary, sizes binary, digits binary, sides binary"
+_ANSWER_SCHEMA = "doc_id long, copy int, range int, codes binary"
+
+
+def _run_batches(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        digits, sides = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint32)]
-        places, texts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint32))]
         for first, raw, offsets in text_slices(batch.column("text")):
             runs = Runs(raw, offsets)
-            digits.append((runs.anchor << np.uint64(32)) | (runs.content >> np.uint64(32)))
-            sides.append(runs.sides)
-            places.append(runs.ranges(ranges))
-            texts.append(runs.text + first)
-        digit, side, place, text = map(np.concatenate, (digits, sides, places, texts))
-        order = np.argsort(place, kind="stable")
-        digit, side, place, text = digit[order], side[order], place[order], text[order]
-        doc_id, copy = batch.column("doc_id").to_numpy(), batch.column("copy").to_numpy()
-        rows = []
-        for part in np.split(np.arange(len(place)), np.flatnonzero(place[1:] != place[:-1]) + 1) if len(place) else []:
-            heads = np.flatnonzero(np.diff(text[part], prepend=-1))
-            held = text[part][heads]
-            sizes = np.diff(np.append(heads, len(part))).astype(np.int32)
-            rows.append((place[part[0]], doc_id[held].tobytes(), copy[held].tobytes(), sizes.tobytes(),
-                         digit[part].tobytes(), side[part].tobytes()))
-        columns = list(zip(*rows)) or [[]] * 6
-        yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), *[pa.array(c, pa.binary()) for c in columns[1:]]],
-                                         names=["range", "doc_ids", "copies", "sizes", "digits", "sides"])
+            digits = (runs.anchor << np.uint64(32)) | (runs.content >> np.uint64(32))
+            found.append((_range_of(runs.anchor, ranges), runs.text + first, digits, runs.sides))
+        yield _packed(batch, *map(np.concatenate, zip(*found)))
+
+
+def _range_of(hashes: np.ndarray, ranges: int) -> np.ndarray:
+    return ((hashes >> np.uint64(32)) % np.uint64(ranges)).astype(np.int64)
 
 
 def _side_sharers(anchors: np.ndarray, holders: np.ndarray, sides: np.ndarray) -> np.ndarray:
@@ -140,18 +145,19 @@ def _side_sharers(anchors: np.ndarray, holders: np.ndarray, sides: np.ndarray) -
 
 
 def _first_holders(table: pa.Table) -> pa.Table:
-    """Tell each document which of its runs in one range are repeated, and which need their windows compared."""
+    """Tell each document which of its digits in one range an earlier document has, and which runs are still unsure."""
     joined = {c: b"".join(table.column(c).to_pylist()) for c in ("doc_ids", "copies", "sizes", "digits", "sides")}
     doc_ids, copies = np.frombuffer(joined["doc_ids"], np.int64), np.frombuffer(joined["copies"], np.int32)
     sizes, digits = np.frombuffer(joined["sizes"], np.int32), np.frombuffer(joined["digits"], np.uint64)
     owners = np.repeat(doc_ids, sizes)
     order = np.lexsort((owners, digits))
     digit, owner = digits[order], owners[order]
-    new_run = np.append(True, digit[1:] != digit[:-1])
-    run, heads = np.cumsum(new_run) - 1, np.flatnonzero(new_run)
-    unsure = _side_sharers(digit[heads] >> np.uint64(32), owner[heads], np.frombuffer(joined["sides"], np.uint32)[order[heads]])
+    new = np.append(True, digit[1:] != digit[:-1])
+    group, heads = np.cumsum(new) - 1, np.flatnonzero(new)
+    sides = np.frombuffer(joined["sides"], np.uint32)[order[heads]]
+    unsure = _side_sharers(digit[heads] >> np.uint64(32), owner[heads], sides)
     codes = np.zeros(len(digits), dtype=np.uint8)
-    codes[order] = np.where(owner > owner[heads][run], REPEATED, np.where(unsure[run], UNSURE, 0))
+    codes[order] = np.where(owner > owner[heads][group], REPEATED, np.where(unsure[group], UNSURE, 0))
     ends = np.cumsum(sizes)
     told = np.flatnonzero(np.add.reduceat(codes, ends - sizes, dtype=np.int64))
     return pa.table({"doc_id": doc_ids[told], "copy": copies[told], "range": pa.array(
@@ -159,25 +165,32 @@ def _first_holders(table: pa.Table) -> pa.Table:
         "codes": pa.array([codes[ends[i] - sizes[i]:ends[i]].tobytes() for i in told.tolist()], pa.binary())})
 
 
-def _coded_slices(batch: pa.RecordBatch, ranges: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, Runs, np.ndarray]]:
-    """A batch's slices with their runs and the runs' codes."""
-    answers = batch.column("answers")
+def _codes(answers: pa.Array, first: int, texts: int, text: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """The answers for a slice's runs or windows, in their order."""
+    codes = np.zeros(len(text), dtype=np.uint8)
+    heads = np.searchsorted(text, np.arange(texts + 1))
+    for i in range(texts):
+        told = answers[first + i].as_py()
+        if told:
+            own = slice(heads[i], heads[i + 1])
+            order = np.argsort(place[own], kind="stable")
+            sorted_place, mine = place[own][order], np.zeros(heads[i + 1] - heads[i], np.uint8)
+            for answer in told:
+                a, b = np.searchsorted(sorted_place, [answer["range"], answer["range"] + 1])
+                mine[order[a:b]] = np.frombuffer(answer["codes"], np.uint8)
+            codes[own] = mine
+    return codes
+
+
+def _coded_slices(batch: pa.RecordBatch, ranges: int):
+    """A batch's slices, the codes of their runs, and the unsure runs' windows: places, texts and hashes."""
     for first, raw, offsets in text_slices(batch.column("text")):
         runs = Runs(raw, offsets)
-        codes = np.zeros(len(runs.first), dtype=np.uint8)
-        place = runs.ranges(ranges)
-        heads = np.searchsorted(runs.text, np.arange(len(offsets)))
-        for i in range(len(offsets) - 1):
-            told = answers[first + i].as_py()
-            if told:
-                own = slice(heads[i], heads[i + 1])
-                order = np.argsort(place[own], kind="stable")
-                sorted_place, mine = place[own][order], np.zeros(heads[i + 1] - heads[i], np.uint8)
-                for answer in told:
-                    a, b = np.searchsorted(sorted_place, [answer["range"], answer["range"] + 1])
-                    mine[order[a:b]] = np.frombuffer(answer["codes"], np.uint8)
-                codes[own] = mine
-        yield first, raw, offsets, runs, codes
+        codes = _codes(batch.column("answers"), first, len(offsets) - 1, runs.text, _range_of(runs.anchor, ranges))
+        unsure = codes == UNSURE
+        at = _ranges_of(runs.first[unsure], runs.last[unsure])
+        text = np.repeat(runs.text[unsure], (runs.last - runs.first + 1)[unsure])
+        yield first, raw, offsets, runs, codes, at, text, runs.hashes(at, at + WINDOW)
 
 
 def _ranges_of(first: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -188,31 +201,21 @@ def _ranges_of(first: np.ndarray, last: np.ndarray) -> np.ndarray:
 
 def _window_batches(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        doc_id, copy = batch.column("doc_id").to_numpy(), batch.column("copy").to_numpy()
-        for first, _, offsets, runs, codes in _coded_slices(batch, ranges):
-            unsure = codes == UNSURE
-            at = _ranges_of(runs.first[unsure], runs.last[unsure])
-            text = np.repeat(runs.text[unsure], (runs.last - runs.first + 1)[unsure])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(doc_id[first + text]), pa.array(copy[first + text]), pa.array((at - offsets[text]).astype(np.int32)),
-                 pa.array(runs.hashes(at, at + WINDOW).view(np.int64))], names=["doc_id", "copy", "start", "window"])
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+        for first, _, _, _, _, _, text, windows in _coded_slices(batch, ranges):
+            found.append((_range_of(windows, ranges), text + first, windows))
+        place, text, windows = map(np.concatenate, zip(*found))
+        yield _packed(batch, place, text, windows, np.zeros(len(windows), np.uint32))
 
 
 def _span_batches(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         spans, kept = [], []
-        windows = batch.column("windows")
-        for first, raw, offsets, runs, codes in _coded_slices(batch, ranges):
-            depth = np.zeros(len(raw) + 1, dtype=np.int64)
-            repeated = codes == REPEATED
-            np.add.at(depth, runs.first[repeated], 1)
-            np.add.at(depth, runs.last[repeated] + WINDOW, -1)
-            for i in range(len(offsets) - 1):
-                more = windows[first + i].values
-                if more is not None and len(more):
-                    at = more.to_numpy() + offsets[i]
-                    np.add.at(depth, at, 1)
-                    np.add.at(depth, at + WINDOW, -1)
+        for first, raw, offsets, runs, codes, at, text, windows in _coded_slices(batch, ranges):
+            known = _codes(batch.column("windows"), first, len(offsets) - 1, text, _range_of(windows, ranges))
+            repeated, alone = codes == REPEATED, at[known == REPEATED]
+            depth = np.bincount(np.append(runs.first[repeated], alone), minlength=len(raw) + 1)
+            depth -= np.bincount(np.append(runs.last[repeated], alone) + WINDOW, minlength=len(raw) + 1)
             covered = np.cumsum(depth)[:-1] > 0
             for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
                 edges = np.flatnonzero(np.diff(covered[a:b].astype(np.int8), prepend=0, append=0))
@@ -240,16 +243,15 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     docs = _with_copies(documents)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges = max(1, -(-size // RANGE_BYTES))
-    answers = docs.mapInArrow(lambda b: _digit_batches(b, ranges), "range int, doc_ids binary, copies binary, sizes binary, digits binary, sides binary") \
-        .groupBy("range").applyInArrow(_first_holders, "doc_id long, copy int, range int, codes binary")
-    answers = stored(answers, "run-answers").groupBy("doc_id", "copy").agg(
-        F.collect_list(F.struct("range", "codes")).alias("answers"))
-    coded = docs.join(answers, ["doc_id", "copy"], "left")
-    single = stored(coded.where("answers is not null").mapInArrow(
-        lambda b: _window_batches(b, ranges), "doc_id long, copy int, start int, window long"), "windows")
-    holders = single.groupBy("window").agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("latest")).where("holder != latest")
-    windows = single.join(holders.select("window", "holder"), "window").where("doc_id > holder") \
-        .groupBy("doc_id", "copy").agg(F.collect_list("start").alias("windows"))
+
+    def answered(packed: DataFrame, name: str) -> DataFrame:
+        told = stored(packed.groupBy("range").applyInArrow(_first_holders, _ANSWER_SCHEMA), f"{name}-codes")
+        return told.groupBy("doc_id", "copy").agg(F.collect_list(F.struct("range", "codes")).alias(name))
+
+    runs = answered(docs.mapInArrow(lambda b: _run_batches(b, ranges), _PACKED_SCHEMA), "answers")
+    coded = docs.join(runs, ["doc_id", "copy"], "left")
+    windows = answered(coded.where("answers is not null").mapInArrow(
+        lambda b: _window_batches(b, ranges), _PACKED_SCHEMA), "windows")
     found = coded.join(windows, ["doc_id", "copy"], "left").select("doc_id", "text", "answers", "windows").mapInArrow(
         lambda b: _span_batches(b, ranges), "doc_id long, spans array<struct<start: long, end: long>>, kept binary")
     unknown = documents.where("doc_id is null").select(
