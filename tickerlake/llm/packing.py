@@ -65,7 +65,7 @@ class WordTokenizer:
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
         words = text.replace("\n", " ").split(" ")
-        new = set(words) - self.ids.keys()
+        new = set(words).difference(self.ids)
         if new:
             if len(self.ids) > CACHED_WORDS:
                 self.ids = {"": b""}
