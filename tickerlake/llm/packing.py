@@ -18,6 +18,7 @@ Repeated rows are packed as often as they occur; a null ``doc_id`` is allowed.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -31,11 +32,22 @@ from tickerlake.llm.frames import if_small, numbered, read_table, stored
 
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 0
-CACHED_WORDS = 300_000
+CACHED_WORDS = 500_000
 VOCABULARY = "word_bpe_49k.json"
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
+#: Words whose letters normalising leaves alone, with one point or comma at most behind them.
+PLAIN_WORD = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([.,]?)")
+
+
+def _byte_letters() -> dict[int, str]:
+    """Byte-level vocabularies write a byte as its Latin-1 character, or from U+0100 on if that isn't printable."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in shown]
+    return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+
+
 class WordTokenizer:
     """Token ids of whole texts for a vocabulary whose tokens never span a space.
 
@@ -48,15 +60,19 @@ class WordTokenizer:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(vocabulary_json)
+        self.letters = _byte_letters()
         self.ids: dict[str, bytes] = {"": b""}
 
+    def _of_letters(self, word: str) -> bytes:
+        written = word.lower() if word.isascii() else word.lower().encode().decode("latin-1").translate(self.letters)
+        return np.array([t.id for t in self.tokenizer.model.tokenize(written)], "<u4").tobytes()
+
     def _learn(self, words: list[str]) -> None:
-        model = self.tokenizer.model
         mixed = []
         for w in words:
-            # A word of ASCII letters only needs no normalising or splitting.
-            if w.isascii() and w.isalpha():
-                self.ids[w] = np.array([t.id for t in model.tokenize(w.lower())], "<u4").tobytes()
+            plain = PLAIN_WORD.fullmatch(w)
+            if plain:
+                self.ids[w] = self._of_letters(plain[1]) + (self._of_letters(plain[2]) if plain[2] else b"")
             else:
                 mixed.append(w)
         for w, e in zip(mixed, self.tokenizer.encode_batch_fast(mixed, add_special_tokens=False)):
