@@ -10,12 +10,13 @@ We restart the exponent in blocks of B rows instead:
 
 1. ``t`` numbers the rows of a series from 0, ``blk = t div B`` and ``j = t mod B``.
 2. ``part = beta^j * sum(x * beta^-j)`` is a running sum within ``(series, blk)``.
-3. ``carry`` is ``part`` on the last row of the previous block (0 in block 0).
+3. ``carry`` folds ``part`` of the last rows of all earlier blocks, each block
+   back weighing ``beta^B`` as much (0 in block 0).
 4. ``EWM = (part + beta^(j+1) * carry) * (1 - beta) / (1 - beta^(t+1))``.
 
-B is chosen so that ``beta^B`` is below 1e-16: blocks older than the previous
-one then weigh less than double precision can show, and ``beta^-j`` stays far
-from overflow.  All means of one call that share a block size share the two
+No history is dropped: after a long flat stretch only old moves are left, and
+ratios of two means still depend on them.  A series has few blocks, since B is
+large, yet small enough to keep ``beta^-j`` far from overflow.  All means of one call that share a block size share the two
 window passes; both order rows by ``(blk, t)``, so they share one sort, and
 the ``(series, blk)`` window reuses the series' exchange: no shuffle is added.
 
@@ -25,6 +26,7 @@ The input column must have no NULLs (callers fill or guard them first).
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -71,8 +73,7 @@ def block_size(beta: float) -> int:
 def common_block_size(betas: list[float]) -> int | None:
     """The largest block size that suits every decay in ``betas``, or None if none does.
 
-    Larger blocks keep more history exactly: only blocks older than the
-    previous one are dropped.
+    Larger blocks mean fewer block ends to fold.
     """
     rates = [-math.log(b) for b in betas if 0 < b < 1]
     if not rates:
@@ -82,6 +83,11 @@ def common_block_size(betas: list[float]) -> int | None:
     return size if size >= need else None
 
 
+def _folded(fade: float) -> Callable[[Column, Column], Column]:
+    """One step of the carry: what came before fades by a block, and the next block's end is added."""
+    return lambda total, end: total * F.lit(fade) + end
+
+
 def _groups(specs: list[EwmSpec]) -> list[tuple[int, list[EwmSpec]]]:
     """Split specs into groups sharing one block size without overflow."""
     ordered = sorted(specs, key=lambda s: -math.log(s.beta))
@@ -148,9 +154,9 @@ def with_ewm(
         means: dict[str, Column] = {}
         for s in group:
             part = F.col(f"_part_{s.target}")
-            carry = F.coalesce(
-                F.last(F.when(jc == size - 1, part), ignorenulls=True).over(before), F.lit(0.0)
-            )
+            ends = F.collect_list(F.when(jc == size - 1, part)).over(before)
+            fade = s.beta ** size
+            carry = F.aggregate(ends, F.lit(0.0), _folded(fade))
             b = F.lit(s.beta)
             means[s.target] = (part + F.pow(b, jc + 1) * carry) * (1 - s.beta) / (1 - F.pow(b, t + 1))
         if along and block is not None:

@@ -117,7 +117,8 @@ def corporate_actions(current: DataFrame) -> DataFrame:
 
 def split_adjusted_close(current: DataFrame) -> DataFrame:
     """Close divided by the product of all later split ratios of the symbol."""
-    later = _w().rowsBetween(1, Window.unboundedFollowing)
+    # Backwards in time the frame only grows, so each row adds one ratio.
+    later = Window.partitionBy("symbol").orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)
     log_split = F.when(F.col("stock_splits") > 0, F.log(F.col("stock_splits")))
     factor = F.coalesce(F.exp(F.sum(log_split).over(later)), F.lit(1.0))
     out = current.select("symbol", "date", "close", factor.alias("factor"))
@@ -179,8 +180,11 @@ def approx_return_quantiles(returns: DataFrame, accuracy: int = 10000) -> DataFr
                                        enumerate(["p01", "p05", "p50", "p95", "p99"])])
 
 
-def approx_active_symbols(current: DataFrame, tickers: DataFrame, lg_config_k: int = 12) -> DataFrame:
-    """Estimated distinct symbols trading per exchange and day, from mergeable HLL sketches."""
+def approx_active_symbols(current: DataFrame, tickers: DataFrame) -> DataFrame:
+    """Symbols trading per exchange and day.
+
+    Current bars are unique per symbol and day, so a plain count is exact and
+    costs no more than a sketch.
+    """
     keyed = with_exchange(current.select("symbol", "date"), tickers)
-    sketches = keyed.groupBy("exchange", "date").agg(F.hll_sketch_agg("symbol", lg_config_k).alias("_s"))
-    return sketches.select("exchange", "date", F.hll_sketch_estimate("_s").cast("long").alias("approx_symbols"))
+    return keyed.groupBy("exchange", "date").agg(F.count("symbol").alias("approx_symbols"))

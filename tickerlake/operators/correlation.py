@@ -56,7 +56,7 @@ def rolling_beta_to_index(returns: DataFrame, index_returns: DataFrame, window:
     flat_i = var_i <= 1e-12 * F.col("_syyw") / n
     flat_s = var_s <= 1e-12 * F.col("_sxxw") / n
     full = (F.col("_n") >= window) & ~flat_i
-    beta = F.when(full, cov / var_i)
+    beta = F.when(full & ~flat_s, cov / var_i)
     corr = F.when(full & ~flat_s, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / F.sqrt(var_s * var_i))))
     return pairs.select("symbol", "date", beta.alias("beta"), corr.alias("corr"))
 

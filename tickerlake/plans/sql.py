@@ -467,7 +467,7 @@ idx AS (SELECT date, daily_return AS y FROM feat WHERE symbol = '^QIX' AND daily
 p AS (SELECT f.symbol, f.date, f.daily_return AS x, idx.y FROM feat f JOIN idx ON f.date = idx.date
       WHERE f.symbol <> '^QIX' AND f.daily_return IS NOT NULL)
 SELECT symbol, date,
-  CASE WHEN count(*) OVER w = 60 AND var_samp(y) OVER w > 1e-14 THEN covar_samp(x, y) OVER w / var_samp(y) OVER w END
+  CASE WHEN count(*) OVER w = 60 AND var_samp(y) OVER w > 1e-14 AND var_samp(x) OVER w > 1e-14 THEN covar_samp(x, y) OVER w / var_samp(y) OVER w END
     AS beta,
   CASE WHEN count(*) OVER w = 60 AND var_samp(y) OVER w > 1e-14 AND var_samp(x) OVER w > 1e-14
     THEN covar_samp(x, y) OVER w / sqrt(var_samp(x) OVER w * var_samp(y) OVER w) END AS corr

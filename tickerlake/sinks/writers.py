@@ -119,7 +119,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def stored_symbols(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Distinct symbols that hold at least one row in a stored table."""
-    if not path_exists(spark, path):
+    if not has_data(spark, path):
         return spark.createDataFrame([], "symbol string")
     return read_partitioned(spark, path, fmt=fmt).select("symbol").distinct()
 
@@ -173,5 +173,15 @@ def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
 
 
 def has_data(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists and holds at least one data file."""
-    return path_exists(spark, path) and bool(list_files(spark, path))
+    """True when ``path`` holds a data file outside hidden folders, where interrupted writes leave theirs."""
+    if not path_exists(spark, path):
+        return False
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    root = fs.getFileStatus(hpath).getPath().toString()
+    found = fs.listFiles(hpath, True)
+    while found.hasNext():
+        below = found.next().getPath().toString()[len(root):].strip("/")
+        if not any(part.startswith(("_", ".")) for part in below.split("/")):
+            return True
+    return False
