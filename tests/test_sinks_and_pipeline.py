@@ -124,19 +124,50 @@ def test_current_table_merge_in_any_order(spark, small_tables, scratch_dir):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
-def test_published_files_respect_chunk_size(spark, small_tables, scratch_dir):
+def test_files_keep_to_their_symbols_chunk_size(spark, small_tables, scratch_dir):
     raw, runs = small_tables
     out = os.path.join(scratch_dir, "pub")
+    # One symbol's runs ask for 3 rows a file; all others for the default.
+    small = runs.where("symbol != '^QIX'").join(raw.select("run_id").distinct(), "run_id").agg(F.min("symbol")).first()[0]
+    runs = runs.withColumn("chunk_size", F.when(F.col("symbol") == small, F.lit(3)))
     pipeline.run_downloads_into(spark, raw, runs, out)
-    from tickerlake.operators.quality import run_status
-    from tickerlake.plans import runs as R
-
-    plan = R.publish_plan(run_status(runs, raw))
-    smallest = R.chunk_size_of(plan)
-    survivors = plan.where("survives").agg(F.max(F.coalesce("chunk_size", F.lit(5000)))).first()[0]
-    assert smallest <= survivors
-    for table in ("feature_data", "technical_indicators"):
-        per_file = writers.file_row_counts(spark, os.path.join(out, table))
-        assert per_file.agg(F.max("rows")).first()[0] <= smallest
-    snapshots = pipeline.read_snapshots(spark, os.path.join(out, "snapshots"))
-    assert snapshots.count() > 0 and snapshots.schema["symbol"].dataType.simpleString() == "string"
+    for table, options in (("feature_data", {}), ("technical_indicators", {}),
+                           ("snapshots", {"fmt": "csv", "schema": pipeline.SNAPSHOT_SCHEMA})):
+        largest = {r.symbol: r.rows for r in writers.file_row_counts(spark, os.path.join(out, table), **options)
+                   .groupBy("symbol").agg(F.max("rows").alias("rows")).collect()}
+        assert largest.pop(small, 0) <= 3
+        assert 100 < max(largest.values()) <= 5000
+    assert pipeline.read_snapshots(spark, os.path.join(out, "snapshots")).schema["symbol"].dataType.simpleString() == "string"
+
+
+def test_file_rows_never_exceed_the_chunk_size(spark):
+    from tickerlake.plans.runs import file_rows
+
+    got = spark.createDataFrame([(None,), (0,), (1,), (3,), (1024,), (4999,), (5000,), (20000,)], "n int").select(
+        file_rows(F.col("n"))).collect()
+    assert [r[0] for r in got] == [5000, 1, 1, 2, 1024, 4096, 5000, 5000]
+
+
+def test_merge_stopped_while_replacing_loses_nothing(spark, small_tables, scratch_dir, monkeypatch):
+    from tickerlake.operators.bars import current_bars
+    from tickerlake.plans.jobs import merge_into_current_table
+
+    raw, runs = small_tables
+    ids = sorted(r.run_id for r in runs.select("run_id").collect())
+    early, late = raw.where(F.col("run_id").isin(ids[::2])), raw.where(~F.col("run_id").isin(ids[::2]))
+    path = os.path.join(scratch_dir, "cur")
+    merge_into_current_table(spark, early, runs, path)
+
+    def stopped(df, target, **_):
+        # The index's old rows are gone and the new ones not yet there.
+        df.limit(0).drop("symbol").write.mode("overwrite").parquet(writers.partition_path(spark, target, "symbol", "^QIX"))
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(writers, "write_truncate", stopped)
+        with pytest.raises(KeyboardInterrupt):
+            merge_into_current_table(spark, late, runs, path)
+    merge_into_current_table(spark, late, runs, path)
+    cols = ["symbol", "date", "run_id", "close", "volume"]
+    got = writers.read_partitioned(spark, path).select(*cols)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, current_bars(raw, runs).select(*cols).collect()))

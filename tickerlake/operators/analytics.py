@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions.columns import safe_ratio
+from tickerlake.operators.positions import exact_median, same_keys
 
 def _w() -> Window:
     """A symbol's bars in date order."""
@@ -162,13 +163,17 @@ def with_exchange(df: DataFrame, tickers: DataFrame) -> DataFrame:
 def exchange_daily_summary(returns: DataFrame, tickers: DataFrame) -> DataFrame:
     """Per exchange and day: symbols trading, volume, and the spread of daily returns."""
     r = F.col("daily_return")
-    return with_exchange(returns, tickers).groupBy("exchange", "date").agg(
+    key = ["exchange", "date"]
+    listed = with_exchange(returns, tickers)
+    summary = listed.groupBy(*key).agg(
         F.count(F.lit(1)).alias("n_symbols"),
         F.sum("volume").cast("long").alias("total_volume"),
         F.avg(r).alias("mean_return"),
         F.stddev_samp(r).alias("stddev_return"),
-        F.median(r).alias("median_return"),
     )
+    medians = exact_median(listed, key, "daily_return").select(
+        *[F.col(k).alias(f"_{k}") for k in key], F.col("median").alias("median_return"))
+    return summary.join(medians, same_keys(summary, medians, key), "left").select(*summary.columns, "median_return")
 
 
 def approx_return_quantiles(returns: DataFrame, accuracy: int = 10000) -> DataFrame:

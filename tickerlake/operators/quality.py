@@ -124,13 +124,14 @@ def bar_quality_report(bars_raw: DataFrame) -> DataFrame:
 def day_states(bars_raw: DataFrame) -> DataFrame:
     """Per (run_id, date): whether the kept copy of the day misses its close.
 
-    Copies of a day count once, keeping the copy with the larger volume; rows
-    without a valid day share the key ``(run_id, NULL)``.
+    Copies of a day count once, keeping the copy with the larger volume and,
+    among equal volumes, one with a close, as the run's bars do; rows without a
+    valid day share the key ``(run_id, NULL)``.
     """
     day = local_trading_day("bar_date")
     per_day = bars_raw.withColumn("date", day).groupBy("run_id", "date").agg(
-        F.max(F.struct(F.col("volume"), is_missing("close").alias("miss"))).alias("_w"))
-    return per_day.select("run_id", "date", F.col("_w.miss").alias("miss"))
+        F.max(F.struct(F.col("volume"), (~is_missing("close")).alias("closed"))).alias("_w"))
+    return per_day.select("run_id", "date", (~F.col("_w.closed")).alias("miss"))
 
 
 def stats_from_days(days: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions.columns import safe_ratio
+from tickerlake.operators.positions import value_positions
 
 def _w() -> Window:
     """A symbol's bars in date order."""
@@ -111,13 +112,15 @@ def running_product(factor: Column) -> Column:
 
 
 def cross_section_return_rank(ind: DataFrame) -> DataFrame:
-    """Rank every symbol's daily return against all symbols trading that day."""
+    """Rank every symbol's daily return against all symbols trading that day.
+
+    Ranks come from counts of equal returns, so no task sorts a day's whole market.
+    """
     r = ind.where(F.col("daily_return").isNotNull()).select("date", "symbol", "daily_return")
-    day = Window.partitionBy("date")
-    r = r.withColumns({
-        "rank": F.rank().over(day.orderBy(F.col("daily_return").desc())).cast("long"),
-        "n_symbols": F.count(F.lit(1)).over(day),
-    })
+    places = value_positions(r, ["date"], "daily_return").select(
+        "date", "daily_return", (F.col("total") - F.col("below") - F.col("n") + 1).cast("long").alias("rank"),
+        F.col("total").alias("n_symbols"))
+    r = r.join(places, ["date", "daily_return"]).select("date", "symbol", "daily_return", "rank", "n_symbols")
     n = F.col("n_symbols")
     return r.withColumn("pct", F.when(n == 1, F.lit(0.0)).otherwise((F.col("rank") - 1) / (n - 1)))
 

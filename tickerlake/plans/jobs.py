@@ -24,8 +24,9 @@ from tickerlake.operators import signals as S
 from tickerlake.operators.features import FEATURE_COLUMNS, add_features, gate_missing_close
 from tickerlake.operators.indicators import add_indicators
 from tickerlake.plans import runs as R
-from tickerlake.session import new_work_path
-from tickerlake.sinks.writers import has_data, read_partitioned, write_truncate
+from tickerlake.session import new_work_path, shared_dir
+from tickerlake.sinks.writers import (finish_replacement, has_data, read_partitioned, replace_by_copy, write_sized,
+                                      write_truncate)
 from tickerlake.sources import tables
 
 log = logging.getLogger(__name__)
@@ -59,10 +60,15 @@ def current_indicator_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- bars
 
+RUN_GROUPS = 64
+
+
 def ingest_into(spark: SparkSession, bars_raw: DataFrame, out_dir: str) -> DataFrame:
     """Write clean run bars (by symbol) and quarantined rows under ``out_dir``; return the counts."""
     clean, bad = B.ingest(bars_raw)
-    write_truncate(clean, os.path.join(out_dir, "bars"))
+    # By symbol and a bounded number of run groups: few files, yet a symbol with very many runs has many writers.
+    gathered = clean.repartition("symbol", F.pmod(F.xxhash64("run_id"), F.lit(RUN_GROUPS)))
+    write_truncate(gathered, os.path.join(out_dir, "bars"))
     bad.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
     counts = B.ingest_counts(bars_raw).checkpoint(eager=True)
     total = counts.agg(*[F.sum(c).alias(c) for c in ["n_read", "n_kept", "n_quarantined", "n_collapsed"]]).first()
@@ -102,33 +108,30 @@ def merge_into_current_table(spark: SparkSession, bars_raw: DataFrame, fetch_run
                              table_path: str) -> None:
     """Upsert a batch of raw bars into the stored current-bar table at ``table_path``.
 
-    Only the symbols the batch touches are read and rewritten (dynamic
-    partition overwrite); the merge keeps the later request per day, so
-    batches may arrive in any order and a rerun changes nothing.
+    Only the symbols the batch touches are read and rewritten; the merge keeps
+    the later request per day, so batches may arrive in any order and a rerun
+    changes nothing, also after a stop at any point.
     """
+    finish_replacement(spark, table_path)
     incoming = B.current_bars(bars_raw, fetch_runs, with_requested_at=True).select(*STORED_CURRENT_COLUMNS)
     if has_data(spark, table_path):
         touched = incoming.select("symbol").distinct()
         stored = read_partitioned(spark, table_path).join(touched, "symbol", "left_semi")
-        # Materialize the merge before it overwrites the partitions it reads.
-        merged = B.merge_current(stored.select(*STORED_CURRENT_COLUMNS), incoming).checkpoint(eager=True)
+        replace_by_copy(B.merge_current(stored.select(*STORED_CURRENT_COLUMNS), incoming), table_path)
     else:
-        merged = incoming
-    # A symbol's current bars are bounded by its trading days: one task per
-    # symbol writes one file instead of every task writing a sliver of each.
-    write_truncate(merged.repartition("symbol"), table_path)
+        # A symbol's current bars are bounded by its trading days: one task per
+        # symbol writes one file instead of every task writing a sliver of each.
+        write_truncate(incoming.repartition("symbol"), table_path)
 
 
 def upsert_current_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per (symbol, date) from the latest request that delivered it.
 
-    Every run is merged into a stored current-bar table, then merged again to
-    show that a rerun changes nothing; the table is returned as read back.
+    Every run is merged into a stored current-bar table, which is returned as read back.
     """
     path = os.path.join(new_work_path(spark, "upsert_current_bars"), "current_bars")
     bars_raw, fetch_runs = tables.bars_raw(spark, data_dir), tables.fetch_runs(spark, data_dir)
     merge_into_current_table(spark, bars_raw, fetch_runs, path)
-    merge_into_current_table(spark, bars_raw, fetch_runs, path)
     return read_partitioned(spark, path).select(
         "symbol", "date", "run_id", "open", "high", "low", "close", "volume", "dividends", "stock_splits")
 
@@ -340,33 +343,34 @@ def indicator_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.run_indicator_table(bars.drop("indicators"), runs)
 
 
-def _published(spark: SparkSession, data_dir: str, indicators: bool) -> tuple[DataFrame, int]:
+def _published(spark: SparkSession, data_dir: str, indicators: bool) -> tuple[DataFrame, DataFrame]:
     runs = tables.fetch_runs(spark, data_dir)
     status, bars = R.ok_run_bars(runs, tables.bars_raw(spark, data_dir))
-    plan = R.publish_plan(status)
-    chunk = R.chunk_size_of(plan)
+    shared_dir(spark)
+    plan = R.publish_plan(status).checkpoint(eager=True)
+    sizes = R.published_file_rows(plan)
     surviving = R.published_rows(bars.drop("indicators"), plan)
     if indicators:
-        return R.run_indicator_table(surviving, runs), chunk
-    return R.run_feature_table(surviving).drop("open", "high", "low"), chunk
+        return R.run_indicator_table(surviving, runs), sizes
+    return R.run_feature_table(surviving).drop("open", "high", "low"), sizes
 
 
-def _publish_and_read(spark: SparkSession, rows: DataFrame, chunk: int, name: str) -> DataFrame:
+def _publish_and_read(spark: SparkSession, rows: DataFrame, sizes: DataFrame, name: str) -> DataFrame:
     path = os.path.join(new_work_path(spark, name), name)
-    write_truncate(rows, path, max_records=chunk)
+    write_sized(rows, sizes, path)
     return read_back(spark, path, rows)
 
 
 def published_feature_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table left after every passing run's disposition, published per symbol and read back."""
-    rows, chunk = _published(spark, data_dir, indicators=False)
-    return _publish_and_read(spark, rows, chunk, "feature_data")
+    rows, sizes = _published(spark, data_dir, indicators=False)
+    return _publish_and_read(spark, rows, sizes, "feature_data")
 
 
 def published_technical_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicator table left after every passing run's disposition, published per symbol and read back."""
-    rows, chunk = _published(spark, data_dir, indicators=True)
-    return _publish_and_read(spark, rows, chunk, "technical_indicators")
+    rows, sizes = _published(spark, data_dir, indicators=True)
+    return _publish_and_read(spark, rows, sizes, "technical_indicators")
 
 
 # ---------------------------------------------------------------- analytics

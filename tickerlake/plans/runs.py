@@ -97,10 +97,19 @@ def publish_plan(status: DataFrame) -> DataFrame:
                        published.alias("published"), survives.alias("survives"))
 
 
-def chunk_size_of(plan: DataFrame) -> int:
-    """Most rows per file: the smallest chunk size among the runs whose rows are written."""
-    row = plan.where("survives").agg(F.min(F.coalesce("chunk_size", F.lit(DEFAULT_CHUNK_SIZE)))).first()
-    return int(row[0]) if row and row[0] else DEFAULT_CHUNK_SIZE
+def file_rows(chunk_size: Column) -> Column:
+    """Rows per file that keep to a chunk size: the default or, for a smaller one, the power of two below it.
+
+    So only a few sizes occur, whatever the runs ask for.
+    """
+    n = F.greatest(F.coalesce(chunk_size, F.lit(DEFAULT_CHUNK_SIZE)), F.lit(1))
+    return F.when(n >= DEFAULT_CHUNK_SIZE, F.lit(DEFAULT_CHUNK_SIZE)).otherwise(
+        F.pow(F.lit(2), F.length(F.bin(n)) - 1)).cast("int")
+
+
+def published_file_rows(plan: DataFrame) -> DataFrame:
+    """(symbol, file_rows): rows per file that keep to the chunk size of each run whose rows the symbol publishes."""
+    return plan.where("survives").groupBy("symbol").agg(F.min(file_rows(F.col("chunk_size"))).alias("file_rows"))
 
 
 def published_rows(table: DataFrame, plan: DataFrame) -> DataFrame:
@@ -120,11 +129,11 @@ def run_report(status: DataFrame, plan: DataFrame) -> DataFrame:
 def snapshot_runs(status: DataFrame) -> DataFrame:
     """Runs whose bars are snapshotted: they have bars and the required columns."""
     return status.where(F.col("status").isin("ok", "bad_date", "missing_close")).select(
-        "run_id", "symbol", "requested_at")
+        "run_id", "symbol", "requested_at", "chunk_size")
 
 
 def latest_snapshot_runs(status: DataFrame) -> DataFrame:
-    """Per symbol, the snapshotted run whose snapshot remains (the latest request)."""
+    """Per symbol, the snapshotted run whose snapshot remains (the latest request), and the rows per file it allows."""
     snaps = snapshot_runs(status)
-    latest = snaps.groupBy("symbol").agg(F.max(F.struct("requested_at", "run_id")).alias("_k"))
-    return latest.select("symbol", F.col("_k.run_id").alias("run_id"))
+    latest = snaps.groupBy("symbol").agg(F.max(F.struct("requested_at", "run_id", "chunk_size")).alias("_k"))
+    return latest.select("symbol", F.col("_k.run_id").alias("run_id"), file_rows(F.col("_k.chunk_size")).alias("file_rows"))

@@ -276,7 +276,7 @@ days AS (
   SELECT run_id, date, close FROM (
     SELECT run_id, date, CASE WHEN (NOT isfinite(close) AND NOT isinf(close)) THEN NULL ELSE close END AS close,
       row_number() OVER (PARTITION BY run_id, date ORDER BY volume DESC NULLS LAST,
-        (close IS NULL OR (NOT isfinite(close) AND NOT isinf(close))) DESC) AS rn
+        (close IS NULL OR (NOT isfinite(close) AND NOT isinf(close)))) AS rn
     FROM raw) WHERE rn = 1
 ),
 stats AS (

@@ -19,7 +19,9 @@ Symbols are always read back as strings (``0012345.HX`` keeps its zeros).
 from __future__ import annotations
 
 import logging
+import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -89,6 +91,64 @@ def write_append(df: DataFrame, path: str, fmt: str = "parquet", partition_by: l
     _writer(df, fmt, partition_by or ["symbol"], max_records, options).mode("append").save(path)
 
 
+def write_sized(df: DataFrame, sizes: DataFrame, path: str, fmt: str = "parquet", options: dict | None = None) -> None:
+    """Like :func:`write_truncate`, with at most ``file_rows`` rows in each of a symbol's files.
+
+    ``sizes`` holds one (symbol, file_rows) row per symbol and few different
+    sizes; the symbols of each size are written together.
+    """
+    sized = df.join(sizes, "symbol").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for row in sizes.select("file_rows").distinct().collect():
+            write_truncate(sized.where(F.col("file_rows") == row["file_rows"]).drop("file_rows"), path, fmt=fmt,
+                           max_records=row["file_rows"], options=options)
+    finally:
+        sized.unpersist()
+
+
+def replace_by_copy(df: DataFrame, path: str) -> None:
+    """Replace the written symbols' rows in a table that ``df`` itself may read, without a moment at which they can be lost.
+
+    Spark removes a symbol's old files before it puts the new ones in place.
+    The new rows are therefore first written whole beside the table, from
+    where :func:`finish_replacement` repeats a replacement that was stopped.
+    """
+    spark = df.sparkSession
+    copy = f"{_copies(path)}/{uuid.uuid4().hex}"
+    df.write.parquet(f"{copy}/rows")
+    _mark(spark, f"{copy}/complete")
+    # One task per symbol: each is rewritten as one file.
+    write_truncate(spark.read.schema(df.schema).parquet(f"{copy}/rows").repartition("symbol"), path)
+    fs, made = _file_system(spark, copy)
+    fs.delete(made, True)
+
+
+def finish_replacement(spark: SparkSession, path: str) -> None:
+    """Repeat what :func:`replace_by_copy` had copied but not put in place when it was stopped."""
+    if not path_exists(spark, _copies(path)):
+        return
+    fs, copies = _file_system(spark, _copies(path))
+    for status in fs.listStatus(copies):
+        copy = status.getPath().toString()
+        if path_exists(spark, f"{copy}/complete") and not path_exists(spark, f"{copy}/in-place"):
+            write_truncate(spark.read.parquet(f"{copy}/rows").repartition("symbol"), path)
+            _mark(spark, f"{copy}/in-place")
+
+
+def _copies(path: str) -> str:
+    return path.rstrip("/") + ".replacements"
+
+
+def _mark(spark: SparkSession, path: str) -> None:
+    fs, hpath = _file_system(spark, path)
+    fs.create(hpath).close()
+
+
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType | None = None,
                      fmt: str = "parquet", options: dict | None = None) -> DataFrame:
     """Read a symbol-partitioned table back with ``symbol`` as a string.
@@ -111,9 +171,7 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType | None
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     return fs.exists(hpath)
 
 
@@ -159,9 +217,7 @@ def partition_path(spark: SparkSession, table_path: str, column: str, value: str
 
 def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     """(path, length, modification time) of every data file under ``path``."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     out = []
     it = fs.listFiles(hpath, True)
     while it.hasNext():
@@ -176,8 +232,7 @@ def has_data(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a data file outside hidden folders, where interrupted writes leave theirs."""
     if not path_exists(spark, path):
         return False
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     root = fs.getFileStatus(hpath).getPath().toString()
     found = fs.listFiles(hpath, True)
     while found.hasNext():

@@ -30,7 +30,8 @@ from pyspark.sql import functions as F
 from tickerlake.functions.columns import is_missing, local_trading_day
 from tickerlake.operators.bars import nan_as_null, with_trading_day
 from tickerlake.operators.features import FEATURE_COLUMNS, add_features, gate_missing_close
-from tickerlake.sinks.writers import has_data, partition_path, path_exists, read_partitioned, write_truncate
+from tickerlake.sinks.writers import (finish_replacement, has_data, partition_path, path_exists, read_partitioned,
+                                      replace_by_copy, write_truncate)
 from tickerlake.sources.tables import BARS_RAW_SCHEMA
 
 log = logging.getLogger(__name__)
@@ -69,15 +70,14 @@ def upsert_current(batch: DataFrame, table_path: str) -> DataFrame:
     try:
         touched = updates.select("symbol").distinct().persist()
         touched.count()
+        finish_replacement(spark, table_path)
         if has_data(spark, table_path):
             stored = read_partitioned(spark, table_path).join(touched, "symbol", "left_semi")
             kept = stored.join(updates.select("symbol", "date"), ["symbol", "date"], "left_anti")
-            # Materialize before overwriting the partitions the merge has just read.
-            merged = kept.select(*CURRENT_COLUMNS).unionByName(updates).checkpoint(eager=True)
+            replace_by_copy(kept.select(*CURRENT_COLUMNS).unionByName(updates), table_path)
         else:
-            merged = updates
-        # One task per symbol: each touched symbol is rewritten as one file.
-        write_truncate(merged.repartition("symbol"), table_path)
+            # One task per symbol: each symbol is written as one file.
+            write_truncate(updates.repartition("symbol"), table_path)
     finally:
         updates.unpersist()
     return touched
@@ -103,12 +103,12 @@ def run_day_state(bar_stream: DataFrame) -> DataFrame:
     """Streaming aggregate per (run_id, date): whether the kept copy misses its close.
 
     Rows without a valid day share the key ``(run_id, NULL)``.  The kept copy
-    of a day is the one with the larger volume, as in batch validation.
+    of a day is chosen as in batch validation.
     """
     keyed = bar_stream.withColumn("date", local_trading_day("bar_date"))
     state = keyed.groupBy("run_id", "date").agg(
-        F.max(F.struct(F.col("volume"), is_missing("close").alias("miss"))).alias("_w"))
-    return state.select("run_id", "date", F.col("_w.miss").alias("miss"))
+        F.max(F.struct(F.col("volume"), (~is_missing("close")).alias("closed"))).alias("_w"))
+    return state.select("run_id", "date", (~F.col("_w.closed")).alias("miss"))
 
 
 def append_batch(batch: DataFrame, batch_id: int, path: str) -> None:
