@@ -16,9 +16,10 @@ significant digit first:
   are sorted by all 50 bytes.
 
 Each pass ships only digits, twelve bytes for a run or eight for a window, and
-sorts them by ranges of their hashes.  Answers come back in the order of the
-text, so that a document can match them with what it finds again in itself.  Digits are compared by
-hashes of 64 bits and more.
+sorts them by ranges of their hashes.  Documents are dealt into groups of a few
+megabytes, and a range sends each group one row of answers.  Answers keep the
+order of the text, so that a document can match them with what it finds again in
+itself.  Digits are compared by hashes of 64 bits and more.
 
 Nulls and odd rows: a null text is empty.  Rows that share a ``doc_id`` are parts
 of one document and repeat nothing of each other.  Rows with a null ``doc_id``
@@ -41,6 +42,7 @@ WINDOW = 50
 ANCHOR = 24
 SIDE = (WINDOW - ANCHOR) // 2
 RANGE_BYTES = 12 << 20
+GROUP_BYTES = 4 << 20
 REPEATED, UNSURE = 1, 2
 
 _VALUES = np.random.default_rng(50).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -94,25 +96,26 @@ class Runs:
         return mix64((self.sums[ends] - self.sums[starts]) * self.inverse[starts])
 
 
-def _packed(batch: pa.RecordBatch, place: np.ndarray, text: np.ndarray, digit: np.ndarray, side: np.ndarray) -> pa.RecordBatch:
+def _packed(docs: pa.RecordBatch | pa.Table, place: np.ndarray, text: np.ndarray, digit: np.ndarray, side: np.ndarray) -> pa.RecordBatch:
     """One row for each range, with its digits in the order of documents and places."""
     order = np.argsort(place, kind="stable")
     place, text, digit, side = place[order], text[order], digit[order], side[order]
-    doc_id, copy = batch.column("doc_id").to_numpy(), batch.column("copy").to_numpy()
+    doc_id, row_key = docs.column("doc_id").to_numpy(), docs.column("row_key").to_numpy()
     rows = []
     for part in np.split(np.arange(len(place)), np.flatnonzero(place[1:] != place[:-1]) + 1) if len(place) else []:
         heads = np.flatnonzero(np.diff(text[part], prepend=-1))
         held = text[part][heads]
         sizes = np.diff(np.append(heads, len(part))).astype(np.int32)
-        rows.append((place[part[0]], doc_id[held].tobytes(), copy[held].tobytes(), sizes.tobytes(),
+        rows.append((place[part[0]], doc_id[held].tobytes(), row_key[held].tobytes(), sizes.tobytes(),
                      digit[part].tobytes(), side[part].tobytes()))
     columns = list(zip(*rows)) or [[]] * 6
     return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), *[pa.array(c, pa.binary()) for c in columns[1:]]],
-                                      names=["range", "doc_ids", "copies", "sizes", "digits", "sides"])
+                                      names=["range", "doc_ids", "row_keys", "sizes", "digits", "sides"])
 
 
-_PACKED_SCHEMA = "range int, doc_ids binary, copies binary, sizes binary, digits binary, sides binary"
-_ANSWER_SCHEMA = "doc_id long, copy int, range int, codes binary"
+_PACKED_SCHEMA = "range int, doc_ids binary, row_keys binary, sizes binary, digits binary, sides binary"
+_ANSWER_SCHEMA = "group long, range int, row_keys binary, sizes binary, codes binary"
+_SPAN_SCHEMA = "doc_id long, spans array<struct<start: long, end: long>>, kept binary"
 
 
 def _run_batches(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.RecordBatch]:
@@ -144,49 +147,64 @@ def _side_sharers(anchors: np.ndarray, holders: np.ndarray, sides: np.ndarray) -
     return sharing
 
 
-def _first_holders(table: pa.Table) -> pa.Table:
-    """Tell each document which of its digits in one range an earlier document has, and which runs are still unsure."""
-    joined = {c: b"".join(table.column(c).to_pylist()) for c in ("doc_ids", "copies", "sizes", "digits", "sides")}
-    doc_ids, copies = np.frombuffer(joined["doc_ids"], np.int64), np.frombuffer(joined["copies"], np.int32)
-    sizes, digits = np.frombuffer(joined["sizes"], np.int32), np.frombuffer(joined["digits"], np.uint64)
+def _joined(table: pa.Table, column: str, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(table.column(column).to_pylist()), kind)
+
+
+def _first_holders(table: pa.Table, groups: int) -> pa.Table:
+    """Tell each group of documents which digits in one range an earlier document has, and which runs are still unsure."""
+    doc_ids, row_keys = _joined(table, "doc_ids", np.int64), _joined(table, "row_keys", np.int64)
+    sizes, digits = _joined(table, "sizes", np.int32), _joined(table, "digits", np.uint64)
     owners = np.repeat(doc_ids, sizes)
     order = np.lexsort((owners, digits))
     digit, owner = digits[order], owners[order]
     new = np.append(True, digit[1:] != digit[:-1])
     group, heads = np.cumsum(new) - 1, np.flatnonzero(new)
-    sides = np.frombuffer(joined["sides"], np.uint32)[order[heads]]
+    sides = _joined(table, "sides", np.uint32)[order[heads]]
     unsure = _side_sharers(digit[heads] >> np.uint64(32), owner[heads], sides)
     codes = np.zeros(len(digits), dtype=np.uint8)
     codes[order] = np.where(owner > owner[heads][group], REPEATED, np.where(unsure[group], UNSURE, 0))
-    ends = np.cumsum(sizes)
+    ends = np.cumsum(sizes, dtype=np.int64)
     told = np.flatnonzero(np.add.reduceat(codes, ends - sizes, dtype=np.int64))
-    return pa.table({"doc_id": doc_ids[told], "copy": copies[told], "range": pa.array(
-        np.full(len(told), table.column("range")[0].as_py()), pa.int32()),
-        "codes": pa.array([codes[ends[i] - sizes[i]:ends[i]].tobytes() for i in told.tolist()], pa.binary())})
-
-
-def _codes(answers: pa.Array, first: int, texts: int, text: np.ndarray, place: np.ndarray) -> np.ndarray:
-    """The answers for a slice's runs or windows, in their order."""
-    codes = np.zeros(len(text), dtype=np.uint8)
-    heads = np.searchsorted(text, np.arange(texts + 1))
-    for i in range(texts):
-        told = answers[first + i].as_py()
-        if told:
-            own = slice(heads[i], heads[i + 1])
-            order = np.argsort(place[own], kind="stable")
-            sorted_place, mine = place[own][order], np.zeros(heads[i + 1] - heads[i], np.uint8)
-            for answer in told:
-                a, b = np.searchsorted(sorted_place, [answer["range"], answer["range"] + 1])
-                mine[order[a:b]] = np.frombuffer(answer["codes"], np.uint8)
-            codes[own] = mine
-    return codes
-
-
-def _coded_slices(batch: pa.RecordBatch, ranges: int):
-    """A batch's slices, the codes of their runs, and the unsure runs' windows: places, texts and hashes."""
-    for first, raw, offsets in text_slices(batch.column("text")):
+    group = row_keys[told] % groups
+    order = np.argsort(group, kind="stable")
+    told, group = told[order], group[order]
+    parts = np.split(told, np.flatnonzero(group[1:] != group[:-1]) + 1) if len(told) else []
+    return pa.table({
+        "group": pa.array([row_keys[p[0]] % groups for p in parts], pa.int64()),
+        "range": pa.array([table.column("range")[0].as_py()] * len(parts), pa.int32()),
+        "row_keys": pa.array([row_keys[p].tobytes() for p in parts], pa.binary()),
+        "sizes": pa.array([sizes[p].tobytes() for p in parts], pa.binary()),
+        "codes": pa.array([codes[_ranges_of((ends - sizes)[p], ends[p] - 1)].tobytes() for p in parts], pa.binary())})
+
+
+class Answers:
+    """What the ranges told a group's documents about their runs or windows."""
+
+    def __init__(self, told: pa.Table, row_keys: np.ndarray, ranges: int):
+        self.ranges = ranges
+        self.sizes, self.codes = _joined(told, "sizes", np.int32), _joined(told, "codes", np.uint8)
+        order = np.argsort(row_keys)
+        self.text = order[np.searchsorted(row_keys[order], _joined(told, "row_keys", np.int64))]
+        self.range = np.repeat(told.column("range").to_numpy(), [len(k) // 8 for k in told.column("row_keys").to_pylist()])
+
+    def of(self, first: int, texts: int, text: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """The codes for the runs or windows of ``texts`` texts from number ``first`` on, in their order."""
+        places = text * self.ranges + _range_of(hashes, self.ranges)
+        order = np.argsort(places, kind="stable")
+        mine = (self.text >= first) & (self.text < first + texts)
+        starts = np.searchsorted(places[order], (self.text[mine] - first) * self.ranges + self.range[mine])
+        codes = np.zeros(len(text), dtype=np.uint8)
+        codes[order[_ranges_of(starts, starts + self.sizes[mine] - 1)]] = self.codes[np.repeat(mine, self.sizes)]
+        return codes
+
+
+def _coded_slices(docs: pa.Table, told: pa.Table, ranges: int):
+    """A group's slices, the codes of their runs, and the unsure runs' windows: places, texts and hashes."""
+    answers = Answers(told, docs.column("row_key").to_numpy(), ranges)
+    for first, raw, offsets in text_slices(docs.column("text")):
         runs = Runs(raw, offsets)
-        codes = _codes(batch.column("answers"), first, len(offsets) - 1, runs.text, _range_of(runs.anchor, ranges))
+        codes = answers.of(first, len(offsets) - 1, runs.text, runs.anchor)
         unsure = codes == UNSURE
         at = _ranges_of(runs.first[unsure], runs.last[unsure])
         text = np.repeat(runs.text[unsure], (runs.last - runs.first + 1)[unsure])
@@ -199,31 +217,32 @@ def _ranges_of(first: np.ndarray, last: np.ndarray) -> np.ndarray:
     return np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
-def _window_batches(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))]
-        for first, _, _, _, _, _, text, windows in _coded_slices(batch, ranges):
-            found.append((_range_of(windows, ranges), text + first, windows))
-        place, text, windows = map(np.concatenate, zip(*found))
-        yield _packed(batch, place, text, windows, np.zeros(len(windows), np.uint32))
-
-
-def _span_batches(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        spans, kept = [], []
-        for first, raw, offsets, runs, codes, at, text, windows in _coded_slices(batch, ranges):
-            known = _codes(batch.column("windows"), first, len(offsets) - 1, text, _range_of(windows, ranges))
-            repeated, alone = codes == REPEATED, at[known == REPEATED]
-            depth = np.bincount(np.append(runs.first[repeated], alone), minlength=len(raw) + 1)
-            depth -= np.bincount(np.append(runs.last[repeated], alone) + WINDOW, minlength=len(raw) + 1)
-            covered = np.cumsum(depth)[:-1] > 0
-            for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
-                edges = np.flatnonzero(np.diff(covered[a:b].astype(np.int8), prepend=0, append=0))
-                spans.append([{"start": s, "end": e} for s, e in edges.reshape(-1, 2).tolist()])
-                kept.append(raw[a:b][~covered[a:b]].tobytes())
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
-             pa.array(kept, pa.binary())], names=["doc_id", "spans", "kept"])
+def _windows(docs: pa.Table, told: pa.Table, ranges: int) -> pa.Table:
+    """The windows of a group's unsure runs, packed by range."""
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+    for first, _, _, _, _, _, text, windows in _coded_slices(docs, told, ranges):
+        found.append((_range_of(windows, ranges), text + first, windows))
+    place, text, windows = map(np.concatenate, zip(*found))
+    return pa.Table.from_batches([_packed(docs, place, text, windows, np.zeros(len(windows), np.uint32))])
+
+
+def _spans(docs: pa.Table, told: pa.Table, ranges: int) -> pa.Table:
+    """The repeated byte ranges of a group's documents, and the bytes that remain."""
+    single = told.column("single").to_numpy(zero_copy_only=False).astype(bool)
+    answers = Answers(told.filter(pa.array(single)), docs.column("row_key").to_numpy(), ranges)
+    spans, kept = [], []
+    for first, raw, offsets, runs, codes, at, text, windows in _coded_slices(docs, told.filter(pa.array(~single)), ranges):
+        known = answers.of(first, len(offsets) - 1, text, windows)
+        repeated, alone = codes == REPEATED, at[known == REPEATED]
+        depth = np.bincount(np.append(runs.first[repeated], alone), minlength=len(raw) + 1)
+        depth -= np.bincount(np.append(runs.last[repeated], alone) + WINDOW, minlength=len(raw) + 1)
+        covered = np.cumsum(depth)[:-1] > 0
+        for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
+            edges = np.flatnonzero(np.diff(covered[a:b].astype(np.int8), prepend=0, append=0))
+            spans.append([{"start": s, "end": e} for s, e in edges.reshape(-1, 2).tolist()])
+            kept.append(raw[a:b][~covered[a:b]].tobytes())
+    return pa.table({"doc_id": docs.column("doc_id"), "kept": pa.array(kept, pa.binary()), "spans": pa.array(
+        spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))}).select(["doc_id", "spans", "kept"])
 
 
 def _with_copies(documents: DataFrame) -> DataFrame:
@@ -242,18 +261,18 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     """(doc_id, spans, kept): the byte ranges that repeat earlier documents, and the remaining bytes."""
     docs = _with_copies(documents)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    ranges = max(1, -(-size // RANGE_BYTES))
+    ranges, groups = max(1, -(-size // RANGE_BYTES)), max(1, -(-size // GROUP_BYTES))
+    docs = docs.select("doc_id", F.xxhash64("doc_id", "copy").alias("row_key"), "text")
+    grouped = docs.withColumn("group", F.pmod("row_key", F.lit(groups)).cast("long")).groupBy("group")
 
     def answered(packed: DataFrame, name: str) -> DataFrame:
-        told = stored(packed.groupBy("range").applyInArrow(_first_holders, _ANSWER_SCHEMA), f"{name}-codes")
-        return told.groupBy("doc_id", "copy").agg(F.collect_list(F.struct("range", "codes")).alias(name))
-
-    runs = answered(docs.mapInArrow(lambda b: _run_batches(b, ranges), _PACKED_SCHEMA), "answers")
-    coded = docs.join(runs, ["doc_id", "copy"], "left")
-    windows = answered(coded.where("answers is not null").mapInArrow(
-        lambda b: _window_batches(b, ranges), _PACKED_SCHEMA), "windows")
-    found = coded.join(windows, ["doc_id", "copy"], "left").select("doc_id", "text", "answers", "windows").mapInArrow(
-        lambda b: _span_batches(b, ranges), "doc_id long, spans array<struct<start: long, end: long>>, kept binary")
+        return stored(packed.groupBy("range").applyInArrow(lambda t: _first_holders(t, groups), _ANSWER_SCHEMA), name)
+
+    runs = answered(docs.mapInArrow(lambda b: _run_batches(b, ranges), _PACKED_SCHEMA), "run-codes")
+    windows = answered(grouped.cogroup(runs.groupBy("group")).applyInArrow(
+        lambda d, told: _windows(d, told, ranges), _PACKED_SCHEMA), "window-codes")
+    told = runs.withColumn("single", F.lit(False)).unionByName(windows.withColumn("single", F.lit(True)))
+    found = grouped.cogroup(told.groupBy("group")).applyInArrow(lambda d, told: _spans(d, told, ranges), _SPAN_SCHEMA)
     unknown = documents.where("doc_id is null").select(
         F.lit(None).cast("long").alias("doc_id"), F.array().cast("array<struct<start: long, end: long>>").alias("spans"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("kept"))
