@@ -20,6 +20,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -51,8 +52,8 @@ def _byte_letters() -> dict[int, str]:
 class WordTokenizer:
     """Token ids of whole texts for a vocabulary whose tokens never span a space.
 
-    Words recur, so each distinct one is tokenized once and remembered; the
-    memory holds a bounded number of them.
+    Words recur, so each distinct one is tokenized once and remembered, as are its
+    letters without case and punctuation; the memory holds a bounded number of them.
     """
 
     def __init__(self, vocabulary_json: str):
@@ -61,18 +62,27 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(vocabulary_json)
         self.letters = _byte_letters()
+        self._forget()
+
+    def _forget(self) -> None:
         self.ids: dict[str, bytes] = {"": b""}
+        self.letter_ids: dict[str, bytes] = {"": b""}
 
     def _of_letters(self, word: str) -> bytes:
-        written = word.lower() if word.isascii() else word.lower().encode().decode("latin-1").translate(self.letters)
-        return np.array([t.id for t in self.tokenizer.model.tokenize(written)], "<u4").tobytes()
+        word = word.lower()
+        found = self.letter_ids.get(word)
+        if found is None:
+            written = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
+            tokens = self.tokenizer.model.tokenize(written)
+            found = self.letter_ids[word] = array("I", [t.id for t in tokens]).tobytes()
+        return found
 
     def _learn(self, words: list[str]) -> None:
         mixed = []
         for w in words:
             plain = PLAIN_WORD.fullmatch(w)
             if plain:
-                self.ids[w] = self._of_letters(plain[1]) + (self._of_letters(plain[2]) if plain[2] else b"")
+                self.ids[w] = self._of_letters(plain[1]) + self._of_letters(plain[2])
             else:
                 mixed.append(w)
         for w, e in zip(mixed, self.tokenizer.encode_batch_fast(mixed, add_special_tokens=False)):
@@ -84,7 +94,7 @@ class WordTokenizer:
         new = set(words).difference(self.ids)
         if new:
             if len(self.ids) > CACHED_WORDS:
-                self.ids = {"": b""}
+                self._forget()
                 new = set(words) - {""}
             self._learn(list(new))
         return b"".join(map(self.ids.__getitem__, words))
