@@ -2,6 +2,10 @@
 
     python -m tickerlake current_indicator_table /data/tables --out /data/out/indicators
     python -m tickerlake run_downloads /data/tables --show 20
+
+With --symbols, build and publish the tables of these symbols for a range of dates:
+
+    python -m tickerlake run_ticker_range /data/tables --symbols ABCD EFGH --start 2024-01-01 --end 2025-01-01 --out /data/out
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ import logging
 
 from tickerlake.plans import jobs, pipeline, sinks, streams
 from tickerlake.session import local_session
+from tickerlake.sources import tables
 
 MODULES = (jobs, pipeline, sinks, streams)
 
@@ -34,6 +39,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("data_dir", nargs="?", help="folder holding bars_raw.parquet, fetch_runs.parquet, tickers.parquet")
     parser.add_argument("--out", help="write the result as Parquet, partitioned by symbol when it has one")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
+    parser.add_argument("--symbols", nargs="+", help="run_ticker_range only: the symbols to publish under --out")
+    parser.add_argument("--start", default="0001-01-01", help="with --symbols: first day")
+    parser.add_argument("--end", default="9999-12-31", help="with --symbols: day after the last")
     args = parser.parse_args(argv)
     if args.job == "list":
         print("\n".join(job_names()))
@@ -42,7 +50,14 @@ def main(argv: list[str] | None = None) -> None:
     fn = next((getattr(m, args.job) for m in MODULES if hasattr(m, args.job)), None)
     if fn is None or not args.data_dir:
         parser.error("unknown job or missing data_dir (try: python -m tickerlake list)")
+    if args.symbols and (args.job != "run_ticker_range" or not args.out):
+        parser.error("--symbols goes with run_ticker_range and --out")
     spark = local_session()
+    if args.symbols:
+        chosen = spark.createDataFrame([(s,) for s in args.symbols], "symbol string")
+        pipeline.publish_range(spark, tables.bars_raw(spark, args.data_dir), tables.fetch_runs(spark, args.data_dir),
+                               chosen, args.start, args.end, args.out).show(len(args.symbols), truncate=False)
+        return
     df = fn(spark, args.data_dir)
     if args.out:
         writer = df.write.mode("overwrite")

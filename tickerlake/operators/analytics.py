@@ -116,16 +116,44 @@ def corporate_actions(current: DataFrame) -> DataFrame:
                        F.when(split != 0, split).alias("split_ratio"), "close")
 
 
-def split_adjusted_close(current: DataFrame) -> DataFrame:
-    """Close divided by the product of all later split ratios of the symbol."""
+def split_factor() -> Column:
+    """The product of all later split ratios of the symbol, 1 if there are none."""
     # Backwards in time the frame only grows, so each row adds one ratio.
     later = Window.partitionBy("symbol").orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)
-    log_split = F.when(F.col("stock_splits") > 0, F.log(F.col("stock_splits")))
-    factor = F.coalesce(F.exp(F.sum(log_split).over(later)), F.lit(1.0))
-    out = current.select("symbol", "date", "close", factor.alias("factor"))
+    return F.coalesce(F.product(F.when(F.col("stock_splits") > 0, F.col("stock_splits"))).over(later), F.lit(1.0))
+
+
+def split_adjusted_bars(current: DataFrame) -> DataFrame:
+    """Bars with prices divided, and volumes multiplied, by the ratios of all later splits."""
+    prices = {c: F.col(c) / F.col("factor") for c in ("open", "high", "low", "close")}
+    return current.withColumn("factor", split_factor()).withColumns(
+        prices | {"volume": F.col("volume").cast("double") * F.col("factor")})
+
+
+def split_adjusted_close(current: DataFrame) -> DataFrame:
+    """Close divided by the product of all later split ratios of the symbol."""
+    out = current.select("symbol", "date", "close", split_factor().alias("factor"))
     return out.withColumn("adj_close", F.col("close") / F.col("factor"))
 
 
+def download_plan(current: DataFrame, tickers: DataFrame) -> DataFrame:
+    """Per listed symbol, the runs of trading days without a close, as ranges to request.
+
+    An exchange trades on the days on which any of its symbols has a bar.
+    """
+    listed = tickers.select("symbol", "exchange", "first_trade", "delisted")
+    # At most one row for each exchange and calendar day, whatever the data hold.
+    days = current.join(listed, "symbol").select("exchange", "date").distinct()
+    due = listed.join(F.broadcast(days), "exchange").where(
+        (F.col("date") >= F.col("first_trade")) & (F.col("delisted").isNull() | (F.col("date") < F.col("delisted"))))
+    closes = current.where(F.col("close").isNotNull()).select("symbol", "date", F.lit(1).alias("has"))
+    days_so_far = Window.partitionBy("symbol").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    runs = due.join(closes, ["symbol", "date"], "left").withColumn("closes_before", F.count("has").over(days_so_far))
+    return runs.where(F.col("has").isNull()).groupBy("symbol", "closes_before").agg(
+        F.min("date").alias("start_date"), F.date_add(F.max("date"), 1).alias("end_date"),
+        F.count(F.lit(1)).alias("n_days")).drop("closes_before")
+
+
 def symbol_coverage(fetch_runs: DataFrame, bars_raw: DataFrame, current: DataFrame, tickers: DataFrame) -> DataFrame:
     """Requested, delivered and listed symbols reconciled, one row per symbol text."""
     delivered = bars_raw.select("run_id").distinct()

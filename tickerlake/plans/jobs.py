@@ -23,6 +23,7 @@ from tickerlake.operators import quality as Q
 from tickerlake.operators import signals as S
 from tickerlake.operators.features import FEATURE_COLUMNS, add_features, gate_missing_close
 from tickerlake.operators.indicators import add_indicators
+from tickerlake.operators.periods import add_indicators_by_period
 from tickerlake.plans import runs as R
 from tickerlake.session import new_work_path, shared_dir
 from tickerlake.sinks.writers import (finish_replacement, has_data, read_partitioned, replace_by_copy, write_sized,
@@ -270,11 +271,16 @@ def ema_20(spark, data_dir):
     return _indicator_columns(spark, data_dir, "ema_20")
 
 
+def indicator_rows(bars: DataFrame, *extra: str) -> DataFrame:
+    """The indicator table over one bar per symbol and day; ``extra`` columns follow the bar's own."""
+    columns = [*CURRENT_COLUMNS, *extra]
+    rows = add_features(add_indicators(bars.select(*columns), SYMBOL, layout=False), SYMBOL)
+    return rows.select(*columns, *FEATURE_COLUMNS, "low_14", "high_14", *INDICATOR_COLUMNS)
+
+
 def indicator_table_of(bars_raw: DataFrame, fetch_runs: DataFrame) -> DataFrame:
     """The current indicator table of the given raw bars and requests."""
-    bars = gate_missing_close(B.current_bars(bars_raw, fetch_runs, with_run_id=False), SYMBOL)
-    rows = add_features(add_indicators(bars.select(*CURRENT_COLUMNS), SYMBOL, layout=False), SYMBOL)
-    return rows.select(*CURRENT_COLUMNS, *FEATURE_COLUMNS, "low_14", "high_14", *INDICATOR_COLUMNS)
+    return indicator_rows(gate_missing_close(B.current_bars(bars_raw, fetch_runs, with_run_id=False), SYMBOL))
 
 
 def current_indicator_frame(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -287,6 +293,22 @@ def current_indicator_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_table(spark, current_indicator_frame(spark, data_dir), "current_indicator_table")
 
 
+def adjusted_indicator_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The indicator table over split-adjusted bars, so that nothing jumps on a split day; written by symbol."""
+    rows = indicator_rows(A.split_adjusted_bars(gated_current(spark, data_dir)), "factor")
+    return stored_table(spark, rows, "adjusted_indicator_table")
+
+
+PERIOD_INDICATORS = ["rsi_6", "rsi_50", "close_10_sma", "close_200_sma", "cci_40", "wr_28", "ema_5", "ema_200",
+                     "adx_wilder"]
+
+
+def indicators_by_period(spark: SparkSession, data_dir: str, names: list[str] | None = None) -> DataFrame:
+    """Indicators for the periods given in their names, by default a set of short and long ones."""
+    bars = gated_current(spark, data_dir).select(*CURRENT_COLUMNS)
+    return add_indicators_by_period(bars, SYMBOL, PERIOD_INDICATORS if names is None else names).drop(*CURRENT_COLUMNS[2:])
+
+
 # ---------------------------------------------------------------- validation
 
 def required_columns_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -413,6 +435,11 @@ def split_adjusted_close(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.split_adjusted_close(current(spark, data_dir))
 
 
+def download_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date ranges still to be requested for each listed symbol."""
+    return A.download_plan(current(spark, data_dir), tables.tickers(spark, data_dir))
+
+
 def symbol_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.symbol_coverage(tables.fetch_runs(spark, data_dir), tables.bars_raw(spark, data_dir),
                              current(spark, data_dir), tables.tickers(spark, data_dir))

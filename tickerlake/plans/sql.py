@@ -222,6 +222,34 @@ EMA_20_SQL = _GATED_INDICATORS + "\nSELECT symbol, date, ema_20 FROM ind"
 CURRENT_INDICATOR_TABLE_SQL = _GATED_INDICATORS + f"""
 SELECT symbol, date, open, high, low, close, volume, {_FEATURE_NAMES}, {_INDICATOR_NAMES} FROM ind"""
 
+_TABLE_NAMES = f"{_FEATURE_NAMES}, {_INDICATOR_NAMES}"
+
+ADJUSTED_INDICATOR_TABLE_SQL = WITH_BASE + """,
+factors AS (SELECT *, coalesce(product(CASE WHEN stock_splits > 0 THEN stock_splits END) OVER (
+    PARTITION BY symbol ORDER BY date ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 1.0) AS factor FROM gated),
+adjusted AS (SELECT symbol, date, open / factor AS open, high / factor AS high, low / factor AS low,
+    close / factor AS close, volume * factor AS volume, factor FROM factors),""" + _features("adjusted", "symbol") + "," \
+    + _indicators("feat", "symbol") + f"""
+SELECT symbol, date, open, high, low, close, volume, factor, {_TABLE_NAMES} FROM ind"""
+
+RUN_TICKER_RANGE_SQL = WITH_BASE + """,
+chosen AS (SELECT * FROM cur WHERE symbol IN (SELECT symbol FROM tickers WHERE exchange = 'NXA')
+    AND date >= DATE '2020-01-01' AND date < DATE '2026-07-01'),
+complete AS (SELECT * FROM chosen WHERE symbol NOT IN (SELECT symbol FROM chosen WHERE close IS NULL)),
+""" + _features("complete", "symbol") + "," + _indicators("feat", "symbol") + f"""
+SELECT symbol, date, open, high, low, close, volume, {_TABLE_NAMES} FROM ind"""
+
+DOWNLOAD_PLAN_SQL = WITH_BASE + """,
+days AS (SELECT DISTINCT exchange, date FROM cur JOIN tickers USING (symbol)),
+due AS (SELECT t.symbol, d.date, EXISTS (SELECT 1 FROM cur c WHERE c.symbol = t.symbol AND c.date = d.date
+          AND c.close IS NOT NULL) AS has
+        FROM tickers t JOIN days d ON d.exchange = t.exchange AND d.date >= t.first_trade
+          AND (t.delisted IS NULL OR d.date < t.delisted)),
+places AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY date)
+             - row_number() OVER (PARTITION BY symbol, has ORDER BY date) AS run FROM due)
+SELECT symbol, min(date) AS start_date, max(date) + 1 AS end_date, count(*) AS n_days
+FROM places WHERE NOT has GROUP BY symbol, run"""
+
 REQUIRED_COLUMNS_CHECK_SQL = """
 SELECT run_id, symbol, missing, missing[1] AS first_missing, len(missing) = 0 AS passes FROM (
   SELECT run_id, symbol,
