@@ -17,8 +17,10 @@ def test_labelled_documents_are_told_apart(spark, data_root):
     held_out = duckdb.sql(f"select doc_id, quality, toxic from '{folder}/labels.parquet' where doc_id % 2 = 1").fetchall()
     good = np.mean([taken[i] for i, q, t in held_out if q == 1 and t == 0])
     junk = np.mean([taken[i] for i, q, t in held_out if q == 0])
-    print("kept good", good, "kept junk", junk)
+    toxic = np.mean([taken[i] for i, q, t in held_out if q == 1 and t == 1])
+    print("kept good", good, "kept junk", junk, "kept toxic", toxic)
     assert good > 0.98 and junk < 0.2
+    assert toxic < 0.15
 
 
 def test_insults_and_odd_rows(spark):
