@@ -33,12 +33,22 @@ def test_insults_and_odd_rows(spark):
     kept = quality.keep_quality(df, labels)
     assert kept.columns == df.columns
     ids = [r.doc_id for r in kept.collect()]
-    assert None in ids and not {i for i in range(0, 600, 10)} & set(ids)
+    assert 1002 in ids and None in ids and not {i for i in range(0, 600, 10)} & set(ids)
     assert len({i for i in range(600) if i % 10} & set(ids)) >= 530
     assert quality.keep_quality(df.limit(0), labels).count() == 0
     assert quality.keep_quality(df, labels.limit(0)).count() == df.count()
 
 
+def test_long_clean_texts_stay(spark):
+    """A made-up insult that clean texts use now and then is no sign of toxicity in a text as long as many of them."""
+    docs = [(i, prose(i, 80) + (" nitwit " + prose(-i, 3) if i % 10 == 0 or i == 77 else "")) for i in range(400)]
+    clean = " ".join(t for i, t in docs if i % 10)
+    labels = spark.createDataFrame([(i, 1, int(i % 10 == 0)) for i in range(400)], "doc_id long, quality int, toxic int")
+    df = frame(spark, docs + [(1000, clean), (1001, clean + " nitwit" * 20), (1002, prose(1002, 80) + " nitwit")])
+    decent = {r.doc_id for r in quality.keep_quality(df, labels).collect()}
+    assert 1000 in decent and not {1001, 1002, *range(0, 400, 10)} & decent
+
+
 def test_kth_largest(spark):
     values = [float(x) for x in np.random.default_rng(1).normal(size=500)] + [0.25] * 40
     df = spark.createDataFrame([(v,) for v in values], "v double")

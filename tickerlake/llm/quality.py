@@ -10,7 +10,8 @@ weight reaches that of all but ``MISSED`` of the good examples.
 
 Insults are rare words that such means hide.  A phrase of one or two words is an
 insult if it occurs almost only in documents labelled toxic, by more than chance
-allows; a document that holds one is never taken.  Phrases are told apart by
+allows.  A document is never taken if it holds more insults than a clean text of
+its length would by chance, going by the non-toxic examples.  Phrases are told apart by
 64-bit hashes, without case and punctuation, and near copies of a toxic document
 count once for each different surroundings of the phrase.
 
@@ -31,7 +32,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.llm.frames import if_small, kth_largest, read_table, stored
@@ -43,6 +44,7 @@ SPAN = 256.0
 MISSED = 0.005
 CHANCE = 1e-7
 EXCLUSIVE = 20.0
+FALSE_ALARMS = 0.05
 GOOD, ALL = 0, 1
 
 
@@ -172,6 +174,7 @@ def _score_batches(batches: Iterator[pa.RecordBatch], models) -> Iterator[pa.Rec
     for batch in batches:
         example = _is_good(batch).astype(np.int64)
         weight, insulting = np.zeros(batch.num_rows), np.zeros(batch.num_rows, dtype=np.int64)
+        length = np.zeros(batch.num_rows, dtype=np.int64)
         for first, raw, offsets in text_slices(batch.column("text")):
             grams, owner = _grams(raw, offsets)
             n = len(offsets) - 1
@@ -181,14 +184,15 @@ def _score_batches(batches: Iterator[pa.RecordBatch], models) -> Iterator[pa.Rec
             insult = _is_in(words, insults)
             alone = _is_in(pairs, insults) & ~insult
             alone[:-1] &= ~insult[1:]
+            length[first:first + n] = np.bincount(owner, minlength=n)
             insulting[first:first + n] = np.bincount(owner[insult | alone], minlength=n)
         labels = [batch.column(c) for c in ("doc_id", "quality", "toxic")]
-        yield pa.RecordBatch.from_arrays([*labels, pa.array(weight), pa.array(insulting)],
-                                         names=["doc_id", "quality", "toxic", "weight", "insults"])
+        yield pa.RecordBatch.from_arrays([*labels, pa.array(weight), pa.array(insulting), pa.array(length)],
+                                         names=["doc_id", "quality", "toxic", "weight", "insults", "words"])
 
 
 def score_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """(doc_id, quality, toxic, weight, insults) for every row; the labels are null where there are none."""
+    """(doc_id, quality, toxic, weight, insults, words) for every row; the labels are null where there are none."""
     chosen = labels.where("doc_id is not null").groupBy("doc_id").agg(F.max("quality").cast("int").alias("quality"),
                                                                     F.max("toxic").cast("int").alias("toxic")) \
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_DOCUMENTS)
@@ -201,7 +205,20 @@ def score_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     counts[counted["kind"], counted["bucket"]] = counted["n"]
     models = documents.sparkSession.sparkContext.broadcast((_model(counts), _insults(labelled)))
     return stored(labelled.mapInArrow(lambda batches: _score_batches(batches, models),
-                                      "doc_id long, quality int, toxic int, weight double, insults long"), "quality-scores")
+                                      "doc_id long, quality int, toxic int, weight double, insults long, words long"), "quality-scores")
+
+
+def _is_decent(scores: DataFrame) -> Column:
+    """Whether a clean text of the document's length would hold as many insults with a probability of ``FALSE_ALARMS``.
+
+    Insults in clean texts are taken as Poisson distributed, at their rate in
+    the non-toxic examples; Stirling's formula stands for the factorial.
+    """
+    clean = scores.where("toxic = 0").agg(F.sum("insults").alias("insults"), F.sum("words").alias("words")).first()
+    expected = F.greatest(F.col("words") * ((clean.insults or 0) / (clean.words or 1)), F.lit(1e-300))
+    n = F.col("insults")
+    surprise = n * F.log(n / expected) - n + expected + F.log(2 * np.pi * n) / 2
+    return F.when(n <= expected, True).when(n > 0, surprise < -float(np.log(FALSE_ALARMS))).otherwise(True)
 
 
 def resample(documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -211,7 +228,7 @@ def resample(documents: DataFrame, labels: DataFrame) -> DataFrame:
     n_good = good.count()
     if not n_good:
         return scores.select("doc_id", "weight", F.lit(True).alias("taken"))
-    decent = F.col("insults") == 0
+    decent = _is_decent(scores)
     least = kth_largest(good, "weight", n_good - int(MISSED * n_good))
     k = scores.where(decent & (F.col("weight") >= least)).count()
     uniform = (F.pmod(F.xxhash64("doc_id", F.lit("gumbel")), F.lit(1 << 52)) + 0.5) / float(1 << 52)
