@@ -37,6 +37,15 @@ def test_other_names_and_numbers_are_seen_through(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i, _ in docs} - set(found)
 
 
+def test_a_copy_among_variants_is_found(spark):
+    """A made-up worksheet asks the question as it is and with other values."""
+    variants = [QUESTION.replace("Dover", a).replace("Calais", b).replace("40", c).replace("60", d).replace("120", e)
+                for a, b, c, d, e in (("Hull", "Bergen", "35", "70", "105"), ("Cork", "Brest", "20", "90", "80"))]
+    docs = [QUESTION + " " + prose(1) + ". " + variants[0], " ".join([variants[0], QUESTION, variants[1]]), prose(2)]
+    found = decontamination.contaminated_pairs(frame(spark, docs), items(spark, [QUESTION]))
+    assert {r.doc_id for r in found.collect()} == {0, 1}
+
+
 def test_inconsistent_values_are_only_alike_in_form(spark):
     item = "Then 5 birds met 5 fish near the lake while 5 cats and 5 dogs ran past 5 old boats near the lake"
     other = "Then 1 birds met 2 fish near the lake while 3 cats and 4 dogs ran past 6 old boats near the lake"

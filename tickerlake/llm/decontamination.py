@@ -9,7 +9,9 @@ A document that holds at least a third of an item's windows is looked at again,
 now with the values behind the placeholders.  A re-parameterised question
 replaces equal values by equal values: within an item, each original value has
 to stand for one value of the document in at least four fifths of its places.
-Otherwise the likeness is one of form, and the pair is dropped.
+A document may hold the question several times with different values; it is
+enough if one occurrence with a third of the windows is consistent.  Otherwise
+the likeness is one of form, and the pair is dropped.
 
 A window of fewer than four plain words says nothing and is not searched.  An
 item of fewer than eight words is too short to tell from chance and is never
@@ -84,23 +86,39 @@ def contaminated_pairs(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def _consistency(docs: DataFrame, benchmark: DataFrame, items: DataFrame, covered: DataFrame) -> DataFrame:
-    """For each covered pair with placeholders, the share of places where a value stands for its usual counterpart."""
+    """For each covered pair with placeholders, the share of places where a value stands for its usual counterpart.
+
+    It is taken over the whole document and for each occurrence, a shift between
+    the places in the document and in the item; the highest share counts.
+    """
     held = docs.join(if_small(covered.select("doc_id").distinct()), "doc_id", "left_semi").select(
-        "doc_id", _words_with_values(F.col("text")).alias("t")).select(
-        "doc_id", _split(F.col("t")).alias("values"), _split(_template(F.col("t"))).alias("w"))
-    held = held.select("doc_id", "values", F.posexplode(_windows(F.col("w"))).alias("doc_at", "window"))
-    held = held.select("doc_id", "doc_at", "window", F.slice("values", F.col("doc_at") + 1, WINDOW).alias("doc_values"))
+        "doc_id", F.xxhash64("text").alias("copy"), _words_with_values(F.col("text")).alias("t")).select(
+        "doc_id", "copy", _split(F.col("t")).alias("values"), _split(_template(F.col("t"))).alias("w"))
+    held = held.select("doc_id", "copy", "values", F.posexplode(_windows(F.col("w"))).alias("doc_at", "window"))
+    held = held.select("doc_id", "copy", "doc_at", "window", F.slice("values", F.col("doc_at") + 1, WINDOW).alias("doc_values"))
     asked = benchmark.where("item_id is not null").select("item_id", _split(_words_with_values(F.col("text"))).alias("v")) \
-        .join(items, "item_id").select("item_id", "at", "window", F.slice("v", F.col("at") + 1, WINDOW).alias("item_values"))
+        .join(items, "item_id").select("item_id", "at", "window", "windows", F.slice("v", F.col("at") + 1, WINDOW).alias("item_values"))
     pairs = held.join(if_small(stored(asked, "benchmark-values")), "window").join(
         if_small(covered.select("doc_id", "item_id")), ["doc_id", "item_id"])
-    slots = pairs.select("doc_id", "item_id", "at", "doc_at", F.posexplode(F.arrays_zip("item_values", "doc_values"))) \
-        .select("doc_id", "item_id", (F.col("at") + F.col("pos")).alias("at"), (F.col("doc_at") + F.col("pos")).alias("doc_at"),
+    pairs = pairs.withColumn("shift", F.col("doc_at") - F.col("at"))
+    whole, occurrence = ["doc_id", "item_id"], ["doc_id", "item_id", "copy", "shift"]
+    slots = pairs.select(*occurrence, "at", F.posexplode(F.arrays_zip("item_values", "doc_values"))) \
+        .select(*occurrence, (F.col("at") + F.col("pos")).alias("at"),
                 F.col("col.item_values").alias("asked"), F.col("col.doc_values").alias("found")) \
         .where(F.col("asked").rlike(f"[{NUMBER}{NAME}{UNIT}]")).distinct()
-    usual = slots.groupBy("doc_id", "item_id", "asked", "found").count().groupBy("doc_id", "item_id", "asked").agg(
-        F.max("count").alias("usual"), F.sum("count").alias("places"))
-    return usual.groupBy("doc_id", "item_id").agg((F.sum("usual") / F.sum("places")).alias("consistency"))
+    counts = stored(slots.groupBy(*occurrence, "asked", "found").agg(F.count(F.lit(1)).alias("n")), "counterparts")
+    large = pairs.groupBy(*occurrence, "windows").agg(F.countDistinct("window").alias("met")) \
+        .where(F.col("met") >= COVERAGE * F.col("windows")).select(*occurrence)
+    single = _usual_share(counts, occurrence).join(large, occurrence, "left_semi")
+    return _usual_share(counts, whole).unionByName(single.select(*whole, "consistency")).groupBy(*whole).agg(
+        F.max("consistency").alias("consistency"))
+
+
+def _usual_share(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """For each group, the share of places where a value has its most frequent counterpart."""
+    usual = counts.groupBy(*keys, "asked", "found").agg(F.sum("n").alias("n")).groupBy(*keys, "asked").agg(
+        F.max("n").alias("usual"), F.sum("n").alias("places"))
+    return usual.groupBy(*keys).agg((F.sum("usual") / F.sum("places")).alias("consistency"))
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
