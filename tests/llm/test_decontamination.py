@@ -26,12 +26,13 @@ def test_other_names_and_numbers_are_seen_through(spark):
     changed = QUESTION.replace("Dover", "Hull").replace("Calais", "Bergen").replace("40", "35").replace("60", "70").replace("120", "105")
     mixed = QUESTION.replace("in Dover", "in Hull").replace("from Dover", "from Bergen").replace("at 40 km", "at 35 miles")
     docs = [(1, prose(1) + ". " + changed + " " + prose(2)), (2, prose(3)), (3, QUESTION.upper()), (None, QUESTION),
-            (4, None), (5, ""), (6, prose(4, 30_000) + ", " + QUESTION), (7, QUESTION[:40]), (8, QUESTION), (8, QUESTION), (9, mixed)]
+            (4, None), (5, ""), (6, prose(4, 30_000) + ", " + QUESTION), (7, QUESTION[:40]), (8, QUESTION), (8, QUESTION), (9, mixed),
+            (10, QUESTION.lower()), (11, QUESTION.title())]
     df = frame(spark, docs).selectExpr("*", "1 as item_id", "2 as window")
     benchmark = items(spark, [QUESTION, None, "", "too short to tell", "1 2 3 4 5 6 7 8 9 10 11 12"])
     found = {r.doc_id: r for r in decontamination.contaminated_pairs(df, benchmark).collect()}
-    assert {1, 6, 8} <= set(found) <= {1, 3, 6, 8, 9}
-    assert all(r.item_id == 0 and r.coverage > 0.9 and r.consistency > 0.9 for i, r in found.items() if i in (1, 6, 8))
+    assert {1, 3, 6, 8, 10, 11} <= set(found) <= {1, 3, 6, 8, 9, 10, 11}
+    assert all(r.item_id == 0 and r.coverage > 0.9 and r.consistency > 0.9 for i, r in found.items() if i in (1, 3, 6, 8, 10, 11))
     kept = decontamination.drop_contaminated(df, benchmark)
     assert kept.columns == df.columns
     assert {r.doc_id for r in kept.collect()} == {i for i, _ in docs} - set(found)

@@ -2,8 +2,10 @@
 
 Text is put into a canonical form in which numbers, capitalised names inside a
 sentence, and units after numbers are typed placeholders, and punctuation and
-case are gone.  Windows of eight such words from the benchmark are hash-joined
-with those of all documents.
+case are gone.  Names show only by their capitals, so every text also has a second
+form, in which names are plain words; copies in another letter case agree in it.
+Windows of eight such words from the benchmark are hash-joined with those of all
+documents.
 
 A document that holds at least a third of an item's windows is looked at again,
 now with the values behind the placeholders.  A re-parameterised question
@@ -40,7 +42,7 @@ def _words_with_values(text: Column) -> Column:
     """The text's words in canonical order; a placeholder's mark stands before its value."""
     t = F.regexp_replace(text, r"(?<=[\p{Ll}\p{N},;] )\p{Lu}[\p{Ll}]+", NAME + "$0")
     t = F.regexp_replace(t, r"\p{N}+(?:[.,:/]\p{N}+)*", NUMBER + "$0")
-    t = F.regexp_replace(t, rf"({NUMBER}\S*\s)({UNITS})\b", "$1" + UNIT + "$2")
+    t = F.regexp_replace(t, rf"({NUMBER}\S*\s){NAME}?((?i:{UNITS}))\b", "$1" + UNIT + "$2")
     return F.lower(F.trim(F.regexp_replace(F.regexp_replace(t, rf"[^\p{{L}}\p{{N}}\s{NUMBER}{NAME}{UNIT}]+", ""), r"\s+", " ")))
 
 
@@ -52,21 +54,31 @@ def _template(text: Column) -> Column:
     return F.regexp_replace(text, rf"\S*([{NUMBER}{NAME}{UNIT}])\S*", "$1")
 
 
-def _windows(words: Column) -> Column:
-    """Hashes of all windows of the word array, in order."""
-    return F.when(F.size(words) >= WINDOW, F.transform(
-        F.sequence(F.lit(0), F.size(words) - WINDOW),
-        lambda i: F.xxhash64(*[F.get(words, i + j) for j in range(WINDOW)])))
+def _forms(text: Column) -> Column:
+    """The text with names marked, and with names as plain words."""
+    return F.array(text, F.replace(text, F.lit(NAME), F.lit("")))
+
+
+def _hashed(words: Column) -> Column:
+    return F.transform(words, lambda w: F.xxhash64(w))
+
+
+def _windows(hashes: Column) -> Column:
+    """Hashes of all windows of an array of word hashes, in order."""
+    return F.when(F.size(hashes) >= WINDOW, F.transform(
+        F.sequence(F.lit(0), F.size(hashes) - WINDOW),
+        lambda i: F.xxhash64(*[F.get(hashes, i + j) for j in range(WINDOW)])))
 
 
 def _item_windows(benchmark: DataFrame) -> DataFrame:
-    """(item_id, at, window, windows): an item's telling windows, their places and their number of distinct ones."""
+    """(item_id, form, at, window, windows): an item's telling windows, their places and their number of distinct ones."""
     words = benchmark.where("item_id is not null").select("item_id", _words_with_values(F.col("text")).alias("t")).select(
-        "item_id", _split(_template(F.col("t"))).alias("w"))
-    placed = words.select("item_id", "w", F.posexplode(_windows(F.col("w"))).alias("at", "window"))
+        "item_id", F.posexplode(_forms(F.col("t"))).alias("form", "t")).select(
+        "item_id", "form", _split(_template(F.col("t"))).alias("w")).select("*", _hashed(F.col("w")).alias("h"))
+    placed = words.select("item_id", "form", "w", F.posexplode(_windows(F.col("h"))).alias("at", "window"))
     plain = F.size(F.filter(F.slice("w", F.col("at") + 1, WINDOW), lambda x: ~x.isin(NUMBER, NAME, UNIT)))
-    placed = placed.where(plain >= PLAIN_WORDS).select("item_id", "at", "window")
-    return placed.join(placed.groupBy("item_id").agg(F.countDistinct("window").alias("windows")), "item_id")
+    placed = placed.where(plain >= PLAIN_WORDS).select("item_id", "form", "at", "window")
+    return placed.join(placed.groupBy("item_id", "form").agg(F.countDistinct("window").alias("windows")), ["item_id", "form"])
 
 
 def contaminated_pairs(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -74,15 +86,18 @@ def contaminated_pairs(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     docs = documents.where("doc_id is not null").select("doc_id", F.col("text").cast("string").alias("text"))
     items = stored(_item_windows(benchmark), "benchmark-windows")
     searched = stored(items.select("window").distinct(), "searched-windows")
-    template = F.split(_template(_words_with_values(F.col("text"))), " ")
-    met = docs.select("doc_id", template.alias("w")).select("doc_id", F.explode(_windows(F.col("w"))).alias("window")) \
-        .join(if_small(searched), "window").distinct()
-    covered = met.join(if_small(items.select("item_id", "window", "windows").distinct()), "window") \
-        .groupBy("doc_id", "item_id", "windows").agg(F.count(F.lit(1)).alias("met")) \
-        .select("doc_id", "item_id", (F.col("met") / F.col("windows")).alias("coverage")).where(F.col("coverage") >= COVERAGE)
+    forms = docs.select("doc_id", _words_with_values(F.col("text")).alias("t")).select(
+        "doc_id", F.explode(F.array_distinct(_forms(F.col("t")))).alias("t"))
+    hashed = forms.select("doc_id", _split(_template(F.col("t"))).alias("w")).select("doc_id", _hashed(F.col("w")).alias("h"))
+    met = hashed.select("doc_id", F.explode(_windows(F.col("h"))).alias("window")).join(if_small(searched), "window").distinct()
+    covered = met.join(if_small(items.select("item_id", "form", "window", "windows").distinct()), "window") \
+        .groupBy("doc_id", "item_id", "form", "windows").agg(F.count(F.lit(1)).alias("met")) \
+        .select("doc_id", "item_id", "form", (F.col("met") / F.col("windows")).alias("coverage")).where(F.col("coverage") >= COVERAGE)
     covered = stored(covered, "covered-items")
-    return covered.join(_consistency(docs, benchmark, items, covered), ["doc_id", "item_id"], "left").withColumn(
+    judged = covered.join(_consistency(docs, benchmark, items, covered), ["doc_id", "item_id", "form"], "left").withColumn(
         "consistency", F.coalesce("consistency", F.lit(1.0))).where(F.col("consistency") >= CONSISTENCY)
+    return judged.groupBy("doc_id", "item_id").agg(F.max(F.struct("coverage", "consistency")).alias("best")).select(
+        "doc_id", "item_id", "best.coverage", "best.consistency")
 
 
 def _consistency(docs: DataFrame, benchmark: DataFrame, items: DataFrame, covered: DataFrame) -> DataFrame:
@@ -93,15 +108,18 @@ def _consistency(docs: DataFrame, benchmark: DataFrame, items: DataFrame, covere
     """
     held = docs.join(if_small(covered.select("doc_id").distinct()), "doc_id", "left_semi").select(
         "doc_id", F.xxhash64("text").alias("copy"), _words_with_values(F.col("text")).alias("t")).select(
-        "doc_id", "copy", _split(F.col("t")).alias("values"), _split(_template(F.col("t"))).alias("w"))
-    held = held.select("doc_id", "copy", "values", F.posexplode(_windows(F.col("w"))).alias("doc_at", "window"))
-    held = held.select("doc_id", "copy", "doc_at", "window", F.slice("values", F.col("doc_at") + 1, WINDOW).alias("doc_values"))
-    asked = benchmark.where("item_id is not null").select("item_id", _split(_words_with_values(F.col("text"))).alias("v")) \
-        .join(items, "item_id").select("item_id", "at", "window", "windows", F.slice("v", F.col("at") + 1, WINDOW).alias("item_values"))
-    pairs = held.join(if_small(stored(asked, "benchmark-values")), "window").join(
-        if_small(covered.select("doc_id", "item_id")), ["doc_id", "item_id"])
+        "doc_id", "copy", F.posexplode(_forms(F.col("t"))).alias("form", "t")).select(
+        "doc_id", "copy", "form", _split(F.col("t")).alias("values"), _split(_template(F.col("t"))).alias("w"))
+    held = held.select("doc_id", "copy", "form", "values", _hashed(F.col("w")).alias("h")).select(
+        "doc_id", "copy", "form", "values", F.posexplode(_windows(F.col("h"))).alias("doc_at", "window"))
+    held = held.select("doc_id", "copy", "form", "doc_at", "window", F.slice("values", F.col("doc_at") + 1, WINDOW).alias("doc_values"))
+    asked = benchmark.where("item_id is not null").select("item_id", _words_with_values(F.col("text")).alias("t")) \
+        .select("item_id", F.posexplode(_forms(F.col("t"))).alias("form", "t")).select("item_id", "form", _split(F.col("t")).alias("v")) \
+        .join(items, ["item_id", "form"]).select("item_id", "form", "at", "window", "windows", F.slice("v", F.col("at") + 1, WINDOW).alias("item_values"))
+    pairs = held.join(if_small(stored(asked, "benchmark-values")), ["form", "window"]).join(
+        if_small(covered.select("doc_id", "item_id", "form")), ["doc_id", "item_id", "form"])
     pairs = pairs.withColumn("shift", F.col("doc_at") - F.col("at"))
-    whole, occurrence = ["doc_id", "item_id"], ["doc_id", "item_id", "copy", "shift"]
+    whole, occurrence = ["doc_id", "item_id", "form"], ["doc_id", "item_id", "form", "copy", "shift"]
     slots = pairs.select(*occurrence, "at", F.posexplode(F.arrays_zip("item_values", "doc_values"))) \
         .select(*occurrence, (F.col("at") + F.col("pos")).alias("at"),
                 F.col("col.item_values").alias("asked"), F.col("col.doc_values").alias("found")) \
