@@ -47,6 +47,13 @@ def test_a_copy_among_variants_is_found(spark):
     assert {r.doc_id for r in found.collect()} == {0, 1}
 
 
+def test_short_items_and_items_of_numbers(spark):
+    numbers = "1 2 3 4 5 6 7 8 9 10 11 12"
+    docs = [prose(1) + ". What is 12 + 7? " + prose(2), "what is 12 - 7?", prose(3) + " " + numbers + ".", numbers[:-3], None]
+    found = decontamination.contaminated_pairs(frame(spark, docs), items(spark, ["What is 12 + 7?", numbers, "?", None]))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(0, 0), (2, 1)}
+
+
 def test_inconsistent_values_are_only_alike_in_form(spark):
     item = "Then 5 birds met 5 fish near the lake while 5 cats and 5 dogs ran past 5 old boats near the lake"
     other = "Then 1 birds met 2 fish near the lake while 3 cats and 4 dogs ran past 6 old boats near the lake"

@@ -16,8 +16,8 @@ enough if one occurrence with a third of the windows is consistent.  Otherwise
 the likeness is one of form, and the pair is dropped.
 
 A window of fewer than four plain words says nothing and is not searched.  An
-item of fewer than eight words is too short to tell from chance and is never
-found.  Nulls and blank texts contain nothing; repeated rows are found together
+item without any other window, as it is short or made of numbers, is found where
+a document holds its whole sequence of words, numbers and signs.  Nulls and blank texts contain nothing; repeated rows are found together
 under their ``doc_id``, and rows with a null ``doc_id`` are never reported and
 always kept.
 """
@@ -33,6 +33,7 @@ WINDOW = 8
 PLAIN_WORDS = 4
 COVERAGE = 1 / 3
 CONSISTENCY = 0.8
+EXACT_WORD = r"\p{N}+(?:[.,:/]\p{N}+)*|[\p{L}\p{M}\p{N}]+|[-+*/^%=<>\u00d7\u00f7\u2212]"
 NUMBER, NAME, UNIT = "\u0001", "\u0002", "\u0003"
 UNITS = ("percent|dollars|euros|cents|pounds|km|m|cm|mm|miles|feet|inches|kg|g|mg|grams|tons|liters|litres|ml|seconds|"
          "minutes|hours|days|weeks|months|years|degrees|km/h|mph")
@@ -63,11 +64,11 @@ def _hashed(words: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
-def _windows(hashes: Column) -> Column:
+def _windows(hashes: Column, length: int = WINDOW) -> Column:
     """Hashes of all windows of an array of word hashes, in order."""
-    return F.when(F.size(hashes) >= WINDOW, F.transform(
-        F.sequence(F.lit(0), F.size(hashes) - WINDOW),
-        lambda i: F.xxhash64(*[F.get(hashes, i + j) for j in range(WINDOW)])))
+    return F.when(F.size(hashes) >= length, F.transform(
+        F.sequence(F.lit(0), F.size(hashes) - length),
+        lambda i: F.xxhash64(*[F.get(hashes, i + j) for j in range(length)])))
 
 
 def _item_windows(benchmark: DataFrame) -> DataFrame:
@@ -96,8 +97,37 @@ def contaminated_pairs(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     covered = stored(covered, "covered-items")
     judged = covered.join(_consistency(docs, benchmark, items, covered), ["doc_id", "item_id", "form"], "left").withColumn(
         "consistency", F.coalesce("consistency", F.lit(1.0))).where(F.col("consistency") >= CONSISTENCY)
-    return judged.groupBy("doc_id", "item_id").agg(F.max(F.struct("coverage", "consistency")).alias("best")).select(
+    found = judged.groupBy("doc_id", "item_id").agg(F.max(F.struct("coverage", "consistency")).alias("best")).select(
         "doc_id", "item_id", "best.coverage", "best.consistency")
+    whole = benchmark.where("item_id is not null").join(items.select("item_id").distinct(), "item_id", "left_anti") \
+        .select("item_id", _exact_words(F.col("text")).alias("w")).where("size(w) > 0")
+    whole = stored(whole.select("item_id", "w", F.least(F.size("w"), F.lit(WINDOW)).alias("length")), "whole-items")
+    lengths = sorted(r.length for r in whole.select("length").distinct().collect())
+    return found.unionByName(_whole_items(docs, whole, lengths)) if lengths else found
+
+
+def _exact_words(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(EXACT_WORD), F.lit(0))
+
+
+def _whole_items(docs: DataFrame, whole: DataFrame, lengths: list[int]) -> DataFrame:
+    """Pairs of a document and an item whose whole word sequence it holds.
+
+    The first words of the items, at most ``WINDOW``, are hash-joined with the
+    documents' windows of the same length; then the sequences are compared.
+    """
+    starts = whole.select("item_id", "length", F.xxhash64(*[
+        F.when(F.col("length") > i, F.xxhash64(F.get("w", F.lit(i)))) for i in range(WINDOW)]).alias("window"))
+    hashed = docs.select("doc_id", _exact_words(F.col("text")).alias("w")).select("doc_id", _hashed(F.col("w")).alias("h"))
+    by_length = F.array(*[F.struct(F.lit(n).alias("length"), F.array_distinct(_windows(F.col("h"), n)).alias("windows")) for n in lengths])
+    met = hashed.select("doc_id", F.explode(by_length).alias("s")).select(
+        "doc_id", "s.length", F.explode("s.windows").alias("window"))
+    met = stored(met.join(if_small(starts), ["length", "window"]).select("doc_id", "item_id").distinct(), "met-starts")
+    sequence = lambda words: F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
+    asked = whole.select("item_id", sequence(F.col("w")).alias("asked"))
+    return docs.join(if_small(met), "doc_id").join(asked, "item_id") \
+        .where(F.contains(sequence(_exact_words(F.col("text"))), F.col("asked"))) \
+        .select("doc_id", "item_id", F.lit(1.0).alias("coverage"), F.lit(1.0).alias("consistency")).distinct()
 
 
 def _consistency(docs: DataFrame, benchmark: DataFrame, items: DataFrame, covered: DataFrame) -> DataFrame:
