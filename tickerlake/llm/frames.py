@@ -98,3 +98,24 @@ def key_runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
                 held = []
     if held:
         yield pa.Table.from_batches(held)
+
+
+def ordered_numbers(df: DataFrame, group: list[str], order: list[Column | str], name: str, size: str | None = None) -> DataFrame:
+    """Number the rows of each group from 0 without gaps, in ``order``, however large a group is.
+
+    Rows are dealt out by ranges of ``group`` and ``order`` and sorted there; a
+    range's first number is the count of the group's rows in earlier ranges.
+    The group's number of rows goes to the column ``size``, if that is named.
+    ``df`` is read more than once and written, so it should be stored and
+    narrow; the columns of ``group`` hold no nulls.
+    """
+    placed = stored(df.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+                    .withColumn("_row", F.monotonically_increasing_id()), "ranges") \
+        .withColumn("_range", F.shiftright("_row", 33))
+    ranges = placed.groupBy(*group, "_range").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    of_group = Window.partitionBy(*group)
+    before = of_group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = stored(ranges.select(*group, "_range", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_start"),
+                                  F.sum("_n").over(of_group).alias("_size")), "range-starts")
+    numbers = {name: F.col("_row") + F.col("_start")} | ({size: F.col("_size")} if size else {})
+    return placed.join(if_small(starts), [*group, "_range"]).withColumns(numbers).select(*df.columns, *numbers)
