@@ -22,11 +22,12 @@ they occur.  Without target texts all buckets share the same target count.
 
 from __future__ import annotations
 
+import gc
 import math
-import zlib
 from collections import Counter
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Callable, Iterator
+from functools import wraps
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -57,43 +58,45 @@ def _texts(batch: pa.RecordBatch) -> Iterator[bytes]:
         yield text.as_py() or b""
 
 
-class Words(dict):
-    """Buckets of frequent words; a rare word's bucket is worked out when it is looked up."""
-
-    def __missing__(self, word: bytes) -> int:
-        return zlib.crc32(word) % BUCKETS
-
-
-class Pairs(dict):
-    """Buckets of frequent pairs; a rare pair's CRC goes on from the state after its first word, if that is frequent."""
-
-    def __init__(self, pairs: list[tuple[bytes, bytes]], states: dict[bytes, int]):
-        self.states = states
-        super().__init__((pair, self.__missing__(pair)) for pair in pairs)
-
-    def __missing__(self, pair: tuple[bytes, bytes]) -> int:
-        first, second = pair
-        state = self.states.get(first)
-        return zlib.crc32(second, zlib.crc32(first + b" ") if state is None else state) % BUCKETS
-
-
 class Head:
     """The frequent words and pairs; sent to tasks as plain text and built there."""
 
     def __init__(self, words: list[bytes], pairs: list[bytes]):
-        self.words = Words((w, zlib.crc32(w) % BUCKETS) for w in words)
-        self.pairs = Pairs([tuple(p.split(b" ")) for p in pairs], {w: zlib.crc32(w + b" ") for w in words})
+        #: A word's CRC state after its space, and its bucket.
+        self.words = {w: (crc32(w + b" "), crc32(w) % BUCKETS) for w in words}
+        self.pairs = {tuple(p.split(b" ")): crc32(p) % BUCKETS for p in pairs}
 
     def __reduce__(self):
         return Head, (list(self.words), [b" ".join(p) for p in self.pairs])
 
     def buckets(self, words: list[bytes]) -> np.ndarray:
         """The bucket of every word and pair of a text."""
-        n = len(words)
-        found = chain(map(self.words.__getitem__, words), map(self.pairs.__getitem__, zip(words, words[1:])))
-        return np.fromiter(found, np.int64, max(0, 2 * n - 1))
+        known = [k or (crc32(w + b" "), crc32(w) % BUCKETS) for w, k in zip(words, map(self.words.get, words))]
+        frequent = map(self.pairs.get, zip(words, words[1:]))
+        return np.array([k[1] for k in known] + [
+            crc32(second, k[0]) % BUCKETS if pair is None else pair for pair, second, k in zip(frequent, words[1:], known)], np.int64)
+
+
+def _acyclic(task: Callable) -> Callable:
+    """Pause Python's search for reference cycles during ``task``; it makes none, but many short-lived tuples."""
+    @wraps(task)
+    def run(*args):
+        gc.disable()
+        try:
+            yield from task(*args)
+        finally:
+            gc.enable()
+
+    return run
+
+
+def _without_rare(counts: Counter, most: int) -> Counter:
+    """``counts`` without what occurred once; if that leaves too many, only the ``most`` most frequent."""
+    kept = {f: n for f, n in counts.items() if n > 1}
+    return Counter(kept) if len(kept) <= COUNTED else Counter(dict(Counter(kept).most_common(most)))
 
 
+@_acyclic
 def _frequent_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A task's most frequent words and pairs, with their counts; rare ones are forgotten whenever there are too many."""
     single, double = Counter(), Counter()
@@ -104,11 +107,10 @@ def _frequent_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
                 part = words[at:at + COUNTED + 1]
                 single.update(part[:COUNTED])
                 double.update(zip(part, part[1:]))
-                for counter, head in ((single, HEAD_WORDS), (double, HEAD_PAIRS)):
-                    if len(counter) > 2 * COUNTED:
-                        kept = counter.most_common(head)
-                        counter.clear()
-                        counter.update(dict(kept))
+                if len(single) > 2 * COUNTED:
+                    single = _without_rare(single, HEAD_WORDS)
+                if len(double) > 2 * COUNTED:
+                    double = _without_rare(double, HEAD_PAIRS)
     rows = single.most_common(HEAD_WORDS // 2) + [(b" ".join(p), n) for p, n in double.most_common(HEAD_PAIRS // 2) if n > 1]
     yield pa.RecordBatch.from_arrays([pa.array([f for f, _ in rows], pa.binary()), pa.array([n for _, n in rows], pa.int64())],
                                      names=["feature", "n"])
@@ -123,6 +125,7 @@ def frequent_features(texts: DataFrame) -> Head:
     return Head(top(counted.where(~is_pair), HEAD_WORDS), top(counted.where(is_pair), HEAD_PAIRS))
 
 
+@_acyclic
 def _total_batches(batches: Iterator[pa.RecordBatch], head) -> Iterator[pa.RecordBatch]:
     """One row for each bucket that a task met."""
     counts = np.zeros((2, BUCKETS), dtype=np.int64)
@@ -144,6 +147,7 @@ def bucket_gains(documents: DataFrame, target: DataFrame, head) -> np.ndarray:
     return np.array([math.floor(1000 * math.log((t + 1) * corpus / ((s + 1) * wanted))) for s, t in counts.T.tolist()], dtype=np.int64)
 
 
+@_acyclic
 def _weight_batches(batches: Iterator[pa.RecordBatch], head, gains) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
