@@ -38,7 +38,7 @@ def test_odd_rows_keep_their_place_and_columns(spark):
     common = "This line is found in far too many of the made-up documents"
     docs = [(i, f"head {i}\n  {common.upper()}\t\n\n{common}\ntail") for i in range(6)]
     docs += [(None, common), (20, None), (21, ""), (22, "short\nshort"), (5, "again\n" + common)]
-    df = frame(spark, docs).selectExpr("*", "'x' as keeper", "7 as a")
+    df = frame(spark, docs).selectExpr("*", "'x' as keeper", "7 as a", "8 as drop", "9 as Drop_", "1 as _lines")
     out = repeated_lines.drop_common_lines(df)
     assert out.columns == df.columns
     texts = {(r.doc_id, r.text) for r in out.collect()}

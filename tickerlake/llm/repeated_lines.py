@@ -38,10 +38,10 @@ def _lines(text: Column) -> Column:
 
 def common_lines(documents: DataFrame, min_length: int = MIN_LENGTH, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """(doc_id, drop): for each document that loses lines, the key hashes it loses."""
-    held = documents.where(F.col("doc_id").isNotNull()).select(
+    held = stored(documents.where(F.col("doc_id").isNotNull()).select(
         "doc_id", F.explode(F.array_distinct(F.filter(
-            F.transform(_lines(F.col("text")), lambda x: _key_hash(x, min_length)), lambda h: h.isNotNull()))).alias("h")) \
-        .select("doc_id", "h.a", "h.b")
+            F.transform(_lines(F.col("text")), lambda x: _key_hash(x, min_length)), lambda h: h.isNotNull()))).alias("h"))
+        .select("doc_id", "h.a", "h.b"), "line-hashes")
     common = held.groupBy("a", "b").agg(F.countDistinct("doc_id").alias("n"), F.max("doc_id").alias("keeper")) \
         .where(F.col("n") >= min_documents).select("a", "b", "keeper")
     common = stored(common, "common-lines")
@@ -49,29 +49,29 @@ def common_lines(documents: DataFrame, min_length: int = MIN_LENGTH, min_documen
         .agg(F.collect_set(F.struct("a", "b")).alias("drop"))
 
 
-def with_common_lines_cut(documents: DataFrame, min_length: int = MIN_LENGTH,
-                          min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """``documents`` with the columns ``_lines`` (all lines) and ``_kept`` (those that stay)."""
-    drop = stored(common_lines(documents, min_length, min_documents), "lines-to-drop").withColumnRenamed("drop", "_drop")
-    lines = _lines(F.col("text"))
-    kept = F.when(F.col("_drop").isNull(), lines).otherwise(F.filter(
-        lines, lambda x: ~F.coalesce(F.array_contains(F.col("_drop"), _key_hash(x, min_length)), F.lit(False))))
-    return documents.join(drop, "doc_id", "left").withColumns({"_lines": lines, "_kept": kept}).drop("_drop")
+def _with_lines_to_drop(documents: DataFrame, min_length: int, min_documents: int) -> tuple[DataFrame, Column]:
+    """``documents`` with a further column, and the lines of ``text`` that stay by it."""
+    name = "drop"
+    while name in map(str.lower, documents.columns):
+        name += "_"
+    drop = stored(common_lines(documents, min_length, min_documents), "lines-to-drop").withColumnRenamed("drop", name)
+    kept = F.when(F.col(name).isNull(), _lines(F.col("text"))).otherwise(F.filter(
+        _lines(F.col("text")), lambda x: ~F.coalesce(F.array_contains(F.col(name), _key_hash(x, min_length)), F.lit(False))))
+    # The list grows with the documents: one kind of join at every size keeps the cost in proportion.
+    return documents.join(drop.hint("merge"), "doc_id", "left"), kept
 
 
 def drop_common_lines(documents: DataFrame, min_length: int = MIN_LENGTH,
                       min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """``documents`` without common lines; a text that loses none, or is null, stays as it is."""
-    cut = with_common_lines_cut(documents, min_length, min_documents)
-    changed = F.size("_kept") < F.size("_lines")
-    return cut.withColumn("text", F.when(changed, F.array_join("_kept", "\n")).otherwise(F.col("text"))) \
-        .select(*documents.columns)
+    found, kept = _with_lines_to_drop(documents, min_length, min_documents)
+    changed = F.size(kept) < F.size(_lines(F.col("text")))
+    return found.withColumn("text", F.when(changed, F.array_join(kept, "\n")).otherwise(F.col("text"))).select(*documents.columns)
 
 
 def line_deduplicated_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, the number of its lines, of those dropped, and the hash of the remaining text."""
-    cut = with_common_lines_cut(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
-    return cut.select(
-        "doc_id", F.size("_lines").cast("long").alias("n_lines"),
-        (F.size("_lines") - F.size("_kept")).cast("long").alias("n_dropped"),
-        F.sha2(F.encode(F.array_join("_kept", "\n"), "UTF-8"), 256).alias("kept_sha256"))
+    found, kept = _with_lines_to_drop(read_table(spark, sf_dir, "documents").select("doc_id", "text"), MIN_LENGTH, MIN_DOCUMENTS)
+    cut = found.select("doc_id", F.size(_lines(F.col("text"))).cast("long").alias("n_lines"), kept.alias("kept"))
+    return cut.select("doc_id", "n_lines", (F.col("n_lines") - F.size("kept")).alias("n_dropped"),
+                      F.sha2(F.encode(F.array_join("kept", "\n"), "UTF-8"), 256).alias("kept_sha256"))
