@@ -40,6 +40,7 @@ from tickerlake.llm.words import hash_words, mix64, text_slices
 
 BUCKETS = 1 << 16
 LABELLED_DOCUMENTS = 100_000
+COUNTING_TASKS = 8
 SPAN = 256.0
 MISSED = 0.005
 CHANCE = 1e-7
@@ -120,8 +121,12 @@ def _harmless_batches(batches: Iterator[pa.RecordBatch], suspects) -> Iterator[p
 
 
 def _insults(labelled: DataFrame) -> np.ndarray:
-    """Hashes of the phrases that are almost exclusive to toxic examples, in order."""
-    size = {r.toxic: (r.texts, r.length) for r in labelled.where("toxic in (0, 1)").groupBy("toxic").agg(
+    """Hashes of the phrases that are almost exclusive to toxic examples, in order.
+
+    Phrases are counted in ``COUNTING_TASKS`` tasks, as each sends a count for every suspected one.
+    """
+    labelled = stored(labelled.where("toxic in (0, 1)").select("text", "toxic"), "labelled-texts")
+    size = {r.toxic: (r.texts, r.length) for r in labelled.groupBy("toxic").agg(
         F.count(F.lit(1)).alias("texts"), F.sum(F.coalesce(F.length("text"), F.lit(0))).alias("length")).collect()}
     (n_toxic, toxic_length), (n_harmless, harmless_length) = size.get(1, (0, 0)), size.get(0, (0, 0))
     if not toxic_length or not harmless_length:
@@ -134,7 +139,8 @@ def _insults(labelled: DataFrame) -> np.ndarray:
     order = np.argsort(phrases)
     phrases, toxic = phrases[order], found["n"].to_numpy(np.float64)[order]
     suspects = labelled.sparkSession.sparkContext.broadcast(phrases)
-    met = labelled.where("toxic = 0").mapInArrow(lambda batches: _harmless_batches(batches, suspects), "phrase long, n long") \
+    met = labelled.where("toxic = 0").repartition(COUNTING_TASKS).mapInArrow(
+        lambda batches: _harmless_batches(batches, suspects), "phrase long, n long") \
         .groupBy("phrase").agg(F.sum("n").alias("n")).toPandas()
     harmless = np.zeros(len(phrases))
     harmless[np.searchsorted(phrases, met["phrase"].to_numpy(np.int64).view(np.uint64))] = met["n"]
