@@ -33,7 +33,9 @@ from tickerlake.llm.frames import if_small, numbered, read_table, stored
 
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 0
-CACHED_WORDS = 500_000
+CACHED_WORDS = 100_000
+#: A task holds the ids of about so many tokens before it hands them on.
+HELD_TOKENS = 1 << 19
 VOCABULARY = "word_bpe_49k.json"
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -62,9 +64,9 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(vocabulary_json)
         self.letters = _byte_letters()
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         self.ids: dict[str, bytes] = {"": b""}
         self.letter_ids: dict[str, bytes] = {"": b""}
 
@@ -94,7 +96,7 @@ class WordTokenizer:
         new = set(words).difference(self.ids)
         if new:
             if len(self.ids) > CACHED_WORDS:
-                self._forget()
+                self.forget()
                 new = set(words) - {""}
             self._learn(list(new))
         return b"".join(map(self.ids.__getitem__, words))
@@ -103,6 +105,18 @@ class WordTokenizer:
 _tokenizers: dict[int, WordTokenizer] = {}
 
 
+def _piece_batch(rows: list[tuple], with_ids: bool) -> pa.RecordBatch:
+    *columns, ids = list(zip(*rows)) or [[]] * 6
+    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
+    arrays = [pa.array(c, t) for c, t in zip(columns, types)]
+    names = ["doc_id", "piece", "start", "length", "ids_crc32"]
+    if with_ids:
+        offsets = pa.array(np.cumsum([0, *(len(x) // 4 for x in ids)]), pa.int32())
+        arrays.append(pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(ids), "<i4"), pa.int32())))
+        names.append("ids")
+    return pa.RecordBatch.from_arrays(arrays, names=names)
+
+
 def _piece_batches(batches: Iterator[pa.RecordBatch], vocabulary, length: int, with_ids: bool) -> Iterator[pa.RecordBatch]:
     json_text = vocabulary.value
     key = zlib.crc32(json_text.encode())
@@ -110,25 +124,21 @@ def _piece_batches(batches: Iterator[pa.RecordBatch], vocabulary, length: int, w
         _tokenizers[key] = WordTokenizer(json_text)
     tokenizer = _tokenizers[key]
     end = np.array([END_OF_TEXT], "<u4").tobytes()
+    rows: list[tuple] = []
+    held = 0
     for batch in batches:
-        rows: list[tuple] = []
-        ids: list[np.ndarray] = []
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
             tokens = tokenizer.encode(text.as_py() or "") + end
             for k, at in enumerate(range(0, len(tokens), 4 * length)):
                 part = tokens[at:at + 4 * length]
-                rows.append((doc_id, k, at // 4, len(part) // 4, zlib.crc32(part)))
-                if with_ids:
-                    ids.append(np.frombuffer(part, "<i4"))
-        columns = list(zip(*rows)) or [[]] * 5
-        types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
-        arrays = [pa.array(c, t) for c, t in zip(columns, types)]
-        names = ["doc_id", "piece", "start", "length", "ids_crc32"]
-        if with_ids:
-            offsets = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
-            arrays.append(pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ids) if ids else [], pa.int32())))
-            names.append("ids")
-        yield pa.RecordBatch.from_arrays(arrays, names=names)
+                rows.append((doc_id, k, at // 4, len(part) // 4, zlib.crc32(part), part if with_ids else b""))
+                held += len(part) // 4
+                if held >= HELD_TOKENS:
+                    yield _piece_batch(rows, with_ids)
+                    rows, held = [], 0
+    yield _piece_batch(rows, with_ids)
+    # The worker lives on and may serve other jobs.
+    tokenizer.forget()
 
 
 def token_pieces(documents: DataFrame, vocabulary_path: str, length: int = SEQUENCE_TOKENS,
