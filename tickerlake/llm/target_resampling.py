@@ -34,7 +34,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.llm.frames import ordered_numbers, read_table, stored
+from tickerlake.llm.frames import kth_largest, ordered_numbers, read_table, stored
 
 BUCKETS = 10_000
 LEAST_WORDS = 20
@@ -121,7 +121,11 @@ def frequent_features(texts: DataFrame) -> Head:
     counted = stored(texts.mapInArrow(_frequent_batches, "feature binary, n long").groupBy("feature").agg(F.sum("n").alias("n")),
                      "frequent-features")
     is_pair = F.locate(" ", F.decode("feature", "ISO-8859-1")) > 0
-    top = lambda rows, n: [bytes(r.feature) for r in rows.orderBy(F.desc("n"), "feature").limit(n).collect()]
+
+    def top(rows: DataFrame, most: int) -> list[bytes]:
+        least = kth_largest(rows, "n", most + 1) if rows.count() > most else 0
+        return [bytes(r.feature) for r in rows.where(F.col("n") > least).collect()]
+
     return Head(top(counted.where(~is_pair), HEAD_WORDS), top(counted.where(is_pair), HEAD_PAIRS))
 
 
