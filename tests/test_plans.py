@@ -29,3 +29,10 @@ def test_top_movers_uses_group_limit(spark, data_root):
     d = os.path.join(data_root, "sf0.001")
     df = jobs.top_movers(spark, d)
     assert "WindowGroupLimit" in df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_run_tables_read_raw_bars_once(spark, data_root):
+    d = os.path.join(data_root, "sf0.001")
+    for job in (jobs.feature_table, jobs.indicator_table):
+        plan = plan_text(job(spark, d))
+        assert plan.count("bars_raw.parquet") == 1 and plan.count("Exchange hashpartitioning(run_id") <= 3

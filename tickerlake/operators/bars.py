@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from tickerlake.functions.columns import local_trading_day, nan_to_null
 
 # Value columns of a bar, in table order.
+REQUEST_BUCKET_DAYS = 128
 BAR_VALUES = ["open", "high", "low", "close", "volume", "dividends", "stock_splits"]
 
 
@@ -53,7 +54,12 @@ def run_bars(bars_raw: DataFrame, keep_received_at: bool = True) -> DataFrame:
     NaN becomes NULL.  Rows without a valid day are dropped (see
     :func:`quarantine`).  Extra source columns pass through.
     """
-    clean = nan_as_null(with_trading_day(bars_raw)).where(F.col("date").isNotNull())
+    return run_days(bars_raw, keep_received_at).where(F.col("date").isNotNull())
+
+
+def run_days(bars_raw: DataFrame, keep_received_at: bool = True) -> DataFrame:
+    """The run bars, and one row with a NULL date for each run that delivered invalid days."""
+    clean = nan_as_null(with_trading_day(bars_raw))
     extras = _extra_columns(clean, _RAW_BOOKKEEPING + BAR_VALUES)
     tail = ["symbol"] + (["received_at"] if keep_received_at else [])
     ranked = F.struct(*[F.col(c) for c in ["volume", "close", "open", "high", "low",
@@ -162,16 +168,20 @@ def scan_requests(current: DataFrame, fetch_runs: DataFrame) -> DataFrame:
     """For each request, the current bars of its symbol in ``[start_date, end_date)``.
 
     The symbol must match exactly; requests whose end is not after their start
-    give no rows.  This is a range join: it is an equi-join on ``symbol`` plus a
-    date filter, so each symbol's bars meet only that symbol's requests.
+    give no rows.  This is an interval join by buckets of ``REQUEST_BUCKET_DAYS``
+    days: a request has a row for each bucket that it touches and meets the
+    symbol's bars of that bucket only.  So a symbol that is requested again and
+    again is spread over many join keys.
     """
+    bucket = lambda date: F.floor(F.unix_date(date) / REQUEST_BUCKET_DAYS)
     runs = fetch_runs.select(
         "run_id", F.col("symbol").alias("_sym"),
         F.try_to_date("start_date", "yyyy-MM-dd").alias("_start"),
         F.try_to_date("end_date", "yyyy-MM-dd").alias("_end"),
     ).where(F.col("_end") > F.col("_start"))
-    bars = current.drop("run_id") if "run_id" in current.columns else current
-    joined = bars.join(runs, (bars["symbol"] == runs["_sym"]) & (bars["date"] >= runs["_start"])
-                       & (bars["date"] < runs["_end"]))
-    cols = [c for c in bars.columns if c not in ("symbol", "date")]
+    bars = current.drop("run_id").withColumn("_bucket", bucket(F.col("date")))
+    runs = runs.withColumn("_in", F.explode(F.sequence(bucket(F.col("_start")), bucket(F.date_sub("_end", 1)))))
+    joined = bars.join(runs, (bars["symbol"] == runs["_sym"]) & (bars["_bucket"] == runs["_in"])
+                       & (bars["date"] >= runs["_start"]) & (bars["date"] < runs["_end"]))
+    cols = [c for c in bars.columns if c not in ("symbol", "date", "_bucket")]
     return joined.select("run_id", "symbol", "date", *cols)

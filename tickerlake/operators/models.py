@@ -55,7 +55,7 @@ FEATURES = [
 ]
 
 
-def _materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame) -> DataFrame:
     """Checkpoint model inputs once: fitting scans its input several times."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
@@ -75,7 +75,7 @@ def next_day_direction(ind: DataFrame, split_date: str = "2026-01-01", reg: floa
     """Probability that the next close is higher, trained before ``split_date``, scored from it on."""
     nxt = F.lead("close").over(_w())
     rows = with_features(ind).withColumn("label", F.when(nxt.isNotNull(), (nxt > F.col("close")).cast("int")))
-    rows = _materialize(rows.where(F.col("label").isNotNull()))
+    rows = materialize(rows.where(F.col("label").isNotNull()))
     train = rows.where(F.col("date") < F.lit(split_date).cast("date"))
     test = rows.where(F.col("date") >= F.lit(split_date).cast("date"))
     if train.isEmpty():
@@ -96,7 +96,7 @@ def next_day_return_forecast(ind: DataFrame, reg: float = 0.1) -> DataFrame:
     the forecast and the model's in-sample mean absolute error.
     """
     nxt = F.lead("daily_return").over(_w())
-    rows = _materialize(with_features(ind).withColumn("label", nxt))
+    rows = materialize(with_features(ind).withColumn("label", nxt))
     train = rows.where(F.col("label").isNotNull())
     if train.isEmpty():
         return rows.limit(0).select("symbol", "date", F.lit(None).cast("double").alias("forecast_return"),
@@ -110,37 +110,43 @@ def next_day_return_forecast(ind: DataFrame, reg: float = 0.1) -> DataFrame:
         "symbol", "date", F.col("prediction").alias("forecast_return"), F.lit(mae).alias("train_mae"))
 
 
-def volatility_forecast(ind: DataFrame, horizon: int = 21, reg: float = 0.01) -> DataFrame:
-    """Forecast of the daily-return volatility over the next ``horizon`` bars.
+VOLATILITY_FEATURES = ["v_level", "v_10", "v_21", "v_63"]
+
 
-    A linear model of log realized volatility on recent realized volatility
-    (10, 21 and 63 bars), range width and trend strength; made on every
-    symbol's latest bar and returned with the current realized volatility.
+def with_volatility_features(ind: DataFrame, horizon: int) -> DataFrame:
+    """Add the return volatility of the next ``horizon`` bars, if all exist, that of the last 21, and the model's features.
+
+    Features are logs of mean absolute returns, which a single jump moves less
+    than a deviation: over the symbol's history, and over the last bars as a
+    share of that, from a tenth on so that suspensions don't rule the fit.
     """
-    r = F.col("daily_return")
-    future = _w().rowsBetween(1, horizon)
-    past = {n: _w().rowsBetween(-(n - 1), 0) for n in (10, 21, 63)}
+    r, so_far = F.col("daily_return"), _w().rowsBetween(Window.unboundedPreceding, 0)
+    future, past = _w().rowsBetween(1, horizon), {n: _w().rowsBetween(1 - n, 0) for n in (10, 21, 63)}
     rows = ind.withColumns({
         "_future_vol": F.when(F.count(r).over(future) == horizon, F.stddev_samp(r).over(future)),
-        **{f"_vol{n}": F.stddev_samp(r).over(w) for n, w in past.items()},
-        "_range": safe_ratio(F.col("high") - F.col("low"), F.col("close")),
+        "_vol21": F.stddev_samp(r).over(past[21]),
+        "_all": F.avg(F.abs(r)).over(so_far),
+        **{f"_last{n}": F.avg(F.abs(r)).over(w) for n, w in past.items()},
     })
-    cols = {
-        "v_log10": F.log(F.greatest(F.col("_vol10"), F.lit(1e-6))),
-        "v_log21": F.log(F.greatest(F.col("_vol21"), F.lit(1e-6))),
-        "v_log63": F.log(F.greatest(F.col("_vol63"), F.lit(1e-6))),
-        "v_range": F.log(F.greatest(F.col("_range"), F.lit(1e-6))),
-        "v_adx": F.col("adx") / 100,
-        "v_boll": F.log(F.greatest(safe_ratio(F.col("boll_ub") - F.col("boll_lb"), F.col("boll")), F.lit(1e-6))),
-    }
-    rows = _materialize(rows.withColumns({k: F.coalesce(v, F.lit(0.0)) for k, v in cols.items()}))
+    level = F.greatest(F.col("_all"), F.lit(1e-6))
+    shares = {f"v_{n}": F.log(F.greatest(F.col(f"_last{n}") / level, F.lit(0.1))) for n in past}
+    return rows.withColumns({"v_level": F.log(level)} | shares).fillna(0.0, VOLATILITY_FEATURES)
+
+
+def volatility_forecast(ind: DataFrame, horizon: int = 21, reg: float = 0.01) -> DataFrame:
+    """Forecast of the daily-return volatility over the next ``horizon`` bars.
+
+    A linear model of log realized volatility on the size of past returns, made
+    on every symbol's latest bar and returned with the current realized volatility.
+    """
+    rows = materialize(with_volatility_features(ind, horizon))
     train = rows.where(F.col("_future_vol") > 0).withColumn("label", F.log("_future_vol"))
     if train.isEmpty():
         none = F.lit(None).cast("double")
         return rows.limit(0).select("symbol", "date", F.col("_vol21").alias("realized_vol_21"),
                                     none.alias("forecast_vol"), none.alias("forecast_vol_annual"))
     lin = LinearRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0)
-    model = Pipeline(stages=_assembler(list(cols)) + [lin]).fit(train)
+    model = Pipeline(stages=_assembler(VOLATILITY_FEATURES) + [lin]).fit(train)
     latest = rows.withColumn("_last", F.max("date").over(Window.partitionBy("symbol"))).where(
         F.col("date") == F.col("_last"))
     return model.transform(latest).select(

@@ -20,13 +20,15 @@ def same_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
     return reduce(Column.__and__, [left[k].eqNullSafe(right[f"_{k}"]) for k in keys])
 
 
-def value_positions(df: DataFrame, group: list[str], value: str) -> DataFrame:
+def value_positions(df: DataFrame, group: list[str], value: str, place: Column | None = None, weight: str | None = None) -> DataFrame:
     """Per group and distinct non-NULL ``value``: its rows ``n``, the rows ``below`` it and the group's ``total``.
 
     Ranges are even between -1 and 1, where daily returns lie; what lies beyond shares the outermost two.
+    Other values come with their ``place`` there, which must not fall as they rise.  A row counts as often as
+    its ``weight`` says, if there is one.
     """
-    within = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col(value)))
-    counts = df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("n")).withColumn(
+    within = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col(value) if place is None else place))
+    counts = df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.sum(F.lit(1) if weight is None else weight).alias("n")).withColumn(
         "range", F.floor(within * RANGES_PER_UNIT).cast("int"))
     lower = Window.partitionBy(*group).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.groupBy(*group, "range").agg(F.sum("n").alias("_n")).select(

@@ -169,6 +169,27 @@ def run_status(fetch_runs: DataFrame, bars_raw: DataFrame) -> DataFrame:
     return status_from_stats(fetch_runs, run_bar_stats(bars_raw))
 
 
+def published_table_audit(published: DataFrame, current: DataFrame) -> DataFrame:
+    """Per symbol with current bars: how its published rows differ from them.
+
+    Both tables are matched by day, published rows of one day together, so the
+    comparison holds for repeated days and is spread over many keys for a symbol
+    with many rows.  A NULL close or volume equals NULL and nothing else.
+    """
+    key = ["symbol", "date"]
+    copies = published.groupBy(*key, "close", "volume").agg(F.count(F.lit(1)).alias("n"))
+    bars = current.select(*key, F.col("close").alias("_close"), F.col("volume").alias("_volume"), F.lit(True).alias("_has"))
+    same = F.col("close").eqNullSafe(F.col("_close")) & F.col("volume").eqNullSafe(F.col("_volume"))
+    days = bars.join(copies, key, "full").groupBy(*key).agg(
+        F.max("_has").alias("has"), F.coalesce(F.sum("n"), F.lit(0)).alias("n"),
+        F.coalesce(F.sum(F.when(F.col("_has") & ~same, F.col("n"))), F.lit(0)).alias("outdated"))
+    has, n = F.coalesce("has", F.lit(False)), F.col("n")
+    out = days.groupBy("symbol").agg(
+        F.count_if(has).alias("n_current"), F.sum(n).alias("n_published"), F.count_if(has & (n == 0)).alias("n_missing"),
+        F.sum(F.greatest(n - 1, F.lit(0))).alias("n_repeated"), F.sum("outdated").alias("n_outdated"))
+    return out.where("n_current > 0").withColumn("in_sync", F.expr("n_missing + n_repeated + n_outdated = 0"))
+
+
 def late_bar_report(rows: DataFrame) -> DataFrame:
     """Per run: valid rows, rows that arrived after a newer day of their symbol, and by how much.
 

@@ -20,6 +20,7 @@ from tickerlake.operators import bars as B
 from tickerlake.operators import correlation as C
 from tickerlake.operators import models as M
 from tickerlake.operators import quality as Q
+from tickerlake.operators import research as X
 from tickerlake.operators import signals as S
 from tickerlake.operators.features import FEATURE_COLUMNS, add_features, gate_missing_close
 from tickerlake.operators.indicators import add_indicators
@@ -295,8 +296,11 @@ def current_indicator_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adjusted_indicator_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicator table over split-adjusted bars, so that nothing jumps on a split day; written by symbol."""
-    rows = indicator_rows(A.split_adjusted_bars(gated_current(spark, data_dir)), "factor")
-    return stored_table(spark, rows, "adjusted_indicator_table")
+    return stored_table(spark, adjusted_indicator_rows(spark, data_dir), "adjusted_indicator_table")
+
+
+def adjusted_indicator_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return indicator_rows(A.split_adjusted_bars(gated_current(spark, data_dir)), "factor")
 
 
 PERIOD_INDICATORS = ["rsi_6", "rsi_50", "close_10_sma", "close_200_sma", "cci_40", "wr_28", "ema_5", "ema_200",
@@ -352,8 +356,7 @@ def bar_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- per-run tables
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, bars = R.ok_run_bars(tables.fetch_runs(spark, data_dir), tables.bars_raw(spark, data_dir))
-    return R.run_feature_table(bars)
+    return R.run_feature_table(R.passing_run_bars(tables.fetch_runs(spark, data_dir), tables.bars_raw(spark, data_dir)))
 
 
 def indicator_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -361,17 +364,17 @@ def indicator_table(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = tables.fetch_runs(spark, data_dir)
     names = Q.unknown_indicator_report(runs).select("name").distinct()
     Q.log_rows(names, logging.WARNING, "unknown indicator %r skipped", ["name"])
-    _, bars = R.ok_run_bars(runs, tables.bars_raw(spark, data_dir))
-    return R.run_indicator_table(bars.drop("indicators"), runs)
+    return R.run_indicator_table(R.passing_run_bars(runs, tables.bars_raw(spark, data_dir)), runs)
 
 
 def _published(spark: SparkSession, data_dir: str, indicators: bool) -> tuple[DataFrame, DataFrame]:
     runs = tables.fetch_runs(spark, data_dir)
-    status, bars = R.ok_run_bars(runs, tables.bars_raw(spark, data_dir))
+    bars_raw = tables.bars_raw(spark, data_dir)
     shared_dir(spark)
-    plan = R.publish_plan(status).checkpoint(eager=True)
+    plan = R.publish_plan(Q.run_status(runs, bars_raw)).checkpoint(eager=True)
     sizes = R.published_file_rows(plan)
-    surviving = R.published_rows(bars.drop("indicators"), plan)
+    # Surviving runs have passed validation.
+    surviving = R.published_rows(B.run_bars(bars_raw, keep_received_at=False), plan)
     if indicators:
         return R.run_indicator_table(surviving, runs), sizes
     return R.run_feature_table(surviving).drop("open", "high", "low"), sizes
@@ -395,6 +398,11 @@ def published_technical_indicators(spark: SparkSession, data_dir: str) -> DataFr
     return _publish_and_read(spark, rows, sizes, "technical_indicators")
 
 
+def published_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol: whether the published feature table agrees with the current bars."""
+    return Q.published_table_audit(published_feature_data(spark, data_dir), current(spark, data_dir))
+
+
 # ---------------------------------------------------------------- analytics
 
 def _returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -540,8 +548,25 @@ def next_day_direction_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def next_day_return_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.next_day_return_forecast(current_indicator_rows(spark, data_dir))
+    return M.next_day_return_forecast(adjusted_indicator_rows(spark, data_dir))
 
 
 def volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.volatility_forecast(current_indicator_rows(spark, data_dir))
+    return M.volatility_forecast(adjusted_indicator_rows(spark, data_dir))
+
+
+# ---------------------------------------------------------------- research
+
+def predictive_power(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per indicator and year: how well it orders symbols by their next return."""
+    return X.predictive_power(adjusted_indicator_rows(spark, data_dir))
+
+
+def momentum_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per exchange and month: the return of holding the past year's winners."""
+    return X.momentum_portfolio(A.split_adjusted_close(gated_current(spark, data_dir)), tables.tickers(spark, data_dir))
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By month: errors of the return and volatility forecasts on bars that their models had not seen."""
+    return X.forecast_backtest(adjusted_indicator_rows(spark, data_dir))

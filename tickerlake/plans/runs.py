@@ -20,14 +20,14 @@ of runs is aggregated map-side rather than sorted in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.config import DEFAULT_CHUNK_SIZE, INDICATOR_OUTPUTS, WRITE_APPEND, WRITE_EMPTY, WRITE_TRUNCATE
-from tickerlake.operators.bars import run_bars
+from tickerlake.operators.bars import run_days
 from tickerlake.operators.features import FEATURE_COLUMNS, add_features
 from tickerlake.operators.indicators import add_indicators
-from tickerlake.operators.quality import STATUS_OK, run_status
+from tickerlake.operators.quality import STATUS_OK, missing_required, run_status
 
 FEATURE_TABLE_COLUMNS = ["run_id", "symbol", "date", "open", "high", "low", "close", "volume"] + FEATURE_COLUMNS
 INDICATOR_TABLE_COLUMNS = ["run_id", "symbol", "date", "close", "low_14", "high_14",
@@ -36,12 +36,17 @@ INDICATOR_TABLE_COLUMNS = ["run_id", "symbol", "date", "close", "low_14", "high_
                            "dx", "adx", "adxr", "wr_14", "ema_20"]
 
 
-def ok_run_bars(fetch_runs: DataFrame, bars_raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Statuses of all runs, and the bars of the runs that passed validation."""
-    status = run_status(fetch_runs, bars_raw)
-    ok = status.where(F.col("status") == STATUS_OK).select("run_id", "indicators")
-    bars = run_bars(bars_raw, keep_received_at=False).join(ok, "run_id", "left_semi")
-    return status, bars
+def passing_run_bars(fetch_runs: DataFrame, bars_raw: DataFrame) -> DataFrame:
+    """The bars of the runs that pass validation, from one pass over the raw bars.
+
+    A run's days are checked where its series is gathered for the window
+    functions that follow, so nothing is shuffled for it.
+    """
+    run, valid = Window.partitionBy("run_id"), F.col("date").isNotNull()
+    days = run_days(bars_raw, keep_received_at=False).withColumn(
+        "_fails", F.max(~valid | F.col("close").isNull()).over(run))
+    complete = fetch_runs.where(F.size(missing_required(F.col("header"))) == 0).select("run_id")
+    return days.where(~F.col("_fails")).drop("_fails").join(complete, "run_id", "left_semi")
 
 
 def run_feature_table(bars: DataFrame) -> DataFrame:

@@ -624,3 +624,45 @@ SELECT run_id, sum(n) AS n_read, count(*) FILTER (WHERE date IS NOT NULL) AS n_k
   coalesce(sum(n) FILTER (WHERE date IS NULL), 0) AS n_quarantined,
   coalesce(sum(n - 1) FILTER (WHERE date IS NOT NULL), 0) AS n_collapsed
 FROM d GROUP BY run_id"""
+
+PUBLISHED_TABLE_AUDIT_SQL = _RUN_FEATURES + """,
+pub AS (SELECT symbol, date, close, volume FROM feat WHERE run_id IN (SELECT run_id FROM plan2 WHERE survives)),
+bars AS (SELECT symbol, count(*) AS n_current FROM cur GROUP BY symbol),
+missing AS (SELECT symbol, count(*) AS n FROM cur ANTI JOIN pub USING (symbol, date) GROUP BY symbol),
+held AS (SELECT p.symbol, count(*) AS n, count(*) - count(DISTINCT p.date) AS n_repeated,
+           count(*) FILTER (c.close IS DISTINCT FROM p.close OR c.volume IS DISTINCT FROM p.volume) AS n_outdated
+         FROM pub p JOIN cur c ON p.symbol = c.symbol AND p.date = c.date GROUP BY p.symbol)
+SELECT symbol, n_current, coalesce(held.n, 0) AS n_published, coalesce(missing.n, 0) AS n_missing,
+  coalesce(n_repeated, 0) AS n_repeated, coalesce(n_outdated, 0) AS n_outdated,
+  coalesce(missing.n, 0) + coalesce(n_repeated, 0) + coalesce(n_outdated, 0) = 0 AS in_sync
+FROM bars LEFT JOIN missing USING (symbol) LEFT JOIN held USING (symbol)"""
+
+MOMENTUM_PORTFOLIO_SQL = WITH_BASE + """,
+adjusted AS (SELECT symbol, date, close / coalesce(product(CASE WHEN stock_splits > 0 THEN stock_splits END) OVER (
+    PARTITION BY symbol ORDER BY date ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 1.0) AS adj FROM gated),
+closes AS (SELECT exchange, symbol, year(date) * 12 + month(date) - 1 AS m, arg_max(adj, date) AS v
+           FROM adjusted JOIN tickers USING (symbol) GROUP BY ALL),
+eligible AS (SELECT a.exchange, a.symbol, a.m + 1 AS m, a.v AS last, a.v / b.v AS momentum
+             FROM closes a JOIN closes b ON a.symbol = b.symbol AND b.m = a.m - 12
+             WHERE a.v > 0 AND b.v > 0 AND (a.exchange, a.m + 1) IN (SELECT (exchange, m) FROM closes)),
+placed AS (SELECT *, count(*) OVER (PARTITION BY exchange, m) AS n,
+             row_number() OVER (PARTITION BY exchange, m ORDER BY momentum DESC, symbol) AS place FROM eligible),
+months AS (SELECT p.exchange, p.m, any_value(p.n) AS n_eligible, count(*) AS n_held, avg(coalesce(c.v / p.last - 1, 0)) AS r
+           FROM placed p LEFT JOIN closes c ON p.symbol = c.symbol AND p.m = c.m WHERE place <= ceil(n / 5) GROUP BY p.exchange, p.m)
+SELECT exchange, CAST(m // 12 AS BIGINT) AS year, CAST(m % 12 + 1 AS BIGINT) AS month, n_eligible, n_held, r AS portfolio_return,
+  product(1 + r) OVER (PARTITION BY exchange ORDER BY m) AS equity FROM months"""
+
+PREDICTIVE_POWER_SQL = f"""
+WITH ind AS ({ADJUSTED_INDICATOR_TABLE_SQL}),
+future AS (SELECT date, lead(daily_return) OVER (PARTITION BY symbol ORDER BY date) AS target,
+             daily_return, rsi_14, cci_20, stoch_k, stoch_d, dx, adx, adxr FROM ind),
+pairs AS (SELECT date, indicator, round_even(value * 1e6, 0) AS x, round_even(target * 1e6, 0) AS y
+          FROM (UNPIVOT future ON daily_return, rsi_14, cci_20, stoch_k, stoch_d, dx, adx, adxr INTO NAME indicator VALUE value)
+          WHERE target IS NOT NULL),
+ranks AS (SELECT indicator, date,
+            rank() OVER (PARTITION BY indicator, date ORDER BY x) + count(*) OVER (PARTITION BY indicator, date, x) / 2.0 AS rx,
+            rank() OVER (PARTITION BY indicator, date ORDER BY y) + count(*) OVER (PARTITION BY indicator, date, y) / 2.0 AS ry FROM pairs),
+days AS (SELECT indicator, date, CASE WHEN min(rx) < max(rx) AND min(ry) < max(ry) THEN corr(rx, ry) END AS ic
+         FROM ranks GROUP BY indicator, date HAVING count(*) >= 5)
+SELECT indicator, CAST(year(date) AS BIGINT) AS year, count(ic) AS n_days, avg(ic) AS mean_ic, stddev_samp(ic) AS stddev_ic
+FROM days WHERE ic IS NOT NULL GROUP BY ALL"""
