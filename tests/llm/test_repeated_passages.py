@@ -2,6 +2,8 @@ import hashlib
 import os
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import frame, prose, stored_documents
@@ -51,3 +53,23 @@ def test_passages_of_all_lengths_and_odd_rows(spark, tmp_path):
     rows = repeated_passages.passage_deduplicated_digests(spark, str(tmp_path)).collect()
     assert digests(rows) == brute_force(docs)
     assert repeated_passages.remove_repeated_passages(frame(spark, docs).limit(0)).count() == 0
+
+
+def test_many_different_texts_around_one_common_string_stay():
+    """A common string with a very low hash is the anchor of all windows around it, 300,000 different ones."""
+    rng = np.random.default_rng(1)
+    letters = rng.integers(97, 123, 2_000_000, dtype=np.uint8)
+    runs = repeated_passages.Runs(letters[:100], np.array([0, 100]))
+    runs.sums = np.concatenate([[np.uint64(0)], np.cumsum(repeated_passages._VALUES[letters] * repeated_passages.powers(
+        repeated_passages._BASE, len(letters)), dtype=np.uint64)])
+    runs.inverse = repeated_passages.powers(repeated_passages._INVERSE, len(letters) + 1)
+    starts = np.arange(len(letters) - 24)
+    at = int(runs.hashes(starts, starts + 24).argmin())
+    n = 300_000
+    sides = rng.integers(97, 123, (n, 52), dtype=np.uint8)
+    texts = np.concatenate([sides[:, :26], np.tile(letters[at:at + 24], (n, 1)), sides[:, 26:]], axis=1)
+    batch = pa.RecordBatch.from_arrays([pa.array(np.arange(n)), pa.array(np.arange(n)), pa.array([t.tobytes().decode() for t in texts])],
+                                       names=["doc_id", "row_key", "text"])
+    packed = pa.Table.from_batches(repeated_passages._run_batches(iter([batch]), 1))
+    told = repeated_passages._first_holders(packed, 1)
+    assert not any(repeated_passages.REPEATED in codes for codes in told.column("codes").to_pylist())

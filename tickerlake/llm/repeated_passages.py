@@ -15,11 +15,11 @@ significant digit first:
   they do, as at the ends of copied passages, the first holders' single windows
   are sorted by all 50 bytes.
 
-Each pass ships only digits, twelve bytes for a run or eight for a window, and
+Each pass ships only digits, sixteen bytes for a run or a window, and
 sorts them by ranges of their hashes.  Documents are dealt into groups of a few
 megabytes, and a range sends each group one row of answers.  Answers keep the
 order of the text, so that a document can match them with what it finds again in
-itself.  Digits are compared by hashes of 64 bits and more.
+itself.  Texts are compared by hashes of 64 bits, those of runs beside their anchor's.
 
 Nulls and odd rows: a null text is empty.  Rows that share a ``doc_id`` are parts
 of one document and repeat nothing of each other.  Rows with a null ``doc_id``
@@ -42,6 +42,7 @@ WINDOW = 50
 ANCHOR = 24
 SIDE = (WINDOW - ANCHOR) // 2
 RANGE_BYTES = 12 << 20
+_LOW = np.uint64(0xFFFFFFFF)
 GROUP_BYTES = 4 << 20
 REPEATED, UNSURE = 1, 2
 
@@ -120,11 +121,12 @@ _SPAN_SCHEMA = "doc_id long, spans array<struct<start: long, end: long>>, kept b
 
 def _run_batches(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint32))]
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64))]
         for first, raw, offsets in text_slices(batch.column("text")):
             runs = Runs(raw, offsets)
             digits = (runs.anchor << np.uint64(32)) | (runs.content >> np.uint64(32))
-            found.append((_range_of(runs.anchor, ranges), runs.text + first, digits, runs.sides))
+            sides = (runs.sides.astype(np.uint64) << np.uint64(32)) | (runs.content & _LOW)
+            found.append((_range_of(runs.anchor, ranges), runs.text + first, digits, sides))
         yield _packed(batch, *map(np.concatenate, zip(*found)))
 
 
@@ -156,11 +158,13 @@ def _first_holders(table: pa.Table, groups: int) -> pa.Table:
     doc_ids, row_keys = _joined(table, "doc_ids", np.int64), _joined(table, "row_keys", np.int64)
     sizes, digits = _joined(table, "sizes", np.int32), _joined(table, "digits", np.uint64)
     owners = np.repeat(doc_ids, sizes)
-    order = np.lexsort((owners, digits))
-    digit, owner = digits[order], owners[order]
-    new = np.append(True, digit[1:] != digit[:-1])
+    # The anchor and half of the run's hash; the sides and the other half.
+    sides = _joined(table, "sides", np.uint64)
+    order = np.lexsort((owners, sides & _LOW, digits))
+    digit, owner, rest = digits[order], owners[order], sides[order] & _LOW
+    new = np.append(True, (digit[1:] != digit[:-1]) | (rest[1:] != rest[:-1]))
     group, heads = np.cumsum(new) - 1, np.flatnonzero(new)
-    sides = _joined(table, "sides", np.uint32)[order[heads]]
+    sides = (sides[order[heads]] >> np.uint64(32)).astype(np.uint32)
     unsure = _side_sharers(digit[heads] >> np.uint64(32), owner[heads], sides)
     codes = np.zeros(len(digits), dtype=np.uint8)
     codes[order] = np.where(owner > owner[heads][group], REPEATED, np.where(unsure[group], UNSURE, 0))
@@ -223,7 +227,7 @@ def _windows(docs: pa.Table, told: pa.Table, ranges: int) -> pa.Table:
     for first, _, _, _, _, _, text, windows in _coded_slices(docs, told, ranges):
         found.append((_range_of(windows, ranges), text + first, windows))
     place, text, windows = map(np.concatenate, zip(*found))
-    return pa.Table.from_batches([_packed(docs, place, text, windows, np.zeros(len(windows), np.uint32))])
+    return pa.Table.from_batches([_packed(docs, place, text, windows, np.zeros(len(windows), np.uint64))])
 
 
 def _spans(docs: pa.Table, told: pa.Table, ranges: int) -> pa.Table:
