@@ -80,9 +80,10 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int
 
 
 def word_endings(raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The last two bytes of every word (the last alone for a one-byte word) as one number, in order."""
+    """The last two bytes of every word (the last alone for a one-byte word) as one number, in order; A-Z count as a-z."""
     if not len(raw):
         return np.zeros(0, np.int64)
+    raw = np.where((raw >= ord("A")) & (raw <= ord("Z")), raw + np.uint8(32), raw)
     solid = ~_SPACES[raw]
     last = solid.copy()
     last[:-1] &= ~solid[1:]
