@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tickerlake.operators import correlation
 from tickerlake.operators.correlation import connected_components
 from tickerlake.operators.models import kmeans_fixed_point
 from tickerlake.plans import jobs
@@ -98,3 +99,13 @@ def test_correlation_blocks_do_not_change_pairs(spark, data_root):
     assert len(small) == len(whole) > 0
     assert (small[key] == whole[key]).all().all() and (small.symbol_a < small.symbol_b).all()
     assert np.allclose(small["corr"], whole["corr"], equal_nan=True)
+
+
+def test_long_chain_needs_few_rounds(spark, monkeypatch):
+    searches = []
+    smallest = correlation._smallest_neighbour
+    monkeypatch.setattr(correlation, "_smallest_neighbour", lambda edges: searches.append(1) or smallest(edges))
+    chain = spark.range(999).selectExpr("id as src", "id + 1 as dst")
+    assert {tuple(r) for r in connected_components(chain).collect()} == {(i, 0) for i in range(1000)}
+    # Each round looks for the smallest neighbours twice.
+    assert len(searches) <= 2 * 20

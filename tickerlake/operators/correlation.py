@@ -133,27 +133,41 @@ def return_correlation_pairs(returns: DataFrame, tickers: DataFrame, min_dates:
         lambda pdf: _block_pairs(pdf, min_dates), _PAIR_SCHEMA)
 
 
+def _smallest_neighbour(edges: DataFrame) -> DataFrame:
+    """(v, least): each edge's larger end with the smallest vertex it is joined to."""
+    return edges.groupBy(F.col("high").alias("v")).agg(F.min("low").alias("least"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every vertex with the smallest vertex reachable from it.
 
-    Min-label propagation over the undirected edge list ``(src, dst)``: each
-    round every vertex takes the smallest label among itself and its
-    neighbours; rounds stop when no label changes.  Each round's labels are
-    checkpointed to the shared folder to keep the plan short.
+    Every edge of the undirected list ``(src, dst)`` hangs its larger end under
+    its smaller one.  A round first moves each vertex from its smaller
+    neighbours to the smallest neighbour of those, then ties the smaller
+    neighbours of each vertex to the smallest among them.  Connections stay,
+    paths halve, and the number of edges never grows, so that a chain takes a
+    number of rounds in the order of its length's logarithm.  Rounds end when
+    every vertex hangs directly under a vertex that hangs under none.  Each
+    round's edges are checkpointed to the shared folder to keep the plan short.
     """
-    spark = edges.sparkSession
-    shared_dir(spark)
-    both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
-    labels = both.select(F.col("src").alias("v")).distinct().withColumn("label", F.col("v")).checkpoint(eager=True)
+    shared_dir(edges.sparkSession)
+    edges = edges.where(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low")).distinct().checkpoint(eager=True)
     while True:
-        offers = both.join(labels.withColumnRenamed("v", "src"), "src").select(F.col("dst").alias("v"), "label")
-        new = labels.union(offers).groupBy("v").agg(F.min("label").alias("label")).checkpoint(eager=True)
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "v").where(F.col("label") != F.col("_old"))
-        labels = new
-        if changed.isEmpty():
+        least = _smallest_neighbour(edges)
+        unfinished = edges.join(least, F.col("high") == F.col("v")).where(F.col("low") != F.col("least")).select("low") \
+            .unionByName(edges.join(least, F.col("low") == F.col("v"), "left_semi").select("low"))
+        if unfinished.isEmpty():
             break
-    return labels
+        raised = edges.join(least, F.col("low") == F.col("v"), "left").select(
+            "high", F.coalesce("least", "low").alias("low")).distinct().checkpoint(eager=True)
+        least = _smallest_neighbour(raised)
+        siblings = raised.join(least, F.col("high") == F.col("v")).where(F.col("low") != F.col("least")).select(
+            F.col("low").alias("high"), F.col("least").alias("low"))
+        edges = least.select(F.col("v").alias("high"), F.col("least").alias("low")).unionByName(siblings) \
+            .distinct().checkpoint(eager=True)
+    return edges.select(F.col("high").alias("v"), F.col("low").alias("label")).unionByName(
+        edges.select(F.col("low").alias("v"), F.col("low").alias("label")).distinct())
 
 
 def correlation_components(pairs: DataFrame, threshold: float = 0.8) -> DataFrame:
