@@ -90,6 +90,22 @@ def test_resume_after_partial_and_interrupted_runs(spark, small_tables, scratch_
     assert writers.list_files(spark, resumed) == before
 
 
+def test_restart_reads_only_the_new_runs(spark, small_tables, scratch_dir):
+    """Completed runs are not computed again: their raw bars may even be gone."""
+    raw, runs = small_tables
+    full_dir, resumed = os.path.join(scratch_dir, "full"), os.path.join(scratch_dir, "resumed")
+    report = sorted(tuple(r) for r in pipeline.run_downloads_into(spark, raw, runs, full_dir).collect())
+    # Every third run comes late, so that dispositions are judged among runs applied before and after.
+    late = F.pmod(F.xxhash64("run_id"), F.lit(3)) == 0
+    pipeline.resume_downloads_into(spark, raw, runs.where(~late), resumed)
+    got = pipeline.resume_downloads_into(spark, raw.where(late), runs, resumed)
+    assert sorted(tuple(r) for r in got.collect()) == report
+    assert _state(spark, resumed) == _state(spark, full_dir)
+    snapshots = [pipeline.read_snapshots(spark, os.path.join(d, "snapshots")).select("symbol", "run_id", "date", "close")
+                 for d in (full_dir, resumed)]
+    assert snapshots[0].exceptAll(snapshots[1]).isEmpty() and snapshots[1].exceptAll(snapshots[0]).isEmpty()
+
+
 def test_incremental_refresh_equals_full(spark, small_tables, scratch_dir):
     raw, runs = small_tables
     cutoff = "2026-01-01 00:00:00"

@@ -112,13 +112,14 @@ def replace_by_copy(df: DataFrame, path: str) -> None:
     Spark removes a symbol's old files before it puts the new ones in place.
     The new rows are therefore first written whole beside the table, from
     where :func:`finish_replacement` repeats a replacement that was stopped.
+    A column ``file_rows`` is not part of the table: it bounds the rows in each
+    of a symbol's files.
     """
     spark = df.sparkSession
     copy = f"{_copies(path)}/{uuid.uuid4().hex}"
     df.write.parquet(f"{copy}/rows")
     _mark(spark, f"{copy}/complete")
-    # One task per symbol: each is rewritten as one file.
-    write_truncate(spark.read.schema(df.schema).parquet(f"{copy}/rows").repartition("symbol"), path)
+    _put_in_place(spark.read.schema(df.schema).parquet(f"{copy}/rows"), path)
     fs, made = _file_system(spark, copy)
     fs.delete(made, True)
 
@@ -131,10 +132,18 @@ def finish_replacement(spark: SparkSession, path: str) -> None:
     for status in fs.listStatus(copies):
         copy = status.getPath().toString()
         if path_exists(spark, f"{copy}/complete") and not path_exists(spark, f"{copy}/in-place"):
-            write_truncate(spark.read.parquet(f"{copy}/rows").repartition("symbol"), path)
+            _put_in_place(spark.read.parquet(f"{copy}/rows"), path)
             _mark(spark, f"{copy}/in-place")
 
 
+def _put_in_place(rows: DataFrame, path: str) -> None:
+    if "file_rows" in rows.columns:
+        write_sized(rows.drop("file_rows"), rows.select("symbol", "file_rows").distinct(), path)
+    else:
+        # One task per symbol: each is rewritten as one file.
+        write_truncate(rows.repartition("symbol"), path)
+
+
 def _copies(path: str) -> str:
     return path.rstrip("/") + ".replacements"
 
