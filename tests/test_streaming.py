@@ -47,13 +47,14 @@ def test_current_bars_stream_with_restart(spark, arrivals, scratch_dir):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
-def test_run_status_and_late_bars_stream(spark, arrivals, scratch_dir):
+@pytest.mark.parametrize("files_per_batch", [1, 3, 6])
+def test_run_status_and_late_bars_stream(spark, arrivals, scratch_dir, files_per_batch):
     raw, runs, slots = arrivals
     inbox = os.path.join(scratch_dir, "inbox")
     out = os.path.join(scratch_dir, "out")
     _feed(spark, inbox, slots, [1, 2, 3, 4, 5, 6])
-    streams.maintain_run_days(spark, inbox, out, files_per_batch=2)
-    streams.maintain_arrivals(spark, inbox, out, files_per_batch=3)
+    streams.maintain_run_days(spark, inbox, out, files_per_batch)
+    streams.maintain_arrivals(spark, inbox, out, files_per_batch)
     got = streams.run_status_of(spark, out, runs)
     want = run_status(runs, raw).select("run_id", "symbol", "status", "n_bars")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
@@ -61,3 +62,14 @@ def test_run_status_and_late_bars_stream(spark, arrivals, scratch_dir):
         .where(F.col("date").isNotNull() & F.substring("bar_date", 1, 10).rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"))
     batch = late_bar_report(valid.select("run_id", "symbol", "date", "received_at"))
     assert sorted(map(tuple, streams.late_bars_of(spark, out).collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_streams_keep_no_state(spark, arrivals, scratch_dir):
+    """State stores would grow with the runs; all that a stream remembers is in its tables."""
+    _, runs, slots = arrivals
+    inbox, out = os.path.join(scratch_dir, "inbox"), os.path.join(scratch_dir, "out")
+    _feed(spark, inbox, slots, [1, 2])
+    streams.maintain_current_bars(spark, inbox, runs, out)
+    streams.maintain_run_days(spark, inbox, out)
+    for name in ("current", "run_days"):
+        assert not os.path.exists(os.path.join(out, "_checkpoints", name, "state"))

@@ -9,12 +9,14 @@ missing from the header, unparsable days, missing closes, and indicator inputs.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tickerlake.config import DEFAULT_INDICATORS, INDICATOR_INPUT_COLUMNS, REQUIRED_RAW_COLUMNS
 from tickerlake.functions.columns import is_missing, local_trading_day
+from tickerlake.session import shared_dir
 
 log = logging.getLogger(__name__)
 
@@ -222,8 +224,20 @@ def late_bar_report(rows: DataFrame) -> DataFrame:
 
 
 def log_rows(df: DataFrame, level: int, template: str, columns: list[str]) -> None:
-    """Log one line per row of a report, streaming it to the driver a partition at a time."""
-    if not log.isEnabledFor(level):
-        return
-    for row in df.select(*columns).toLocalIterator():
-        log.log(level, template, *[row[c] for c in columns])
+    """Log one line per row of a report, in the log of the executor that holds the row."""
+    name = log.name
+
+    def write(rows: Iterator[Row]) -> None:
+        executor_log = logging.getLogger(name)
+        for row in rows:
+            executor_log.log(level, template, *row)
+
+    df.select(*columns).foreachPartition(write)
+
+
+def logged_report(report: DataFrame, failing: Column, level: int, template: str, columns: list[str]) -> DataFrame:
+    """Compute a report once, log its failing rows, and return it as stored."""
+    shared_dir(report.sparkSession)
+    report = report.checkpoint(eager=True)
+    log_rows(report.where(failing), level, template, columns)
+    return report

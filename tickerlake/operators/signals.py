@@ -23,7 +23,7 @@ def _w() -> Window:
 # Differences smaller than this share of the price are rounding noise, not a
 # side: on a suspended stretch two averages of one repeated price may differ in
 # their last bits, and that must not count as a cross.
-NOISE = 1e-9
+NOISE = 1e-13
 
 
 def side_of(diff: Column, scale: Column) -> Column:

@@ -317,32 +317,27 @@ def indicators_by_period(spark: SparkSession, data_dir: str, names: list[str] |
 
 def required_columns_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run with a header: the required raw columns it lacks (one error logged per failing run)."""
-    out = Q.required_columns_check(tables.fetch_runs(spark, data_dir))
-    Q.log_rows(out.where(~F.col("passes")), logging.ERROR, "run %s (%r) lacks required columns %s",
-               ["run_id", "symbol", "missing"])
-    return out
+    return Q.logged_report(Q.required_columns_check(tables.fetch_runs(spark, data_dir)), ~F.col("passes"), logging.ERROR,
+                           "run %s (%r) lacks required columns %s", ["run_id", "symbol", "missing"])
 
 
 def empty_input_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests that returned no bars (one warning logged per request)."""
     out = Q.empty_input_guard(tables.fetch_runs(spark, data_dir), tables.bars_raw(spark, data_dir))
-    Q.log_rows(out, logging.WARNING, "run %s (%r) returned no data; nothing is written", ["run_id", "symbol"])
-    return out
+    return Q.logged_report(out, F.lit(True), logging.WARNING, "run %s (%r) returned no data; nothing is written",
+                           ["run_id", "symbol"])
 
 
 def indicator_input_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run with a header: whether indicators can be computed (missing set logged once per failing run)."""
-    out = Q.indicator_input_guard(tables.fetch_runs(spark, data_dir))
-    Q.log_rows(out.where(~F.col("computed")), logging.ERROR, "run %s: indicators skipped, input lacks %s",
-               ["run_id", "missing"])
-    return out
+    return Q.logged_report(Q.indicator_input_guard(tables.fetch_runs(spark, data_dir)), ~F.col("computed"), logging.ERROR,
+                           "run %s: indicators skipped, input lacks %s", ["run_id", "missing"])
 
 
 def unknown_indicator_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requested names that are not known indicators (one warning logged per row)."""
-    out = Q.unknown_indicator_report(tables.fetch_runs(spark, data_dir))
-    Q.log_rows(out, logging.WARNING, "run %s asks for unknown indicator %r; skipped", ["run_id", "name"])
-    return out
+    return Q.logged_report(Q.unknown_indicator_report(tables.fetch_runs(spark, data_dir)), F.lit(True), logging.WARNING,
+                           "run %s asks for unknown indicator %r; skipped", ["run_id", "name"])
 
 
 def missing_close_gate(spark: SparkSession, data_dir: str) -> DataFrame:

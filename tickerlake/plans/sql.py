@@ -511,7 +511,7 @@ GROUP BY a.exchange, a.symbol, b.symbol HAVING count(*) >= 250"""
 
 # ---------------------------------------------------------------- signals over the indicator table
 
-_SIDE = "CASE WHEN ({d}) > abs({s}) * 1e-9 THEN 1 WHEN ({d}) < -abs({s}) * 1e-9 THEN -1 WHEN ({d}) IS NOT NULL THEN 0 END"
+_SIDE = "CASE WHEN ({d}) > abs({s}) * 1e-13 THEN 1 WHEN ({d}) < -abs({s}) * 1e-13 THEN -1 WHEN ({d}) IS NOT NULL THEN 0 END"
 
 
 def _crossing(fast: str, slow: str, scale: str, up: str, down: str) -> str:

@@ -1,7 +1,7 @@
 """Streaming jobs over a folder of input tables.
 
-Each job reads ``bars_raw`` as a file stream (one micro-batch per file with
-``files_per_batch``), runs to the end of the available input
+Each job reads ``bars_raw`` as a file stream (``files_per_batch`` files in each
+micro-batch), runs to the end of the available input
 (``availableNow``), and returns the stored table it maintained.  The
 checkpoint and tables live in a fresh folder under the session's shared
 checkpoint folder; starting a job again with the same folder resumes from its
@@ -16,35 +16,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerlake.operators.quality import late_bar_report as late_report
 from tickerlake.operators.quality import stats_from_days, status_from_stats
+from tickerlake.plans.jobs import merge_into_current_table
 from tickerlake.session import new_work_path, shared_dir
 from tickerlake.sinks.writers import has_data, path_exists, read_partitioned
 from tickerlake.sources import tables
 from tickerlake.streaming import bars as SB
 
 
-def _run(stream: DataFrame, checkpoint: str, handle, mode: str = "update") -> None:
-    query = (stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+def _run(stream: DataFrame, checkpoint: str, handle) -> None:
+    query = (stream.writeStream.option("checkpointLocation", checkpoint)
              .foreachBatch(handle).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
 def maintain_current_bars(spark: SparkSession, bars_path: str, fetch_runs: DataFrame, out_dir: str,
-                          files_per_batch: int | None = None, with_features: bool = False) -> None:
+                          files_per_batch: int = SB.FILES_PER_BATCH, with_features: bool = False) -> None:
     """Keep ``out_dir/current_bars`` (and optionally ``out_dir/feature_data``) current."""
     shared_dir(spark)
     current_path = os.path.join(out_dir, "current_bars")
     feature_path = os.path.join(out_dir, "feature_data")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = SB.upsert_current(batch, current_path)
-        try:
-            if with_features:
-                SB.refresh_features(spark, current_path, feature_path, touched)
-        finally:
-            touched.unpersist()
+        merge_into_current_table(spark, batch, fetch_runs, current_path)
+        if with_features:
+            touched = batch.select("symbol").distinct().checkpoint(eager=True)
+            SB.refresh_features(spark, current_path, feature_path, touched)
 
-    state = SB.current_bar_state(SB.read_bar_stream(spark, bars_path, files_per_batch), fetch_runs)
-    _run(state, os.path.join(out_dir, "_checkpoints", "current"), handle)
+    _run(SB.read_bar_stream(spark, bars_path, files_per_batch), os.path.join(out_dir, "_checkpoints", "current"), handle)
 
 
 def stream_current_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,19 +67,18 @@ def stream_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_partitioned(spark, path).select(*columns)
 
 
-def maintain_run_days(spark: SparkSession, bars_path: str, out_dir: str, files_per_batch: int | None = None) -> None:
-    """Append each micro-batch's updated per-day run state to ``out_dir/run_days``."""
+def maintain_run_days(spark: SparkSession, bars_path: str, out_dir: str, files_per_batch: int = SB.FILES_PER_BATCH) -> None:
+    """Append each micro-batch's kept copy of every run's days to ``out_dir/run_days``."""
     path = os.path.join(out_dir, "run_days")
-    state = SB.run_day_state(SB.read_bar_stream(spark, bars_path, files_per_batch))
-    _run(state, os.path.join(out_dir, "_checkpoints", "run_days"),
-         lambda batch, batch_id: SB.append_batch(batch, batch_id, path))
+    _run(SB.read_bar_stream(spark, bars_path, files_per_batch), os.path.join(out_dir, "_checkpoints", "run_days"),
+         lambda batch, batch_id: SB.append_batch(SB.run_day_copies(batch), batch_id, path))
 
 
 def run_status_of(spark: SparkSession, out_dir: str, fetch_runs: DataFrame) -> DataFrame:
     """Every request's status from the stored per-day state (runs without rows included)."""
     path = os.path.join(out_dir, "run_days")
     if path_exists(spark, path):
-        stats = stats_from_days(SB.latest_state(spark, path, ["run_id", "date"]))
+        stats = stats_from_days(SB.run_days_of(spark.read.parquet(path)))
     else:
         stats = spark.createDataFrame([], "run_id bigint, n_bars bigint, has_bad_date boolean, "
                                           "has_missing_close boolean")
@@ -94,12 +91,12 @@ def stream_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_status_of(spark, out_dir, tables.fetch_runs(spark, data_dir))
 
 
-def maintain_arrivals(spark: SparkSession, bars_path: str, out_dir: str, files_per_batch: int | None = None) -> None:
+def maintain_arrivals(spark: SparkSession, bars_path: str, out_dir: str, files_per_batch: int = SB.FILES_PER_BATCH) -> None:
     """Append every valid delivered row, with its arrival time, to ``out_dir/arrivals``."""
     path = os.path.join(out_dir, "arrivals")
     rows = SB.arrival_rows(SB.read_bar_stream(spark, bars_path, files_per_batch))
     _run(rows, os.path.join(out_dir, "_checkpoints", "arrivals"),
-         lambda batch, batch_id: SB.append_batch(batch, batch_id, path), mode="append")
+         lambda batch, batch_id: SB.append_batch(batch, batch_id, path))
 
 
 def late_bars_of(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -1,22 +1,20 @@
 """Structured Streaming over raw bar deliveries.
 
-Raw bars arrive in files as download runs land.  Three stateful jobs keep
-derived tables current:
-
-* **current bars** - a streaming aggregation per ``(symbol, date)`` keeps, in
-  the state store, the row of the latest request seen so far (``max`` of an
-  ordered struct, so arrival order does not matter and a late row from an
-  older run never overwrites a newer one).  Each micro-batch's updated keys
-  are upserted into a stored table partitioned by symbol.
-* **features** - after each upsert, the touched symbols' features are
+Raw bars arrive in files as download runs land.  No job keeps streaming state:
+each micro-batch is reduced on its own, and reductions of several batches are
+combined by the same maximum that made them, in any order.
+
+* **current bars** - a batch's latest row of each ``(symbol, date)`` is merged
+  into a stored table partitioned by symbol, where the latest request wins, so a
+  late row from an older run never overwrites a newer one.
+* **features** - after each merge, the touched symbols' features are
   recomputed from the stored current bars and their partitions replaced, so a
   late or revised bar updates every later bar that depends on it.
-* **run days** - a streaming aggregation per ``(run_id, date)`` whose updates
-  are appended with their batch id; a run's status is read from the latest
-  state of each of its days.
+* **run days** - a batch's ``(run_id, date)`` rows are appended; a run's status
+  is read from the combined rows of each of its days.
 
-Every upsert is idempotent per batch, so a restart from the checkpoint that
-replays the last batch neither loses nor repeats rows.
+A replayed batch changes no result, so a restart from the checkpoint neither
+loses nor repeats rows.
 """
 
 from __future__ import annotations
@@ -28,59 +26,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.functions.columns import is_missing, local_trading_day
-from tickerlake.operators.bars import nan_as_null, with_trading_day
 from tickerlake.operators.features import FEATURE_COLUMNS, add_features, gate_missing_close
-from tickerlake.sinks.writers import (finish_replacement, has_data, partition_path, path_exists, read_partitioned,
-                                      replace_by_copy, write_truncate)
+from tickerlake.sinks.writers import partition_path, path_exists, read_partitioned, write_truncate
 from tickerlake.sources.tables import BARS_RAW_SCHEMA
 
 log = logging.getLogger(__name__)
 
-CURRENT_COLUMNS = ["symbol", "date", "requested_at", "run_id", "open", "high", "low", "close", "volume",
-                   "dividends", "stock_splits"]
-_RANKED = ["requested_at", "run_id", "volume", "close", "open", "high", "low", "dividends", "stock_splits"]
+FILES_PER_BATCH = 1_000
 
 
-def read_bar_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+def read_bar_stream(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Raw bars as a stream from a folder of files (or one file) with the declared schema."""
     if not os.path.isdir(path) and not path.endswith("]"):
         # A file stream watches folders; a one-character class turns a file into a glob of itself.
         path = path[:-1] + "[" + path[-1] + "]"
-    reader = spark.readStream.schema(BARS_RAW_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
-
-
-def current_bar_state(bar_stream: DataFrame, fetch_runs: DataFrame) -> DataFrame:
-    """Streaming aggregate: per (symbol, date) the row of the latest request seen so far."""
-    clean = nan_as_null(with_trading_day(bar_stream)).where(F.col("date").isNotNull())
-    joined = clean.join(fetch_runs.select("run_id", "requested_at"), "run_id", "left")
-    state = joined.groupBy("symbol", "date").agg(F.max(F.struct(*_RANKED)).alias("_w"))
-    return state.select("symbol", "date", *[F.col(f"_w.{c}").alias(c) for c in _RANKED])
-
-
-def upsert_current(batch: DataFrame, table_path: str) -> DataFrame:
-    """Replace the batch's (symbol, date) keys in the stored table; return the touched symbols.
-
-    The returned frame is persisted; the caller unpersists it when done.
-    """
-    spark = batch.sparkSession
-    updates = batch.select(*CURRENT_COLUMNS).persist()
-    try:
-        touched = updates.select("symbol").distinct().persist()
-        touched.count()
-        finish_replacement(spark, table_path)
-        if has_data(spark, table_path):
-            stored = read_partitioned(spark, table_path).join(touched, "symbol", "left_semi")
-            kept = stored.join(updates.select("symbol", "date"), ["symbol", "date"], "left_anti")
-            replace_by_copy(kept.select(*CURRENT_COLUMNS).unionByName(updates), table_path)
-        else:
-            # One task per symbol: each symbol is written as one file.
-            write_truncate(updates.repartition("symbol"), table_path)
-    finally:
-        updates.unpersist()
-    return touched
+    return spark.readStream.schema(BARS_RAW_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def refresh_features(spark: SparkSession, current_path: str, feature_path: str, touched: DataFrame) -> None:
@@ -99,16 +59,21 @@ def refresh_features(spark: SparkSession, current_path: str, feature_path: str,
                 empty.write.mode("overwrite").parquet(target)
 
 
-def run_day_state(bar_stream: DataFrame) -> DataFrame:
-    """Streaming aggregate per (run_id, date): whether the kept copy misses its close.
+def _kept_copies(rows: DataFrame) -> DataFrame:
+    """Per (run_id, date) the copy that counts, chosen as in batch validation."""
+    picked = rows.groupBy("run_id", "date").agg(F.max(F.struct("volume", "closed")).alias("_w"))
+    return picked.select("run_id", "date", "_w.volume", "_w.closed")
 
-    Rows without a valid day share the key ``(run_id, NULL)``.  The kept copy
-    of a day is chosen as in batch validation.
-    """
-    keyed = bar_stream.withColumn("date", local_trading_day("bar_date"))
-    state = keyed.groupBy("run_id", "date").agg(
-        F.max(F.struct(F.col("volume"), (~is_missing("close")).alias("closed"))).alias("_w"))
-    return state.select("run_id", "date", (~F.col("_w.closed")).alias("miss"))
+
+def run_day_copies(bars_raw: DataFrame) -> DataFrame:
+    """A batch's kept copy of each (run_id, date); rows without a valid day share the key ``(run_id, NULL)``."""
+    return _kept_copies(bars_raw.select("run_id", local_trading_day("bar_date").alias("date"), "volume",
+                                        (~is_missing("close")).alias("closed")))
+
+
+def run_days_of(copies: DataFrame) -> DataFrame:
+    """(run_id, date, miss) from the copies kept by all batches: whether the day misses its close."""
+    return _kept_copies(copies).select("run_id", "date", (~F.col("closed")).alias("miss"))
 
 
 def append_batch(batch: DataFrame, batch_id: int, path: str) -> None:
@@ -116,14 +81,6 @@ def append_batch(batch: DataFrame, batch_id: int, path: str) -> None:
     batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
 
 
-def latest_state(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """Latest appended state per key (largest batch id)."""
-    rows = spark.read.parquet(path)
-    cols = [c for c in rows.columns if c not in keys and c != "batch_id"]
-    picked = rows.groupBy(*keys).agg(F.max(F.struct("batch_id", *cols)).alias("_w"))
-    return picked.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in cols])
-
-
 def arrival_rows(bar_stream: DataFrame) -> DataFrame:
     """Valid raw rows reduced to what lateness needs (copies collapse when read)."""
     return bar_stream.withColumn("date", local_trading_day("bar_date")).where(F.col("date").isNotNull())
