@@ -11,7 +11,8 @@ shingles is at least 0.75; a component is whatever links connect.
    0.62 or more (nearly five standard deviations below the threshold) hang
    together as candidates.  A band shared by very many nodes, as a passage that
    many documents quote makes it, is first split by each second band that its
-   nodes share.
+   nodes share; a pair at exactly 0.75 whose only common band is such a one
+   (probability below 8e-5) is missed.
 3. The full shingle sets of each group of candidates meet in one task, or, for
    a group of many shingles, in one task for each pair of its blocks, where
    links are confirmed exactly.  No list of pairs is ever built: a search from
