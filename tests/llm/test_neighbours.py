@@ -58,3 +58,22 @@ def test_parts_are_balanced_and_follow_the_graph():
     part = neighbours.balanced_parts(neighbours._neighbour_graph(vectors, 8), 4)
     assert (np.bincount(part) == 100).all()
     assert np.mean([np.bincount(part[i:i + 100]).max() / 100 for i in range(0, 400, 100)]) > 0.8
+
+
+def test_queries_meet_a_smaller_share_of_a_larger_table(spark, monkeypatch):
+    """Made-up vectors around well separated centres, twice the partitions for four times the rows."""
+    monkeypatch.setattr(neighbours, "PARTITIONS", 8)
+    monkeypatch.setattr(neighbours, "ROWS_PER_GROWTH", 500)
+    shares, measured = [], neighbours._visits
+    monkeypatch.setattr(neighbours, "_visits", lambda rows, queries, k, parts, recall: shares.append(
+        (measured(rows, queries, k, parts, recall), parts)) or shares[-1][0])
+    rng = np.random.default_rng(2)
+    centres = rng.normal(size=(64, 16)) * 5
+    for n in (900, 3_600):
+        rows = [(i, (centres[i % 64] + rng.normal(size=16)).tolist()) for i in range(n)]
+        df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+        found, true = by_query(neighbours.nearest_neighbours(df, neighbours.F.col("vec_id") % 20 == 0, k=10)), brute_force(rows, 10)
+        assert np.mean([len({i for i, _ in found[q]} & {i for i, _ in true[q]}) / 10 for q in true]) >= 0.9
+    (few, of_few), (many, of_many) = shares
+    assert (of_few, of_many) == (8, 16) and many / of_many < few / of_few
+    assert neighbours.partitions_for(10 ** 12) == neighbours.SAMPLE // 8

@@ -6,7 +6,9 @@ small classifier learns which part a vector's neighbours lie in; it puts every
 row into its likeliest partition and sends every query to its likeliest few.
 There the query meets all rows, and exact inner products decide.
 
-How many partitions a query visits is measured, not assumed: for a fixed number
+The number of partitions doubles whenever the table grows fourfold, up to what
+the sample can tell apart, so that a query of well separated vectors meets ever
+smaller shares of the table.  How many partitions a query visits is measured, not assumed: for a fixed number
 of queries the true neighbours among all rows are found by brute force, and the
 fewest visits are taken with which ``RECALL`` of them are met.  A query that
 meets fewer rows than asked for visits all partitions.
@@ -31,6 +33,7 @@ from tickerlake.llm.frames import read_table, stored
 
 SAMPLE = 4_096
 PARTITIONS = 32
+ROWS_PER_GROWTH = 65_536
 RECALL = 0.95
 MEASURED_QUERIES = 256
 BLOCK_ROWS = 8_192
@@ -85,6 +88,12 @@ def balanced_parts(graph: np.ndarray, parts: int, seed: int = 5) -> np.ndarray:
     return part
 
 
+def partitions_for(rows: int) -> int:
+    """``PARTITIONS``, doubled for each fourfold of ``ROWS_PER_GROWTH`` rows, with at least eight sampled vectors in each."""
+    doublings = max(0, (rows // ROWS_PER_GROWTH).bit_length() - 1) // 2
+    return min(PARTITIONS << doublings, max(PARTITIONS, SAMPLE // 8))
+
+
 class Router:
     """A softmax classifier from a vector to the partitions its neighbours lie in."""
 
@@ -120,17 +129,20 @@ class Router:
 
 
 def _routed(vectors: DataFrame, router) -> DataFrame:
-    """Add ``route``: each vector's partitions, the likeliest first."""
+    """Add ``route``: the likeliest partition of each vector, and for a query all others after it."""
     def batches(parts):
         for b in parts:
             if not b.num_rows:
                 continue
             order = router.value.order(_matrix(b.column("vector")))
-            offsets = pa.array(np.arange(0, order.size + 1, order.shape[1]), pa.int32())
-            yield pa.RecordBatch.from_arrays([*b.columns, pa.ListArray.from_arrays(offsets, pa.array(order.ravel()))],
+            asks = b.column("asks").to_numpy(zero_copy_only=False)
+            lengths = np.where(asks, order.shape[1], 1)
+            offsets = pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32())
+            route = order[np.arange(order.shape[1]) < lengths[:, None]]
+            yield pa.RecordBatch.from_arrays([*b.columns, pa.ListArray.from_arrays(offsets, pa.array(route))],
                                              names=[*b.schema.names, "route"])
 
-    return vectors.mapInArrow(batches, "vec_id long, vector array<double>, route array<int>")
+    return vectors.mapInArrow(batches, "vec_id long, vector array<double>, asks boolean, route array<int>")
 
 
 def _best(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
@@ -211,10 +223,11 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, k: int = 20, rec
     vectors = stored(usable_vectors(embeddings), "vectors")
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toArrow()
     fitted = _matrix(sample.column("vector")) if sample.num_rows else np.zeros((0, 1))
-    learned = Router(fitted)
-    routed = stored(_routed(vectors, embeddings.sparkSession.sparkContext.broadcast(learned)), "routed-vectors")
+    learned = Router(fitted, partitions_for(vectors.count()))
+    asking = vectors.withColumn("asks", F.coalesce(is_query, F.lit(False)))
+    routed = stored(_routed(asking, embeddings.sparkSession.sparkContext.broadcast(learned)), "routed-vectors")
     rows = routed.select("vec_id", "vector", F.col("route")[0].alias("part"))
-    queries = routed.where(is_query)
+    queries = routed.where("asks")
     visits = _visits(rows, queries, k, learned.parts, recall)
 
     def visiting(chosen: DataFrame, n: int) -> DataFrame:
