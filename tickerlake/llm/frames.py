@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickerlake.session import new_work_path
+from tickerlake.session import stored
 
 WHITE_SPACE = "\t\n\x0b\x0c\r "
 BROADCAST_ROWS = 200_000
@@ -29,13 +29,6 @@ def wide_hash(*cols: Column | str) -> Column:
     return F.struct(F.xxhash64(F.lit(1), *cols).alias("a"), F.xxhash64(F.lit(2), *cols).alias("b"))
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the cluster's shared folder and read it back, which cuts its lineage."""
-    path = new_work_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """Mark ``df``, a stored table of narrow rows, for broadcast if it has at most ``rows`` rows."""
     return F.broadcast(df) if df.count() <= rows else df
