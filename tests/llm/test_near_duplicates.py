@@ -70,6 +70,16 @@ def test_small_blocks_and_buckets_give_the_same_components(spark, monkeypatch):
     assert found(frame(spark, texts)) == expected
 
 
+def test_a_pair_that_meets_only_in_a_very_large_band_is_a_candidate(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BUCKET_NODES", 8)
+    rng = np.random.default_rng(4)
+    marks = rng.integers(0, 256, (30, 256)).astype(np.uint8)
+    marks[21, 64:] = marks[3, 64:]
+    nodes = spark.createDataFrame([(i, bytearray(m.tobytes()), [7, 1000 + i]) for i, m in enumerate(marks)],
+                                  "doc_id long, coordinates binary, bands array<long>")
+    assert [tuple(r) for r in near_duplicates._candidates(nodes).collect()] == [(21, 3)]
+
+
 def test_odd_rows(spark):
     docs = [(1, None), (2, ""), (3, " \n\t"), (4, "One two"), (5, "one TWO "), (6, "one two three"), (None, "one two"),
             (7, "É five words are here"), (8, "é five words are here"), (9, "long " * 30_000), (10, "long " * 40_000)]

@@ -11,8 +11,9 @@ shingles is at least 0.75; a component is whatever links connect.
    0.62 or more (nearly five standard deviations below the threshold) hang
    together as candidates.  A band shared by very many nodes, as a passage that
    many documents quote makes it, is first split by each second band that its
-   nodes share; a pair at exactly 0.75 whose only common band is such a one
-   (probability below 8e-5) is missed.
+   nodes share, with 16 further bands from the unused half of the sketch.  A
+   pair at exactly 0.75 that meets in such a band only and shares no second one
+   (probability below 2e-7) is missed.
 3. The full shingle sets of each group of candidates meet in one task, or, for
    a group of many shingles, in one task for each pair of its blocks, where
    links are confirmed exactly.  No list of pairs is ever built: a search from
@@ -40,6 +41,7 @@ from tickerlake.operators.correlation import connected_components
 SIMILARITY_PERCENT = 75
 SKETCH_SIZE = 256
 BANDED = 128
+FURTHER_BANDS = 16
 ESTIMATE_SHARE = 0.62
 BUCKET_NODES = 2_000
 BLOCK_SHINGLES = 2_000_000
@@ -148,11 +150,18 @@ def _bucket_rows(keys: DataFrame) -> DataFrame:
     return keys.join(shared, "key")
 
 
+def _second_bands(nodes: DataFrame, banded: DataFrame, large: DataFrame) -> DataFrame:
+    """(doc_id, second): the bands by which nodes of very large bands are told apart."""
+    further = F.array(*[F.xxhash64(F.lit(i), F.substring("coordinates", BANDED + 1 + 4 * i, 4)) for i in range(FURTHER_BANDS)])
+    more = nodes.join(large.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", F.explode(further).alias("second"))
+    return banded.select("doc_id", F.col("key").alias("second")).unionByName(more)
+
+
 def _candidates(nodes: DataFrame) -> DataFrame:
     """Edges that connect all nodes whose sketches come near the threshold."""
     banded = stored(_bucket_rows(nodes.select("doc_id", F.explode("bands").alias("key"))), "bands")
     large = banded.where(F.col("nodes") > BUCKET_NODES).select("doc_id", F.col("key").alias("first"))
-    split = _bucket_rows(large.join(banded.select("doc_id", F.col("key").alias("second")), "doc_id")
+    split = _bucket_rows(large.join(_second_bands(nodes, banded, large), "doc_id")
                          .where("first != second")
                          .select("doc_id", F.xxhash64(F.least("first", "second"), F.greatest("first", "second"))
                                  .alias("key")).distinct())
