@@ -57,10 +57,23 @@ def test_probabilities_add_up_and_follow_the_triples():
     assert (table[:20, :20].argmax(axis=2) == (np.arange(20) + 3) % 20).mean() > 0.95
 
 
-def test_the_model_grows_with_the_corpus():
+def test_the_model_grows_with_the_corpus(spark, monkeypatch):
     sizes = [10 ** k for k in range(3, 14)]
     assert all(lm.own_words(10 * n) > 1.5 * lm.own_words(n) for n in sizes)
-    assert all(10 * n * lm.learned_share(10 * n) > 3 * n * lm.learned_share(n) for n in sizes)
+    learned, train = [], lm.train_on_table
+    monkeypatch.setattr(lm, "train_on_table", lambda triples, classes: learned.append(
+        triples.groupBy().sum("n").first()[0]) or train(triples, classes))
+    docs = [(i, "word and " * 300_000) for i in range(4)]
+    rows = lm.score_texts(frame(spark, docs)).collect()
+    assert learned == [rows[0].train_tokens] and learned[0] > 1_000_000
+
+
+def test_tasks_find_the_slopes_that_one_process_finds(spark):
+    rng = np.random.default_rng(0)
+    triples, counts = np.unique(rng.integers(0, 60 ** 3, 50_000), return_counts=True)
+    vectors = rng.normal(0, 0.3, (60, 3 * lm.WIDTH + 1)).astype(np.float32)
+    table = spark.createDataFrame(list(zip(triples.tolist(), counts.tolist())), "triple long, n long").repartition(5)
+    np.testing.assert_allclose(lm.table_slopes(table, vectors), lm.triple_slopes(vectors, triples, counts), atol=0.05)
 
 
 def test_case_does_not_change_a_score(spark):

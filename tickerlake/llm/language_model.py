@@ -4,16 +4,16 @@ A token is a word (A-Z as a-z) or the end of a text.  The most frequent words an
 the end are classes of their own; every other word belongs to one of 48 classes by
 its last two bytes.  The model predicts a token's class from the two before it:
 their vectors, each through its position's matrix, add up to a prediction that is
-compared with every class's target vector.  It is trained in numpy by
-noise-contrastive estimation on class triples of the training texts.  Matrix
-products then give the normalising sum of every context.  Within a class a word has
-its share of the training tokens, plus one, and an unknown word the share of a
-single one, so all probabilities of a context add up to 1.
+compared with every class's target vector.  Matrix products give the normalising
+sum of every context.  Within a class a word has its share of the training tokens,
+plus one, and an unknown word the share of a single one, so all probabilities of a
+context add up to 1.
 
-The model grows with the corpus: of N training tokens, it has vectors for the
-``12 * N ** (1/5)`` most frequent words and learns from ``600 * N ** (1/2)`` triples,
-drawn from all texts by a hash of document and place.  So training, in one process,
-stays small beside counting and scoring, which pass over all texts in tasks.
+The model learns from every training token.  Class triples are counted over all
+training texts; each step of the training takes the exact slope of their
+log-likelihood, added up over the counts in tasks, so that one process only moves the
+vectors.  The model grows with the corpus: of N training tokens, it has vectors for
+the ``12 * N ** (1/5)`` most frequent words.
 
 Word counts are as large as the corpus's vocabulary.  At most ``FREQUENT`` words,
 the most frequent ones, go to every task; rarer words meet their counts in a
@@ -26,7 +26,7 @@ scored as often as they occur.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,12 +34,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.llm.frames import kth_largest, read_table, stored
-from tickerlake.llm.words import hash_words, mix64, text_slices, word_endings
+from tickerlake.llm.words import hash_words, text_slices, word_endings
 
 ENDINGS = 48
 END_CLASS = ENDINGS
 FIRST_OWN = ENDINGS + 1
 FREQUENT = 1 << 17
+WIDTH = 32
+#: So few different triples are counted out to one process, which then learns faster than tasks would.
+GATHERED_TRIPLES = 1 << 19
+#: Slopes are added up as whole numbers of this size, so that their order does not matter.
+SLOPE_UNIT = 2.0 ** -16
 HELD_OUT_FOLD, FOLDS = 2, 7
 
 
@@ -48,11 +53,6 @@ def own_words(tokens: int) -> int:
     return int(12 * tokens ** 0.2)
 
 
-def learned_share(tokens: int) -> float:
-    """The share of the training tokens that the model learns from."""
-    return min(1.0, 600 / max(tokens, 1) ** 0.5)
-
-
 def _ending_class(endings: np.ndarray) -> np.ndarray:
     return (endings * 40_503 >> 4) % ENDINGS
 
@@ -89,7 +89,7 @@ class Vocabulary:
 
 
 def _class_sequence(classes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Classes of a slice's tokens, ends included, with those one and two before; each token's text and place in it."""
+    """Classes of a slice's tokens, ends included, with those one and two before; and each token's text."""
     texts = len(offsets) - 1
     tokens = np.insert(classes, offsets[1:], END_CLASS)
     starts = offsets[:-1] + np.arange(texts)
@@ -97,22 +97,22 @@ def _class_sequence(classes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarra
     place = np.arange(len(tokens)) - starts[owner]
     near = np.where(place > 0, np.roll(tokens, 1), END_CLASS)
     far = np.where(place > 1, np.roll(tokens, 2), END_CLASS)
-    return far, near, tokens, owner, place
+    return far, near, tokens, owner
 
 
-def _triple_batches(batches: Iterator[pa.RecordBatch], vocabulary, share: float) -> Iterator[pa.RecordBatch]:
+def _triple_batches(batches: Iterator[pa.RecordBatch], vocabulary) -> Iterator[pa.RecordBatch]:
     size = vocabulary.value.classes
     for batch in batches:
-        found = [np.zeros(0, np.int64)]
-        documents = mix64(batch.column("doc_id").fill_null(-1).to_numpy().view(np.uint64))
-        for first, raw, offsets in text_slices(batch.column("text")):
+        found, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for _, raw, offsets in text_slices(batch.column("text")):
             words, ends = hash_words(raw, offsets)
-            classes = vocabulary.value.look_up(words, word_endings(raw, offsets))[2]
-            far, near, tokens, owner, place = _class_sequence(classes, ends)
-            drawn = mix64(documents[first + owner] + place.astype(np.uint64)) >> np.uint64(11) < share * 2 ** 53
-            found.append((far[drawn] * size + near[drawn]) * size + tokens[drawn])
-        triples, n = np.unique(np.concatenate(found), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(triples, pa.int64()), pa.array(n, pa.int64())], names=["triple", "n"])
+            far, near, tokens, _ = _class_sequence(vocabulary.value.look_up(words, word_endings(raw, offsets))[2], ends)
+            triples, n = np.unique((far * size + near) * size + tokens, return_counts=True)
+            found.append(triples)
+            counts.append(n)
+        triples, at = np.unique(np.concatenate(found), return_inverse=True)
+        n = np.bincount(at, np.concatenate(counts), len(triples)).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(triples // size), pa.array(triples), pa.array(n)], names=["context", "triple", "n"])
 
 
 class LogBilinear:
@@ -133,51 +133,92 @@ class LogBilinear:
         return (scores - self.log_sums[far, near]).astype(np.float64) / np.log(10)
 
 
-def train_log_bilinear(triples: np.ndarray, counts: np.ndarray, classes: int, width: int = 32, batch: int = 1_024,
-                       noise: int = 64, rate: float = 0.01, seed: int = 11) -> LogBilinear:
-    """Learn to tell real class triples from noise, in 1,000 steps and as many as one pass over the triples takes."""
+def triple_slopes(vectors: np.ndarray, triples: np.ndarray, counts: np.ndarray, block: int = 1_024) -> np.ndarray:
+    """How the log-likelihood of counted triples, in ascending order, rises with each class's vectors.
+
+    A class's row holds its vector two places before, one place before and as the target, and its bias.
+    """
+    classes = len(vectors)
+    far, near, target, bias = np.split(vectors, [WIDTH, 2 * WIDTH, 3 * WIDTH], axis=1)
+    slopes = np.zeros(vectors.shape)
+    contexts, starts = np.unique(triples // classes, return_index=True)
+    starts = np.append(starts, len(triples))
+    for i in range(0, len(contexts), block):
+        first, second = contexts[i:i + block] // classes, contexts[i:i + block] % classes
+        edges = starts[i:i + block + 1]
+        here, owner = slice(edges[0], edges[-1]), np.repeat(np.arange(len(first)), np.diff(edges))
+        predicted = far[first] + near[second]
+        excess = predicted @ target.T + bias[:, 0]
+        np.exp(excess - excess.max(axis=1, keepdims=True), out=excess)
+        # What was counted, less what the model expects for as many tokens in that context.
+        excess *= (-np.bincount(owner, counts[here]) / excess.sum(axis=1)).astype(excess.dtype)[:, None]
+        excess[owner, triples[here] % classes] += counts[here]
+        back = excess @ target
+        np.add.at(slopes[:, :WIDTH], first, back)
+        np.add.at(slopes[:, WIDTH:2 * WIDTH], second, back)
+        slopes[:, 2 * WIDTH:3 * WIDTH] += excess.T @ predicted
+        slopes[:, 3 * WIDTH] += excess.sum(axis=0)
+    return slopes
+
+
+def _fit(seen: np.ndarray, slopes_at: Callable[[np.ndarray], np.ndarray], steps: int = 40, rate: float = 0.1, seed: int = 11) -> LogBilinear:
+    """Climb the log-likelihood of all triples; ``seen`` counts each class as a target, ``slopes_at`` gives the slopes."""
     rng = np.random.default_rng(seed)
-    seen = np.bincount(triples % classes, counts, classes) + 1.0
-    share = seen / seen.sum()
-    values = {"context": rng.normal(0, 0.1, (classes, width)), "target": rng.normal(0, 0.1, (classes, width)),
-              "near": np.eye(width), "far": np.eye(width) * 0.5, "bias": np.log(share)}
+    classes, total = len(seen), seen.sum()
+    values = {"context": rng.normal(0, 0.1, (classes, WIDTH)), "target": rng.normal(0, 0.1, (classes, WIDTH)),
+              "near": np.eye(WIDTH), "far": np.eye(WIDTH) * 0.5, "bias": np.log((seen + 1.0) / (total + classes))[:, None]}
     moments = {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in values.items()}
-    heap, noise_heap, log_noise = np.cumsum(counts, dtype=float), np.cumsum(share), np.log(noise * share)
-    columns = np.arange(width)
-
-    def total(tokens: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """The rows of each class added up."""
-        places = tokens[:, None] * width + columns
-        return np.bincount(places.ravel(), rows.ravel(), classes * width).reshape(classes, width)
-
-    steps = 1_000 + int(counts.sum() / batch) if len(counts) else 0
-    for step in range(1, steps + 1):
-        chosen = triples[np.searchsorted(heap, rng.random(batch) * heap[-1], side="right").clip(0, len(heap) - 1)]
-        far, near, real = chosen // classes ** 2, chosen // classes % classes, chosen % classes
-        fakes = np.searchsorted(noise_heap, rng.random(noise) * noise_heap[-1], side="right").clip(0, classes - 1)
-        a, b = values["context"][near], values["context"][far]
-        predicted = a @ values["near"] + b @ values["far"]
-
-        def belief(scores: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-            return 1 / (1 + np.exp(-np.clip(scores + (values["bias"] - log_noise)[tokens], -30, 30)))
-
-        # All triples of a step are told from the same noise classes.
-        targets, others = values["target"][real], values["target"][fakes]
-        right = (1 - belief((predicted * targets).sum(axis=1), real)) / batch
-        wrong = -belief(predicted @ others.T, fakes) / batch
-        back = right[:, None] * targets + wrong @ others
-        slopes = {
-            "target": total(real, right[:, None] * predicted) + total(fakes, wrong.T @ predicted),
-            "context": total(near, back @ values["near"].T) + total(far, back @ values["far"].T),
-            "bias": np.bincount(real, right, classes) + np.bincount(fakes, wrong.sum(axis=0), classes),
-            "near": a.T @ back, "far": b.T @ back}
+
+    def vectors() -> list[np.ndarray]:
+        return [values["context"] @ values["far"], values["context"] @ values["near"], values["target"], values["bias"]]
+
+    for step in range(1, steps + 1 if total else 1):
+        slopes = slopes_at(np.hstack(vectors()).astype(np.float32)) / total
+        far, near, target, bias = np.split(slopes, [WIDTH, 2 * WIDTH, 3 * WIDTH], axis=1)
+        parts = {"target": target, "bias": bias, "context": far @ values["far"].T + near @ values["near"].T,
+                 "near": values["context"].T @ near, "far": values["context"].T @ far}
         pace = rate * min(1.0, 2 * (1 - step / (steps + 1)))
-        for k, slope in slopes.items():
+        for k, slope in parts.items():
             m, v = moments[k]
             m += 0.1 * (slope - m)
-            v += 0.001 * (slope ** 2 - v)
-            values[k] += pace * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-9)
-    return LogBilinear(values["context"] @ values["far"], values["context"] @ values["near"], values["target"], values["bias"])
+            v += 0.01 * (slope ** 2 - v)
+            values[k] += pace * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-9)
+    far, near, target, bias = vectors()
+    return LogBilinear(far, near, target, bias[:, 0])
+
+
+def train_log_bilinear(triples: np.ndarray, counts: np.ndarray, classes: int) -> LogBilinear:
+    """Learn from different class triples, in ascending order, and how often each occurs."""
+    return _fit(np.bincount(triples % classes, counts, classes), lambda vectors: triple_slopes(vectors, triples, counts))
+
+
+def _slope_batches(batches: Iterator[pa.RecordBatch], vectors: np.ndarray) -> Iterator[pa.RecordBatch]:
+    slopes = np.zeros(vectors.shape)
+    for batch in batches:
+        slopes += triple_slopes(vectors, batch.column("triple").to_numpy(), batch.column("n").to_numpy())
+    units = np.rint(slopes / SLOPE_UNIT).astype(np.int64)
+    yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(units))), *map(pa.array, np.ascontiguousarray(units.T))],
+                                     names=["class", *(f"s{i}" for i in range(units.shape[1]))])
+
+
+def table_slopes(triples: DataFrame, vectors: np.ndarray) -> np.ndarray:
+    """Like :func:`triple_slopes`, from a table (triple, n) of any size."""
+    columns = [f"s{i}" for i in range(vectors.shape[1])]
+    sums = triples.select("triple", "n").sortWithinPartitions("triple").mapInArrow(
+        lambda b: _slope_batches(b, vectors), ", ".join(f"{c} long" for c in ["class", *columns])) \
+        .groupBy("class").agg(*[F.sum(c).alias(c) for c in columns]).toPandas().sort_values("class")
+    return sums[columns].to_numpy(np.float64) * SLOPE_UNIT
+
+
+def train_on_table(triples: DataFrame, classes: int) -> LogBilinear:
+    """Like :func:`train_log_bilinear`, from a stored table (triple, n) of any size."""
+    if triples.count() <= GATHERED_TRIPLES:
+        few = triples.select("triple", "n").toPandas().sort_values("triple")
+        return train_log_bilinear(few["triple"].to_numpy(np.int64), few["n"].to_numpy(np.int64), classes)
+    seen = np.zeros(classes)
+    for r in triples.groupBy((F.col("triple") % classes).alias("class")).agg(F.sum("n").alias("n")).collect():
+        seen[r["class"]] = r.n
+    return _fit(seen, lambda vectors: table_slopes(triples, vectors))
 
 
 def _score_batches(batches: Iterator[pa.RecordBatch], vocabulary, model) -> Iterator[pa.RecordBatch]:
@@ -189,7 +230,7 @@ def _score_batches(batches: Iterator[pa.RecordBatch], vocabulary, model) -> Iter
         for first, raw, offsets in text_slices(batch.column("text")):
             words, ends = hash_words(raw, offsets)
             known, logs, classes = vocabulary.value.look_up(words, word_endings(raw, offsets))
-            far, near, tokens, owner, _ = _class_sequence(classes, ends)
+            far, near, tokens, owner = _class_sequence(classes, ends)
             texts = len(offsets) - 1
             here, of_word = slice(first, first + texts), np.repeat(np.arange(texts), np.diff(ends))
             out["n_tokens"][here] = np.diff(ends) + 1
@@ -222,11 +263,11 @@ def score_texts(documents: DataFrame) -> DataFrame:
     frequent = words.where(F.col("n") > least).toPandas()
     vocabulary = sc.broadcast(Vocabulary(frequent["word"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64),
                                          own_words(train_tokens)))
-    share = learned_share(train_tokens)
-    triples = training.mapInArrow(lambda b: _triple_batches(b, vocabulary, share), "triple long, n long") \
-        .groupBy("triple").agg(F.sum("n").alias("n")).toPandas().sort_values("triple")
-    classifier = train_log_bilinear(triples["triple"].to_numpy(np.int64), triples["n"].to_numpy(np.int64),
-                                    vocabulary.value.classes)
+    # All triples of a context lie together, so that its normalising sum is taken once a step.
+    triples = stored(training.select("text").mapInArrow(lambda b: _triple_batches(b, vocabulary), "context long, triple long, n long")
+                     .repartition("context").groupBy("context", "triple").agg(F.sum("n").alias("n"))
+                     .select("triple", "n"), "class-triples")
+    classifier = train_on_table(triples, vocabulary.value.classes)
     # A class's mass is that of its words' counts, each plus one, and one for unknown words.
     mass = np.ones(ENDINGS)
     for r in words.groupBy("ending_class").agg(F.sum(F.col("n") + 1).alias("mass")).collect():
