@@ -101,6 +101,18 @@ def test_correlation_blocks_do_not_change_pairs(spark, data_root):
     assert np.allclose(small["corr"], whole["corr"], equal_nan=True)
 
 
+def test_correlation_ships_a_series_as_one_row_per_block(spark, data_root):
+    from tickerlake.sources import tables
+
+    d = os.path.join(data_root, "sf0.01")
+    returns, listing = jobs.daily_return(spark, d), tables.tickers(spark, d)
+    shipped = correlation.series_by_block_pair(returns, listing, block_size=3).toPandas()
+    blocks = np.ceil(listing.toPandas().groupby("exchange").symbol.count() / 3)
+    assert (shipped.groupby("symbol").size() == shipped.groupby("symbol").exchange.first().map(blocks)).all()
+    listed = returns.where("daily_return is not null").join(listing, "symbol").count()
+    assert shipped.drop_duplicates("symbol").days.map(len).sum() == listed > 0
+
+
 def test_long_chain_needs_few_rounds(spark, monkeypatch):
     searches = []
     smallest = correlation._smallest_neighbour

@@ -3,11 +3,12 @@ correlation, and groups of symbols that move together.
 
 Pairwise correlation needs every pair of symbols on an exchange, so its cost
 is inherently (symbols^2 x days).  Rather than joining returns day by day into
-one row per pair and day, symbols are hashed into blocks of about
-``block_size``; each
-task receives two blocks' return series and computes all their pairwise sums
-with a handful of matrix products (numpy inside the task).  Spark distributes
-the block pairs, and no task holds more than two blocks of series.
+one row per pair and day, each symbol's returns are packed into one row, and
+symbols are hashed into blocks of about ``block_size``; each task receives two
+blocks' series and computes all their pairwise sums with a handful of matrix
+products (numpy inside the task).  Spark distributes the block pairs, no task
+holds more than two blocks of series, and a series travels once for each block
+of its exchange.
 """
 
 from __future__ import annotations
@@ -64,15 +65,21 @@ def rolling_beta_to_index(returns: DataFrame, index_returns: DataFrame, window:
 _PAIR_SCHEMA = "exchange string, symbol_a string, symbol_b string, n_dates long, corr double"
 
 
+def _returns_matrix(series: pd.DataFrame, days: np.ndarray) -> np.ndarray:
+    """One column of returns per row of ``series``, NaN on the days without one."""
+    out = np.full((len(series), len(days)), np.nan)
+    for row, at, values in zip(out, series["days"], series["returns"]):
+        row[np.searchsorted(days, at)] = values
+    return out.T
+
+
 def _block_pairs(pdf: pd.DataFrame, min_dates: int) -> pd.DataFrame:
     exchange = pdf["exchange"].iloc[0]
     diagonal = bool(pdf["_ba"].iloc[0] == pdf["_bb"].iloc[0])
-    a = pdf[pdf["_side"] == 0].pivot_table(index="date", columns="symbol", values="daily_return", aggfunc="first")
-    b = a if diagonal else pdf[pdf["_side"] == 1].pivot_table(
-        index="date", columns="symbol", values="daily_return", aggfunc="first")
-    dates = a.index.union(b.index)
-    a, b = a.reindex(dates), b.reindex(dates)
-    xa, xb = a.to_numpy(dtype=float), b.to_numpy(dtype=float)
+    a, b = pdf[pdf["_blk"] == pdf["_ba"]], pdf[pdf["_blk"] == pdf["_bb"]]
+    days = np.unique(np.concatenate(pdf["days"].to_list()))
+    xa = _returns_matrix(a, days)
+    xb = xa if diagonal else _returns_matrix(b, days)
     ma, mb = ~np.isnan(xa), ~np.isnan(xb)
     xa, xb = np.where(ma, xa, 0.0), np.where(mb, xb, 0.0)
     fa, fb = ma.astype(float), mb.astype(float)
@@ -87,7 +94,7 @@ def _block_pairs(pdf: pd.DataFrame, min_dates: int) -> pd.DataFrame:
     flat = (va <= 1e-14 * saa) | (vb <= 1e-14 * sbb)
     corr = np.where(flat, np.nan, np.clip(corr, -1.0, 1.0))
     ia, ib = np.nonzero(n >= min_dates)
-    names_a, names_b = a.columns.to_numpy()[ia], b.columns.to_numpy()[ib]
+    names_a, names_b = a["symbol"].to_numpy()[ia], b["symbol"].to_numpy()[ib]
     if diagonal:
         keep = names_a < names_b
     else:
@@ -103,33 +110,32 @@ def _block_pairs(pdf: pd.DataFrame, min_dates: int) -> pd.DataFrame:
     })
 
 
+def series_by_block_pair(returns: DataFrame, tickers: DataFrame, block_size: int) -> DataFrame:
+    """Each listed symbol's packed returns, once for every pair of blocks (``_ba``, ``_bb``) that its own is part of."""
+    listed = tickers.select("symbol", "exchange").distinct()
+    # Blocks by hash of the symbol: no ordering of an exchange's symbols is
+    # needed, so no single task ever sees them all.
+    nblocks = listed.groupBy("exchange").agg(F.ceil(F.count(F.lit(1)) / block_size).cast("int").alias("_nb"))
+    # A symbol has at most one return per calendar day.
+    series = returns.where(F.col("daily_return").isNotNull()).groupBy("symbol").agg(
+        F.collect_list(F.struct(F.unix_date("date").alias("day"), "daily_return")).alias("_s"))
+    blocks = series.join(listed.join(nblocks, "exchange"), "symbol").select(
+        "exchange", "symbol", F.col("_s.day").alias("days"), F.col("_s.daily_return").alias("returns"),
+        F.pmod(F.xxhash64("symbol"), F.col("_nb")).cast("int").alias("_blk"), "_nb")
+    # Each series meets every block of its exchange, its own included.
+    return blocks.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_nb") - 1))).select(
+        "exchange", F.least("_blk", "_other").alias("_ba"), F.greatest("_blk", "_other").alias("_bb"), "_blk",
+        "symbol", "days", "returns")
+
+
 def return_correlation_pairs(returns: DataFrame, tickers: DataFrame, min_dates: int = 250,
-                             block_size: int = 64) -> DataFrame:
+                             block_size: int = 1_024) -> DataFrame:
     """Pearson correlation of daily returns for every pair of symbols on one exchange.
 
     Pairs (a < b in byte order) need ``min_dates`` dates where both returns
     exist; the correlation is NULL when either series is constant there.
     """
-    r = returns.where(F.col("daily_return").isNotNull()).select("symbol", "date", "daily_return").join(
-        tickers.select("symbol", "exchange"), "symbol")
-    symbols = r.select("exchange", "symbol").distinct()
-    # Blocks by hash of the symbol: no ordering of an exchange's symbols is
-    # needed, so no single task ever sees them all.
-    nblocks = symbols.groupBy("exchange").agg(
-        F.ceil(F.count(F.lit(1)) / block_size).cast("int").alias("_nb"))
-    blocks = symbols.join(nblocks, "exchange").select(
-        "exchange", "symbol", F.pmod(F.xxhash64("symbol"), F.col("_nb")).cast("int").alias("_blk"))
-    pairs = nblocks.select("exchange", F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("_ba"), "_nb")
-    pairs = pairs.select("exchange", "_ba", F.explode(F.sequence(F.col("_ba"), F.col("_nb") - 1)).alias("_bb"))
-    tagged = r.join(blocks, ["exchange", "symbol"])
-    pairs = pairs.withColumnRenamed("exchange", "_ex")
-    cols = ["exchange", "_ba", "_bb", "symbol", "date", "daily_return"]
-    side_a = tagged.join(pairs, (F.col("exchange") == F.col("_ex")) & (F.col("_blk") == F.col("_ba"))) \
-        .select(*cols, F.lit(0).alias("_side"))
-    side_b = tagged.join(pairs, (F.col("exchange") == F.col("_ex")) & (F.col("_blk") == F.col("_bb"))
-                         & (F.col("_ba") != F.col("_bb"))).select(*cols, F.lit(1).alias("_side"))
-    both = side_a.unionByName(side_b)
-    return both.groupBy("exchange", "_ba", "_bb").applyInPandas(
+    return series_by_block_pair(returns, tickers, block_size).groupBy("exchange", "_ba", "_bb").applyInPandas(
         lambda pdf: _block_pairs(pdf, min_dates), _PAIR_SCHEMA)
 
 
