@@ -42,6 +42,14 @@ def test_rank_correlation_with_ties(spark):
     assert out["rsi_14"].mean_ic == pytest.approx(pd.Series(x).rank().corr(pd.Series(y).rank()))
 
 
+def test_rank_correlations_store_no_copy_of_the_table(spark, data_root, monkeypatch):
+    def refused(df):
+        raise AssertionError("stored a copy")
+
+    monkeypatch.setattr(research, "materialize", refused)
+    assert jobs.predictive_power(spark, os.path.join(data_root, "sf0.001")).count() > 0
+
+
 def test_audit_finds_missing_repeated_and_outdated_days(spark):
     day = lambda n: dt.date(2021, 1, n)
     schema = "symbol string, date date, close double, volume long"

@@ -1,54 +1,55 @@
 """Do indicators, past winners and forecasts tell anything about later prices?
 
 All inputs are split-adjusted, and nothing is decided with later prices.
-Ranks within a day or a month come from counts of equal values, so no task
-sorts a whole market.
+Winners of a month are found from counts of equal values, so no task sorts a
+whole market for them.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerlake.functions.columns import safe_ratio
 from tickerlake.operators.models import FEATURES, VOLATILITY_FEATURES, materialize, with_features, with_volatility_features
 from tickerlake.operators.positions import value_positions
+from tickerlake.session import ship_by_value
 
-#: Indicators that compare across symbols, with the span in which nearly all of their values lie.
-COMPARABLE = {"daily_return": 0.5, "rsi_14": 100, "cci_20": 500, "stoch_k": 100, "stoch_d": 100, "dx": 100, "adx": 100, "adxr": 100}
+# Ranks are taken in Python workers, which need no installed copy of this package.
+ship_by_value(__name__)
+
+#: Indicators that compare across symbols.
+COMPARABLE = ["daily_return", "rsi_14", "cci_20", "stoch_k", "stoch_d", "dx", "adx", "adxr"]
 MIN_SYMBOLS = 5
 
 
+def _rank_correlations(day: pd.DataFrame) -> pd.DataFrame:
+    """Spearman's correlation of each indicator with the target over one day's symbols."""
+    found = []
+    for name in COMPARABLE:
+        ranks = day[[name, "target"]].dropna().rank().to_numpy()
+        if len(ranks) >= MIN_SYMBOLS:
+            x, y = (ranks - ranks.mean(axis=0)).T
+            size = np.sqrt(x @ x) * np.sqrt(y @ y)
+            if size > 0:
+                found.append((name, day["year"].iloc[0], x @ y / size))
+    return pd.DataFrame(found, columns=["indicator", "year", "ic"])
+
+
 def predictive_power(ind: DataFrame) -> DataFrame:
     """Per indicator and year: the mean and deviation of its daily rank correlation with the next bar's return.
 
-    Equal values, after rounding to six decimals, share their mean rank.
+    Equal values, after rounding to six decimals, share their mean rank.  A
+    day's symbols are ranked in one task, by all indicators at once: nine
+    numbers a symbol, which move only once.
     """
     millionths = lambda c: F.rint(c * 1e6)
     rows = ind.withColumn("target", F.lead("daily_return").over(Window.partitionBy("symbol").orderBy("date"))) \
         .where(F.col("target").isNotNull())
-    pairs = rows.select("date", millionths(F.col("target")).alias("y"), F.explode(F.create_map(*[
-        part for name in COMPARABLE for part in (F.lit(name), millionths(F.col(name)))])).alias("indicator", "x")) \
-        .where(F.col("x").isNotNull())
-    # Equal pairs of values travel as one row with their number.
-    pairs = materialize(pairs.groupBy("indicator", "date", "x", "y").agg(F.count(F.lit(1)).alias("m")))
-    day, m = ["indicator", "date"], F.col("m")
-    span = F.lit(None).cast("double")
-    for name, width in COMPARABLE.items():
-        span = F.when(F.col("indicator") == name, F.lit(width * 1e6)).otherwise(span)
-
-    def ranks(value: str, width: Column) -> DataFrame:
-        places = value_positions(pairs, day, value, place=F.col(value) / width, weight="m")
-        return places.select(*day, value, (F.col("below") + (F.col("n") + 1) / 2 - (F.col("total") + 1) / 2).alias(f"rank_{value}"), "total")
-
-    # Ranks are measured from the day's mean rank, so sums of products are all that a correlation needs.
-    ranked = pairs.join(ranks("x", span), [*day, "x"]).join(ranks("y", F.lit(0.5e6)).drop("total"), [*day, "y"])
-    product = lambda a, b: F.sum(m * F.col(f"rank_{a}") * F.col(f"rank_{b}"))
-    daily = ranked.where(F.col("total") >= MIN_SYMBOLS).groupBy(*day).agg(
-        product("x", "y").alias("xy"), product("x", "x").alias("xx"), product("y", "y").alias("yy"))
-    ic = daily.select("indicator", F.year("date").cast("long").alias("year"),
-                      safe_ratio(F.col("xy"), F.sqrt("xx") * F.sqrt("yy")).alias("ic")).where(F.col("ic").isNotNull())
+    ic = rows.select("date", F.year("date").cast("long").alias("year"), millionths(F.col("target")).alias("target"),
+                     *[millionths(F.col(name)).alias(name) for name in COMPARABLE]) \
+        .groupBy("date").applyInPandas(_rank_correlations, "indicator string, year long, ic double")
     return ic.groupBy("indicator", "year").agg(F.count("ic").alias("n_days"), F.avg("ic").alias("mean_ic"),
                                                F.stddev_samp("ic").alias("stddev_ic"))
 
