@@ -164,6 +164,16 @@ def test_file_rows_never_exceed_the_chunk_size(spark):
     assert [r[0] for r in got] == [5000, 1, 1, 2, 1024, 4096, 5000, 5000]
 
 
+def test_a_symbols_rows_are_gathered_before_they_are_written(spark, scratch_dir):
+    """Rows that lie scattered over tasks do not become a file per task and symbol."""
+    scattered = spark.range(4_000).selectExpr("concat('S', id % 10) as symbol", "id").repartition(40)
+    for name, write in (("append", writers.write_append), ("truncate", writers.write_truncate)):
+        path = os.path.join(scratch_dir, name)
+        write(scattered, path)
+        assert len(writers.list_files(spark, path)) == 10
+        assert writers.read_partitioned(spark, path).count() == 4_000
+
+
 def test_merge_stopped_while_replacing_loses_nothing(spark, small_tables, scratch_dir, monkeypatch):
     from tickerlake.operators.bars import current_bars
     from tickerlake.plans.jobs import merge_into_current_table

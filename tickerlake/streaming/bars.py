@@ -49,7 +49,7 @@ def refresh_features(spark: SparkSession, current_path: str, feature_path: str,
     rows = add_features(gate_missing_close(bars, ["symbol"]).select(
         "symbol", "date", "open", "high", "low", "close", "volume"), ["symbol"])
     rows = rows.select("symbol", "date", "open", "high", "low", "close", "volume", *FEATURE_COLUMNS)
-    write_truncate(rows, feature_path)
+    write_truncate(rows, feature_path, gather=False)
     gated_out = touched.join(rows.select("symbol").distinct(), "symbol", "left_anti")
     if path_exists(spark, feature_path):
         empty = rows.limit(0).drop("symbol")
