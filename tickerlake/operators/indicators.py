@@ -65,6 +65,11 @@ def _range_position(close: Column, low: Column, high: Column) -> Column:
     return F.when(rng != 0, (close - low) / rng)
 
 
+def mean_deviation(values: Column, mean: Column) -> Column:
+    """The mean distance of an array's values from ``mean``."""
+    return F.aggregate(values, F.lit(0.0), lambda total, x: total + F.abs(x - mean)) / F.size(values)
+
+
 def _specs(want: set[str]) -> tuple[list, list, list]:
     """Exponential means of the three dependency levels for the requested names."""
     level1, level2, level3 = [], [], []
@@ -148,6 +153,11 @@ def add_indicators(
     out = out.withColumns(base)
 
     level1: dict[str, Column] = {}
+    if "cci_20" in want:
+        # Taken at once, so that no later window carries the lists of prices along.
+        flat = F.col("_tpmax") == F.col("_tpmin")
+        level1["cci_20"] = F.when(F.col("_tp").isNotNull() & ~flat, (F.col("_tp") - F.col("_tpm")) / (
+            0.015 * mean_deviation(F.col("_tps"), F.col("_tpm"))))
     d = F.coalesce(F.col("close") - F.col("_pc"), F.lit(0.0))
     if "rsi_14" in want:
         level1["_gain"] = F.greatest(d, F.lit(0.0))
@@ -185,11 +195,6 @@ def add_indicators(
     if "adx" in want:
         pn = F.col("_p") + F.col("_n")
         level2["dx"] = F.when(pn != 0, 100 * F.abs(F.col("_p") - F.col("_n")) / pn).otherwise(0.0)
-    if "cci_20" in want:
-        mad = F.aggregate("_tps", F.lit(0.0), lambda acc, x: acc + F.abs(x - F.col("_tpm"))) / F.size("_tps")
-        flat = F.col("_tpmax") == F.col("_tpmin")
-        level2["cci_20"] = F.when(F.col("_tp").isNotNull() & ~flat,
-                                  (F.col("_tp") - F.col("_tpm")) / (0.015 * mad))
     if level2:
         out = out.withColumns(level2)
     if second:

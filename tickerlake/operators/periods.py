@@ -11,12 +11,12 @@ from __future__ import annotations
 import logging
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.functions.ewm import ema, smma, with_ewm
 from tickerlake.operators.features import series_window, trailing
-from tickerlake.operators.indicators import add_indicators
+from tickerlake.operators.indicators import add_indicators, mean_deviation
 
 log = logging.getLogger(__name__)
 
@@ -37,10 +37,6 @@ def parse_names(names: list[str]) -> dict[str, tuple[str, int]]:
     return found
 
 
-def _mean_deviation(values: Column, mean: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, x: total + F.abs(x - mean)) / F.size(values)
-
-
 def add_indicators_by_period(df: DataFrame, keys: list[str], names: list[str], order: str = "date") -> DataFrame:
     """Add one column for each known name to bar series without NULL closes."""
     wanted = parse_names(names)
@@ -53,7 +49,7 @@ def add_indicators_by_period(df: DataFrame, keys: list[str], names: list[str], o
     out = out.withColumns({"_t": F.row_number().over(series_window(keys, order)) - 1, "_change": change,
                            "_tp": (high + low + close) / 3})
     out = out.withColumns({"_gain": F.greatest("_change", F.lit(0.0)), "_loss": F.greatest(-F.col("_change"), F.lit(0.0))})
-    windows, means, last = {}, [], {}
+    windows, prices, means, last = {}, {}, [], {}
     for name, (kind, n) in wanted.items():
         w = trailing(keys, n, order)
         if kind == "sma":
@@ -61,12 +57,12 @@ def add_indicators_by_period(df: DataFrame, keys: list[str], names: list[str], o
         elif kind == "wr":
             windows |= {f"_top_{n}": F.max("high").over(w), f"_bottom_{n}": F.min("low").over(w)}
             spread = F.col(f"_top_{n}") - F.col(f"_bottom_{n}")
-            last[name] = F.when(spread != 0, -100 * (F.col(f"_top_{n}") - close) / spread)
+            prices[name] = F.when(spread != 0, -100 * (F.col(f"_top_{n}") - close) / spread)
         elif kind == "cci":
             windows |= {f"_mean_{n}": F.avg("_tp").over(w), f"_all_{n}": F.collect_list("_tp").over(w)}
-            mean, prices = F.col(f"_mean_{n}"), F.col(f"_all_{n}")
-            last[name] = F.when(F.col("_tp").isNotNull() & (F.array_max(prices) != F.array_min(prices)),
-                                (F.col("_tp") - mean) / (0.015 * _mean_deviation(prices, mean)))
+            mean, near = F.col(f"_mean_{n}"), F.col(f"_all_{n}")
+            prices[name] = F.when(F.col("_tp").isNotNull() & (F.array_max(near) != F.array_min(near)),
+                                  (F.col("_tp") - mean) / (0.015 * mean_deviation(near, mean)))
         elif kind == "ema":
             means.append(ema("close", name, n))
         elif kind == "rsi":
@@ -76,5 +72,7 @@ def add_indicators_by_period(df: DataFrame, keys: list[str], names: list[str], o
         else:
             means.append(smma("_dx", name, n))
     out = out.withColumns(windows) if windows else out
+    # What comes from prices alone is done before the means, whose windows then carry no lists of prices.
+    out = (out.withColumns(prices) if prices else out).drop(*windows.keys() - wanted.keys())
     out = with_ewm(out, means, keys, [order], "_t") if means else out
     return (out.withColumns(last) if last else out).select(*df.columns, *wanted)
