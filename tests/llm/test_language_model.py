@@ -81,3 +81,10 @@ def test_case_does_not_change_a_score(spark):
     docs = [(i, prose(i)) for i in range(60)] + [(100, "tax lake TAX"), (101, "TAX lake tax"), (102, "Tax LAKE taX")]
     scores = {r.doc_id: r.score for r in lm.score_texts(frame(spark, docs)).collect()}
     assert scores[100] == scores[101] == scores[102]
+
+
+def test_counts_reach_one_process_as_columns(spark, monkeypatch):
+    """Gathered as rows, half a million counts take some 300 MB of the driver's Python."""
+    docs = frame(spark, [(i, prose(i)) for i in range(20)])
+    monkeypatch.setattr(type(docs), "toPandas", lambda self: pytest.fail("gathered as rows"))
+    assert lm.score_texts(docs).count() == 20

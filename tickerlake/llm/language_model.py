@@ -206,14 +206,14 @@ def table_slopes(triples: DataFrame, vectors: np.ndarray) -> np.ndarray:
     columns = [f"s{i}" for i in range(vectors.shape[1])]
     sums = triples.select("triple", "n").sortWithinPartitions("triple").mapInArrow(
         lambda b: _slope_batches(b, vectors), ", ".join(f"{c} long" for c in ["class", *columns])) \
-        .groupBy("class").agg(*[F.sum(c).alias(c) for c in columns]).toPandas().sort_values("class")
+        .groupBy("class").agg(*[F.sum(c).alias(c) for c in columns]).toArrow().to_pandas().sort_values("class")
     return sums[columns].to_numpy(np.float64) * SLOPE_UNIT
 
 
 def train_on_table(triples: DataFrame, classes: int) -> LogBilinear:
     """Like :func:`train_log_bilinear`, from a stored table (triple, n) of any size."""
     if triples.count() <= GATHERED_TRIPLES:
-        few = triples.select("triple", "n").toPandas().sort_values("triple")
+        few = triples.select("triple", "n").toArrow().to_pandas().sort_values("triple")
         return train_log_bilinear(few["triple"].to_numpy(np.int64), few["n"].to_numpy(np.int64), classes)
     seen = np.zeros(classes)
     for r in triples.groupBy((F.col("triple") % classes).alias("class")).agg(F.sum("n").alias("n")).collect():
@@ -260,7 +260,7 @@ def score_texts(documents: DataFrame) -> DataFrame:
     texts = training.count()
     train_tokens, distinct = (totals.tokens or 0) + texts, totals.words + (texts > 0)
     least = kth_largest(words, "n", FREQUENT + 1) if totals.words > FREQUENT else 0
-    frequent = words.where(F.col("n") > least).toPandas()
+    frequent = words.where(F.col("n") > least).toArrow().to_pandas()
     vocabulary = sc.broadcast(Vocabulary(frequent["word"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64),
                                          own_words(train_tokens)))
     # All triples of a context lie together, so that its normalising sum is taken once a step.
