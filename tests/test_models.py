@@ -113,6 +113,23 @@ def test_correlation_ships_a_series_as_one_row_per_block(spark, data_root):
     assert shipped.drop_duplicates("symbol").days.map(len).sum() == listed > 0
 
 
+def test_correlation_ships_days_as_steps_and_takes_blocks_by_tiles(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    # Returns made up for the test: seven symbols over sixty days, one of them without every third day.
+    days = spark.range(60).select(F.expr("date_add(date'2024-01-01', cast(id as int))").alias("date"), "id")
+    returns = days.crossJoin(spark.range(7).select(F.col("id").alias("s"))).where("s > 0 or id % 3 > 0").select(
+        F.concat(F.lit("S"), "s").alias("symbol"), "date", F.sin(F.col("id") * (F.col("s") + 1)).alias("daily_return"))
+    listing = returns.select("symbol", F.lit("X").alias("exchange")).distinct()
+    shipped = correlation.series_by_block_pair(returns, listing, block_size=10).toPandas().set_index("symbol")
+    assert len(shipped) == 7 and set(shipped.days["S1"][1:]) == {1} and set(shipped.days["S0"][1:]) == {1, 2}
+    monkeypatch.setattr(correlation, "TILE", 2)
+    pairs = correlation.return_correlation_pairs(returns, listing, min_dates=30).toPandas().set_index(["symbol_a", "symbol_b"])
+    expected = returns.toPandas().pivot(index="date", columns="symbol", values="daily_return").corr()
+    assert len(pairs) == 21 and pairs.index.is_unique
+    assert all(abs(row["corr"] - expected.loc[a, b]) < 1e-9 for (a, b), row in pairs.iterrows())
+
+
 def test_long_chain_needs_few_rounds(spark, monkeypatch):
     searches = []
     smallest = correlation._smallest_neighbour

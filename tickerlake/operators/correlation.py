@@ -5,14 +5,16 @@ Pairwise correlation needs every pair of symbols on an exchange, so its cost
 is inherently (symbols^2 x days).  Rather than joining returns day by day into
 one row per pair and day, each symbol's returns are packed into one row, and
 symbols are hashed into blocks of about ``block_size``; each task receives two
-blocks' series and computes all their pairwise sums with a handful of matrix
-products (numpy inside the task).  Spark distributes the block pairs, no task
+blocks' series and computes all their pairwise sums, tile by tile, with a handful
+of matrix products (numpy inside the task).  Spark distributes the block pairs, no task
 holds more than two blocks of series, and a series travels once for each block
 of its exchange.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -65,21 +67,40 @@ def rolling_beta_to_index(returns: DataFrame, index_returns: DataFrame, window:
 _PAIR_SCHEMA = "exchange string, symbol_a string, symbol_b string, n_dates long, corr double"
 
 
-def _returns_matrix(series: pd.DataFrame, days: np.ndarray) -> np.ndarray:
+# Symbols of either block whose matrices are held at once.
+TILE = 512
+
+
+def _returns_matrix(series: pd.DataFrame, first_day: int, n_days: int) -> np.ndarray:
     """One column of returns per row of ``series``, NaN on the days without one."""
-    out = np.full((len(series), len(days)), np.nan)
-    for row, at, values in zip(out, series["days"], series["returns"]):
-        row[np.searchsorted(days, at)] = values
+    out = np.full((len(series), n_days), np.nan)
+    for row, gaps, values in zip(out, series["days"], series["returns"]):
+        row[np.cumsum(gaps) - first_day] = values
     return out.T
 
 
-def _block_pairs(pdf: pd.DataFrame, min_dates: int) -> pd.DataFrame:
-    exchange = pdf["exchange"].iloc[0]
+def _block_pairs(pdf: pd.DataFrame, min_dates: int) -> Iterator[pd.DataFrame]:
+    """Every pair of symbols of two blocks (or of one), by tiles of both, after a frame without rows."""
+    yield pd.DataFrame({"exchange": [], "symbol_a": [], "symbol_b": [], "n_dates": np.empty(0, "int64"), "corr": []})
     diagonal = bool(pdf["_ba"].iloc[0] == pdf["_bb"].iloc[0])
     a, b = pdf[pdf["_blk"] == pdf["_ba"]], pdf[pdf["_blk"] == pdf["_bb"]]
-    days = np.unique(np.concatenate(pdf["days"].to_list()))
-    xa = _returns_matrix(a, days)
-    xb = xa if diagonal else _returns_matrix(b, days)
+    first_day = min(int(gaps[0]) for gaps in pdf["days"])
+    n_days = max(int(np.sum(gaps)) for gaps in pdf["days"]) - first_day + 1
+    for i in range(0, len(a), TILE):
+        tile = a.iloc[i:i + TILE]
+        matrix = _returns_matrix(tile, first_day, n_days)
+        for j in range(i if diagonal else 0, len(b), TILE):
+            same = diagonal and i == j
+            other = tile if same else b.iloc[j:j + TILE]
+            yield _tile_pairs(tile, matrix, other, matrix if same else _returns_matrix(other, first_day, n_days), same,
+                              min_dates)
+
+
+def _tile_pairs(a: pd.DataFrame, xa: np.ndarray, b: pd.DataFrame, xb: np.ndarray, same: bool,
+                min_dates: int) -> pd.DataFrame:
+    # Days on which one side has no return at all add nothing to any pair.
+    shared = ~np.isnan(xa).all(axis=1) & ~np.isnan(xb).all(axis=1)
+    xa, xb = xa[shared], xb[shared]
     ma, mb = ~np.isnan(xa), ~np.isnan(xb)
     xa, xb = np.where(ma, xa, 0.0), np.where(mb, xb, 0.0)
     fa, fb = ma.astype(float), mb.astype(float)
@@ -95,14 +116,14 @@ def _block_pairs(pdf: pd.DataFrame, min_dates: int) -> pd.DataFrame:
     corr = np.where(flat, np.nan, np.clip(corr, -1.0, 1.0))
     ia, ib = np.nonzero(n >= min_dates)
     names_a, names_b = a["symbol"].to_numpy()[ia], b["symbol"].to_numpy()[ib]
-    if diagonal:
+    if same:
         keep = names_a < names_b
     else:
         keep = names_a != names_b
     first = np.where(names_a < names_b, names_a, names_b)
     second = np.where(names_a < names_b, names_b, names_a)
     return pd.DataFrame({
-        "exchange": exchange,
+        "exchange": a["exchange"].iloc[0],
         "symbol_a": first[keep],
         "symbol_b": second[keep],
         "n_dates": n[ia, ib].astype("int64")[keep],
@@ -111,16 +132,22 @@ def _block_pairs(pdf: pd.DataFrame, min_dates: int) -> pd.DataFrame:
 
 
 def series_by_block_pair(returns: DataFrame, tickers: DataFrame, block_size: int) -> DataFrame:
-    """Each listed symbol's packed returns, once for every pair of blocks (``_ba``, ``_bb``) that its own is part of."""
+    """Each listed symbol's packed returns, once for every pair of blocks (``_ba``, ``_bb``) that its own is part of.
+
+    ``days`` holds the first day's number and then the steps to the next days,
+    which compress to little where the numbers themselves would not.
+    """
     listed = tickers.select("symbol", "exchange").distinct()
     # Blocks by hash of the symbol: no ordering of an exchange's symbols is
     # needed, so no single task ever sees them all.
     nblocks = listed.groupBy("exchange").agg(F.ceil(F.count(F.lit(1)) / block_size).cast("int").alias("_nb"))
     # A symbol has at most one return per calendar day.
     series = returns.where(F.col("daily_return").isNotNull()).groupBy("symbol").agg(
-        F.collect_list(F.struct(F.unix_date("date").alias("day"), "daily_return")).alias("_s"))
+        F.array_sort(F.collect_list(F.struct(F.unix_date("date").alias("day"), "daily_return"))).alias("_s"))
+    days = F.col("_s.day")
+    gaps = F.zip_with(days, F.concat(F.array(F.lit(0)), F.slice(days, 1, F.size(days) - 1)), lambda day, last: day - last)
     blocks = series.join(listed.join(nblocks, "exchange"), "symbol").select(
-        "exchange", "symbol", F.col("_s.day").alias("days"), F.col("_s.daily_return").alias("returns"),
+        "exchange", "symbol", gaps.alias("days"), F.col("_s.daily_return").alias("returns"),
         F.pmod(F.xxhash64("symbol"), F.col("_nb")).cast("int").alias("_blk"), "_nb")
     # Each series meets every block of its exchange, its own included.
     return blocks.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_nb") - 1))).select(
@@ -129,14 +156,14 @@ def series_by_block_pair(returns: DataFrame, tickers: DataFrame, block_size: int
 
 
 def return_correlation_pairs(returns: DataFrame, tickers: DataFrame, min_dates: int = 250,
-                             block_size: int = 1_024) -> DataFrame:
+                             block_size: int = 2_048) -> DataFrame:
     """Pearson correlation of daily returns for every pair of symbols on one exchange.
 
     Pairs (a < b in byte order) need ``min_dates`` dates where both returns
     exist; the correlation is NULL when either series is constant there.
     """
     return series_by_block_pair(returns, tickers, block_size).groupBy("exchange", "_ba", "_bb").applyInPandas(
-        lambda pdf: _block_pairs(pdf, min_dates), _PAIR_SCHEMA)
+        lambda pdf: pd.concat(_block_pairs(pdf, min_dates), ignore_index=True), _PAIR_SCHEMA)
 
 
 def _smallest_neighbour(edges: DataFrame) -> DataFrame:
