@@ -23,6 +23,20 @@ def read(spark, path):
     return sorted((r.symbol, r.date.isoformat(), r.close) for r in writers.read_partitioned(spark, path).collect())
 
 
+def test_a_table_of_many_symbols_is_listed_by_few_tasks(spark, scratch_dir):
+    path, n = os.path.join(scratch_dir, "t"), writers.LISTING_TASKS + 16
+    writers.write_truncate(spark.range(n).selectExpr("cast(id as string) as symbol", "id as volume"), path)
+    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(name)
+    spark.sparkContext.setJobGroup("listing", "read a table of many symbols")
+    table = writers.read_partitioned(spark, path)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds]
+    assert stages and max(tracker.getStageInfo(stage).numTasks for stage in stages) <= writers.LISTING_TASKS
+    assert spark.conf.get(name) == before and table.count() == n
+
+
 def test_dispositions_and_odd_symbols(spark, scratch_dir):
     path = os.path.join(scratch_dir, "t")
     d1, d2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
