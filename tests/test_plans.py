@@ -2,7 +2,9 @@
 
 import os
 
+from tickerlake.operators import features
 from tickerlake.plans import jobs
+from tickerlake.sources import tables
 
 
 def plan_text(df):
@@ -36,3 +38,11 @@ def test_run_tables_read_raw_bars_once(spark, data_root):
     for job in (jobs.feature_table, jobs.indicator_table):
         plan = plan_text(job(spark, d))
         assert plan.count("bars_raw.parquet") == 1 and plan.count("Exchange hashpartitioning(run_id") <= 3
+
+
+def test_tasks_for_series_grow_with_the_table(spark, data_root, monkeypatch):
+    d = os.path.join(data_root, "sf0.001")
+    rows = tables.bars_raw(spark, d).count()
+    monkeypatch.setattr(features, "SERIES_TASK_ROWS", rows // 40)
+    tasks = jobs.current_indicator_frame(spark, d).rdd.getNumPartitions()
+    assert 40 <= tasks <= 42

@@ -8,6 +8,8 @@ node after one exchange on the key.  Offsets count bars, never calendar days.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,15 +17,24 @@ from tickerlake.config import LAG_DAYS, ROLLING_WINDOW
 from tickerlake.functions.columns import is_missing, safe_ratio, weekday_monday0
 
 
-def by_series(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Lay rows out by series key over the session's shuffle partition count.
+# A series window holds its task's rows several times over; so many rows take a few hundred MB.
+SERIES_TASK_ROWS = 250_000
+SMALL_TASK_ROWS = 2_000
+
+
+def series_tasks(rows: int, cores: int) -> int:
+    """Tasks for series work over ``rows`` rows: one for each core if the table is large enough, and more as it grows."""
+    return max(1, min(cores, math.ceil(rows / SMALL_TASK_ROWS)), math.ceil(rows / SERIES_TASK_ROWS))
+
+
+def by_series(df: DataFrame, keys: list[str], rows: int) -> DataFrame:
+    """Lay rows out by series key over a number of tasks that grows with ``rows``.
 
-    Series work (windows) costs CPU per row, not bytes, so the partition count
-    is fixed here instead of being coalesced by byte size at run time; the
-    window operators downstream reuse this partitioning and add no shuffle.
+    Left alone, Spark joins partitions by their size in bytes, small as shuffled
+    columns and many times larger in the sorts and buffers of series windows.
+    The window operators downstream reuse this partitioning and add no shuffle.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, *keys)
+    return df.repartition(series_tasks(rows, df.sparkSession.sparkContext.defaultParallelism), *keys)
 
 
 def series_window(keys: list[str], order: str = "date") -> Window:

@@ -22,7 +22,7 @@ from tickerlake.operators import models as M
 from tickerlake.operators import quality as Q
 from tickerlake.operators import research as X
 from tickerlake.operators import signals as S
-from tickerlake.operators.features import FEATURE_COLUMNS, add_features, gate_missing_close
+from tickerlake.operators.features import FEATURE_COLUMNS, add_features, by_series, gate_missing_close
 from tickerlake.operators.indicators import add_indicators
 from tickerlake.operators.periods import add_indicators_by_period
 from tickerlake.plans import runs as R
@@ -45,9 +45,14 @@ def current(spark: SparkSession, data_dir: str, with_run_id: bool = False) -> Da
                           with_run_id=with_run_id)
 
 
+def gated_bars(bars_raw: DataFrame, fetch_runs: DataFrame) -> DataFrame:
+    """Current bars of the symbols whose closes are all present, laid out for series work."""
+    bars = B.current_bars(bars_raw, fetch_runs, with_run_id=False)
+    return gate_missing_close(by_series(bars, SYMBOL, bars_raw.count()), SYMBOL)
+
+
 def gated_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current bars of the symbols whose closes are all present."""
-    return gate_missing_close(current(spark, data_dir), SYMBOL)
+    return gated_bars(tables.bars_raw(spark, data_dir), tables.fetch_runs(spark, data_dir))
 
 
 def current_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -281,7 +286,7 @@ def indicator_rows(bars: DataFrame, *extra: str) -> DataFrame:
 
 def indicator_table_of(bars_raw: DataFrame, fetch_runs: DataFrame) -> DataFrame:
     """The current indicator table of the given raw bars and requests."""
-    return indicator_rows(gate_missing_close(B.current_bars(bars_raw, fetch_runs, with_run_id=False), SYMBOL))
+    return indicator_rows(gated_bars(bars_raw, fetch_runs))
 
 
 def current_indicator_frame(spark: SparkSession, data_dir: str) -> DataFrame:
