@@ -27,6 +27,16 @@ def collapsed_after_the_shuffle(df):
     return plan.rfind("Aggregate(") < plan.rfind("REPARTITION_BY_NUM")
 
 
+def test_late_bars_collapse_copies_in_tasks_that_grow_in_number(spark, scratch_dir):
+    early = raw_row(1, "A", "2024-01-09", 1.0)
+    late = raw_row(2, "A", "2024-01-02", 1.0, received=T0 + dt.timedelta(hours=1))
+    raw = spark.createDataFrame([early, late, late], BARS_RAW_SCHEMA)
+    raw.selectExpr("*", "to_date(bar_date) as date", "0L as batch_id").write.parquet(os.path.join(scratch_dir, "arrivals"))
+    report = streams.late_bars_of(spark, scratch_dir)
+    assert collapsed_after_the_shuffle(report)
+    assert sorted(tuple(r) for r in report.collect()) == [(1, 1, 0, 0), (2, 1, 1, 7)]
+
+
 def test_both_tables_are_published_from_one_pass(spark, scratch_dir, monkeypatch):
     data, out = os.path.join(scratch_dir, "data"), os.path.join(scratch_dir, "out")
     spark.createDataFrame(made_up_bars(), BARS_RAW_SCHEMA).write.parquet(f"{data}/bars_raw.parquet")

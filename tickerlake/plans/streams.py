@@ -14,6 +14,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickerlake.operators.features import by_series
 from tickerlake.operators.quality import late_bar_report as late_report
 from tickerlake.operators.quality import stats_from_days, status_from_stats
 from tickerlake.plans.jobs import merge_into_current_table
@@ -101,7 +102,9 @@ def maintain_arrivals(spark: SparkSession, bars_path: str, out_dir: str, files_p
 
 def late_bars_of(spark: SparkSession, out_dir: str) -> DataFrame:
     """The late-bar report over every row stored so far (identical copies once)."""
-    rows = spark.read.parquet(os.path.join(out_dir, "arrivals")).drop("batch_id").distinct()
+    stored = spark.read.parquet(os.path.join(out_dir, "arrivals")).drop("batch_id")
+    # Few rows are identical: a task that looked for them in its part of the files would hold nearly all of it.
+    rows = by_series(stored, ["run_id", "date"], stored.count()).distinct()
     return late_report(rows.select("run_id", "symbol", "date", "received_at"))
 
 
