@@ -27,6 +27,13 @@ def collapsed_after_the_shuffle(df):
     return plan.rfind("Aggregate(") < plan.rfind("REPARTITION_BY_NUM")
 
 
+def test_quality_report_collapses_copies_in_tasks_that_grow_in_number(spark):
+    rows = made_up_bars()
+    report = bar_quality_report(spark.createDataFrame(rows + rows[:3], BARS_RAW_SCHEMA))
+    assert collapsed_after_the_shuffle(report)
+    assert {r.run_id: (r.n_rows, r.n_copies, r.n_conflicts) for r in report.collect()} == {1: (23, 3, 0), 2: (20, 0, 0)}
+
+
 def test_late_bars_collapse_copies_in_tasks_that_grow_in_number(spark, scratch_dir):
     early = raw_row(1, "A", "2024-01-09", 1.0)
     late = raw_row(2, "A", "2024-01-02", 1.0, received=T0 + dt.timedelta(hours=1))
