@@ -44,6 +44,18 @@ def test_late_bars_collapse_copies_in_tasks_that_grow_in_number(spark, scratch_d
     assert sorted(tuple(r) for r in report.collect()) == [(1, 1, 0, 0), (2, 1, 1, 7)]
 
 
+@pytest.mark.parametrize("forecast, columns", [
+    (models.next_day_direction, ["label", *models.FEATURES]),
+])
+def test_models_store_only_what_they_read(spark, monkeypatch, forecast, columns):
+    names = [*FEATURE_COLUMNS, "open", "high", "low", "close", "volume", "low_14", "high_14", *INDICATOR_COLUMNS]
+    table = spark.createDataFrame([], "symbol string, date date, " + ", ".join(f"{c} double" for c in names))
+    stored = []
+    monkeypatch.setattr(models, "materialize", lambda df: stored.append(df.columns) or df)
+    assert forecast(table).count() == 0
+    assert [sorted(c) for c in stored] == [sorted(["symbol", "date", *columns])]
+
+
 def test_both_tables_are_published_from_one_pass(spark, scratch_dir, monkeypatch):
     data, out = os.path.join(scratch_dir, "data"), os.path.join(scratch_dir, "out")
     spark.createDataFrame(made_up_bars(), BARS_RAW_SCHEMA).write.parquet(f"{data}/bars_raw.parquet")

@@ -56,7 +56,10 @@ FEATURES = [
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint model inputs once: fitting scans its input several times."""
+    """Checkpoint model inputs once: fitting scans its input several times.
+
+    Callers select the columns that they read later, as Spark computes and stores all others too.
+    """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
@@ -75,7 +78,7 @@ def next_day_direction(ind: DataFrame, split_date: str = "2026-01-01", reg: floa
     """Probability that the next close is higher, trained before ``split_date``, scored from it on."""
     nxt = F.lead("close").over(_w())
     rows = with_features(ind).withColumn("label", F.when(nxt.isNotNull(), (nxt > F.col("close")).cast("int")))
-    rows = materialize(rows.where(F.col("label").isNotNull()))
+    rows = materialize(rows.where(F.col("label").isNotNull()).select("symbol", "date", "label", *FEATURES))
     train = rows.where(F.col("date") < F.lit(split_date).cast("date"))
     test = rows.where(F.col("date") >= F.lit(split_date).cast("date"))
     if train.isEmpty():
