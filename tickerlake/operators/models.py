@@ -99,7 +99,7 @@ def next_day_return_forecast(ind: DataFrame, reg: float = 0.1) -> DataFrame:
     the forecast and the model's in-sample mean absolute error.
     """
     nxt = F.lead("daily_return").over(_w())
-    rows = materialize(with_features(ind).withColumn("label", nxt))
+    rows = materialize(with_features(ind).withColumn("label", nxt).select("symbol", "date", "label", *FEATURES))
     train = rows.where(F.col("label").isNotNull())
     if train.isEmpty():
         return rows.limit(0).select("symbol", "date", F.lit(None).cast("double").alias("forecast_return"),
