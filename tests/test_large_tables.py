@@ -47,6 +47,7 @@ def test_late_bars_collapse_copies_in_tasks_that_grow_in_number(spark, scratch_d
 @pytest.mark.parametrize("forecast, columns", [
     (models.next_day_direction, ["label", *models.FEATURES]),
     (models.next_day_return_forecast, ["label", *models.FEATURES]),
+    (models.volatility_forecast, ["_future_vol", "_vol21", *models.VOLATILITY_FEATURES]),
 ])
 def test_models_store_only_what_they_read(spark, monkeypatch, forecast, columns):
     names = [*FEATURE_COLUMNS, "open", "high", "low", "close", "volume", "low_14", "high_14", *INDICATOR_COLUMNS]

@@ -142,7 +142,7 @@ def volatility_forecast(ind: DataFrame, horizon: int = 21, reg: float = 0.01) ->
     A linear model of log realized volatility on the size of past returns, made
     on every symbol's latest bar and returned with the current realized volatility.
     """
-    rows = materialize(with_volatility_features(ind, horizon))
+    rows = materialize(with_volatility_features(ind, horizon).select("symbol", "date", "_future_vol", "_vol21", *VOLATILITY_FEATURES))
     train = rows.where(F.col("_future_vol") > 0).withColumn("label", F.log("_future_vol"))
     if train.isEmpty():
         none = F.lit(None).cast("double")
